@@ -1,0 +1,20 @@
+"""Broadcast a side of a join only when its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rule and configuration tables above this many rows are joined by shuffle instead.
+DEFAULT_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to the planner.
+
+    The count runs one small job over the (rule-sized) input, so the hint is
+    never given to a side that has grown with the data.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
