@@ -31,8 +31,8 @@ BASIC_STATS = ["Sum", "Average", "Maximum", "SampleCount"]
 
 def normalize_rules(rules: DataFrame) -> DataFrame:
     """Defaults for unset rule fields: one period per run, exact dimension match."""
-    return rules.withColumn("n_periods", F.coalesce(F.col("n_periods"), F.lit(1))).withColumn(
-        "match", F.coalesce(F.col("match"), F.lit("exact")))
+    defaults = {"n_periods": F.lit(1), "match": F.lit("exact")}
+    return rules.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items() if c in rules.columns})
 
 
 def compare(op: Column, value: Column, threshold: Column) -> Column:

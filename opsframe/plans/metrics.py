@@ -82,3 +82,13 @@ g AS (SELECT group_name, period_start, count(DISTINCT instance_id) AS instances,
       FROM s GROUP BY ALL)
 SELECT *, least(4, greatest(1, ceil(instances * avg_cpu / 50)))::INT AS recommended FROM g
 """
+
+
+def dashboard_series(spark: SparkSession, root: str) -> DataFrame:
+    """Panel series over the published metrics and the points derived from requests."""
+    from opsframe.operators import dashboards
+    from opsframe.operators import requests as rq
+    from opsframe.plans.requests import app_points
+
+    points = _points(spark, root).unionByName(rq.app_datapoints(app_points(spark, root)))
+    return dashboards.dashboard_series(points, dashboards.panel_table(spark))
