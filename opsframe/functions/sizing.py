@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS = 200_000
 
 
+def fits(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one row more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """Hint a broadcast for a side derived one row per row of a table already checked by ``fits``."""
+    return F.broadcast(df) if small else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to the planner.
 
     The count runs one small job over the (rule-sized) input, so the hint is
     never given to a side that has grown with the data.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return broadcast_when(df, fits(df, max_rows))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.periods import period_start, periods_column, ts_lit
-from opsframe.functions.series import dims_contain, dims_key
+from opsframe.functions.series import dims_contain
 from opsframe.functions.sizing import broadcast_if_small
 
 OK, ALARM, INSUFFICIENT = "OK", "ALARM", "INSUFFICIENT_DATA"
@@ -46,53 +46,67 @@ def percentile_stats(rules: DataFrame) -> list[str]:
     return sorted(r.stat for r in rows)
 
 
+# Expression statistics and the metrics each one reads.
+EXPRESSION_INPUTS = {"ErrorRatePercent": ("ErrorCount", "RequestLatencyMs")}
+
+
+def expand_expressions(rules: DataFrame) -> DataFrame:
+    """Expression rules become one selector row per input metric (pooled, roll-up)."""
+    inputs = F.lit(None).cast("array<string>")
+    for metric, names in EXPRESSION_INPUTS.items():
+        inputs = F.when(F.col("metric") == metric, F.array(*[F.lit(n) for n in names])).otherwise(inputs)
+    expr = rules.filter(F.col("stat") == "Expression").withColumn("metric", F.explode(inputs)).withColumn(
+        "match", F.lit("rollup"))
+    return rules.filter(F.col("stat") != "Expression").unionByName(expr)
+
+
 def select_points(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Points of each rule's series: equal dims (``exact``) or containing them (``rollup``).
 
     Rules join on the (namespace, metric) equi-key, broadcast after a size
-    check, so points are never paired with every rule.
+    check, so points are never paired with every rule. Equality is tested
+    as containment plus equal size, without building text keys.
     """
-    r = normalize_rules(rules).select("alarm", "namespace", "metric", F.col("dims").alias("_sel"), "match",
-                                      "stat", "period_s")
+    r = expand_expressions(normalize_rules(rules)).select(
+        "alarm", "namespace", "metric", F.col("dims").alias("_sel"), "match", "stat", "period_s")
     joined = points.filter(F.col("value").isNotNull()).join(broadcast_if_small(r), ["namespace", "metric"])
-    chosen = F.when(F.col("match") == "rollup", dims_contain(F.col("dims"), F.col("_sel"))).otherwise(
-        dims_key("dims") == dims_key("_sel"))
+    contains = dims_contain(F.col("dims"), F.col("_sel"))
+    chosen = F.when(F.col("match") == "rollup", contains).otherwise(
+        contains & (F.size("dims") == F.size("_sel")))
     return joined.filter(chosen)
 
 
 def alarm_values(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """(alarm, period_start, value): each rule's statistic over its pooled series."""
+    """(alarm, period_start, value): each rule's statistic over its pooled series.
+
+    Sum, Average, Maximum, SampleCount and expressions come from one
+    aggregate of cheap buffers. Exact percentiles are computed only over the
+    points of percentile rules, whose groups are one series over one period.
+    """
     chosen = select_points(points, rules).withColumn(
         "period_start", period_start(F.col("ts"), F.col("period_s")))
-    aggs = [
+    pstats = percentile_stats(rules)
+    simple = chosen.filter(~F.col("stat").isin(*pstats)) if pstats else chosen
+    agg = simple.groupBy("alarm", "period_start").agg(
         F.sum("value").alias("Sum"), F.avg("value").alias("Average"), F.max("value").alias("Maximum"),
         F.count("value").cast("double").alias("SampleCount"), F.first("stat").alias("_stat"),
-    ]
-    pstats = percentile_stats(rules)
-    for p in pstats:
-        frac = float(p[1:]) / 100.0
-        aggs.append(F.percentile(F.when(F.col("stat") == p, F.col("value")), F.lit(frac)).alias(p))
-    agg = chosen.groupBy("alarm", "period_start").agg(*aggs)
-    value = F.lit(None).cast("double")
-    for name in BASIC_STATS + pstats:
+        F.count_if(F.col("metric") == "ErrorCount").alias("_e"),
+        F.count_if(F.col("metric") == "RequestLatencyMs").alias("_n"))
+    expression = F.when((F.col("_e") > 0) & (F.col("_n") > 0), F.lit(100.0) * F.col("_e") / F.col("_n"))
+    value = F.when(F.col("_stat") == "Expression", expression)
+    for name in BASIC_STATS:
         value = F.when(F.col("_stat") == name, F.col(name)).otherwise(value)
-    return agg.select("alarm", "period_start", value.alias("value"))
+    out = agg.select("alarm", "period_start", value.alias("value"))
+    for p in pstats:
+        rows = chosen.filter(F.col("stat") == p)
+        out = out.unionByName(rows.groupBy("alarm", "period_start").agg(
+            F.percentile("value", F.lit(float(p[1:]) / 100.0)).alias("value")))
+    return out
 
 
 def expression_values(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """Error-rate expression: 100 x ErrorCount points / RequestLatencyMs points per period.
-
-    Points are pooled over the rule's dims (roll-up). Without an error point
-    the value is NULL, because the counter is absent rather than zero.
-    """
-    r = rules.select("alarm", "namespace", F.col("dims").alias("_sel"), "period_s")
-    inputs = points.filter(F.col("metric").isin("ErrorCount", "RequestLatencyMs"))
-    joined = inputs.join(broadcast_if_small(r), ["namespace"]).filter(dims_contain(F.col("dims"), F.col("_sel")))
-    per = joined.groupBy("alarm", period_start(F.col("ts"), F.col("period_s")).alias("period_start")).agg(
-        F.count_if(F.col("metric") == "ErrorCount").alias("_e"),
-        F.count_if(F.col("metric") == "RequestLatencyMs").alias("_n"))
-    value = F.when((F.col("_e") > 0) & (F.col("_n") > 0), F.lit(100.0) * F.col("_e") / F.col("_n"))
-    return per.select("alarm", "period_start", value.alias("value"))
+    """Values of expression rules only (the error-rate percentage)."""
+    return alarm_values(points, rules.filter(F.col("stat") == "Expression"))
 
 
 def rule_grid(rules: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

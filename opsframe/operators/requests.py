@@ -26,18 +26,28 @@ BUSINESS_COUNTERS = {
 }
 
 
-def unique_requests(log: DataFrame) -> DataFrame:
-    """One row per request_id; rows sharing an id are copies."""
-    return log.dropDuplicates(["request_id"])
+POINT_COLUMNS = ["request_id", "ts", "service", "endpoint", "http_status", "latency_ms"]
+
+
+def unique_requests(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per request_id, keeping only ``columns`` (all by default).
+
+    Rows sharing a request_id are whole copies, so a ``distinct`` over the
+    projected columns is the same as keeping one row per id. It runs as a
+    hash aggregate with a map-side partial step, where keeping the first row
+    per id would need a sort-based aggregate over every column.
+    """
+    keep = list(dict.fromkeys(["request_id", *(columns or log.columns)]))
+    return log.select(*keep).distinct()
 
 
 def is_late(log: DataFrame, after_s: int = LATE_AFTER_S) -> Column:
     return (F.unix_micros("logged_at") - F.unix_micros("ts")) > F.lit(after_s * 1_000_000)
 
 
-def served(log: DataFrame) -> DataFrame:
+def served(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Requests other than load-balancer probes, each request_id once."""
-    return unique_requests(log.filter(F.col("endpoint") != F.lit(PROBE_ENDPOINT)))
+    return unique_requests(log.filter(F.col("endpoint") != F.lit(PROBE_ENDPOINT)), columns)
 
 
 def clean_requests(log: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def duplicate_ids(log: DataFrame) -> DataFrame:
 
 def endpoint_latency_daily(log: DataFrame) -> DataFrame:
     """Per service, endpoint and UTC day: counts and exact latency percentiles."""
-    rows = served(log).withColumn("day", F.to_date("ts"))
+    rows = served(log, POINT_COLUMNS).withColumn("day", F.to_date("ts"))
     pct = F.percentile(F.col("latency_ms"), F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))
     agg = rows.groupBy("service", "endpoint", "day").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -99,7 +109,7 @@ def endpoint_latency_daily(log: DataFrame) -> DataFrame:
 
 
 def error_hotspots(log: DataFrame, n: int = 20) -> DataFrame:
-    groups = served(log).groupBy("service", "endpoint").agg(
+    groups = served(log, ["service", "endpoint", "http_status"]).groupBy("service", "endpoint").agg(
         F.count_if(F.col("http_status") >= 400).alias("errors"), F.count(F.lit(1)).alias("requests"))
     ranked = top_k(groups.filter(F.col("errors") > 0),
                    [F.desc("errors"), F.asc("service"), F.asc("endpoint")], n)
@@ -114,7 +124,7 @@ def distinct_clients(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def top_endpoints_by_volume(log: DataFrame, n: int = 10) -> DataFrame:
-    counts = served(log).groupBy(F.to_date("ts").alias("day"), "service", "endpoint").agg(
+    counts = served(log, ["ts", "service", "endpoint"]).groupBy(F.to_date("ts").alias("day"), "service", "endpoint").agg(
         F.count(F.lit(1)).alias("requests"))
     w = Window.partitionBy("day").orderBy(F.desc("requests"), F.asc("service"), F.asc("endpoint"))
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select(
@@ -122,14 +132,15 @@ def top_endpoints_by_volume(log: DataFrame, n: int = 10) -> DataFrame:
 
 
 def slow_request_share(log: DataFrame, slow_ms: float = 1000.0) -> DataFrame:
-    rows = served(log).filter(F.col("latency_ms").isNotNull())
+    rows = served(log, ["ts", "target_id", "latency_ms"]).filter(F.col("latency_ms").isNotNull())
     return rows.groupBy("target_id", period_start("ts", 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("latency_ms") > slow_ms).alias("slow")
     ).withColumn("slow_share", F.col("slow") / F.col("requests"))
 
 
 def target_traffic_daily(log: DataFrame) -> DataFrame:
-    return served(log).groupBy("target_id", "target_group", F.to_date("ts").alias("day")).agg(
+    traffic = served(log, ["ts", "target_id", "target_group", "bytes_sent", "http_status"])
+    return traffic.groupBy("target_id", "target_group", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum("bytes_sent"), F.lit(0)).cast("bigint").alias("bytes"),
         F.count_if(F.col("http_status") >= 500).alias("server_errors"),
@@ -184,7 +195,8 @@ def probe_states(log: DataFrame, up: int = 3, down: int = 3, ok_status: int = 20
     after ``down`` failures, keeps its state otherwise, and is ``initial``
     until its first such run.
     """
-    probes = unique_requests(log.filter(F.col("endpoint") == F.lit(PROBE_ENDPOINT)))
+    probes = unique_requests(log.filter(F.col("endpoint") == F.lit(PROBE_ENDPOINT)),
+                             ["ts", "target_id", "target_group", "http_status", "latency_ms"])
     success = (F.col("http_status") == ok_status) & F.col("latency_ms").isNotNull() & (
         F.col("latency_ms") <= timeout_ms)
     w = Window.partitionBy("target_id").orderBy("ts", "request_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from opsframe.operators import alarms
 from opsframe.operators import requests as rq
 from opsframe.plans.requests import WEEK_END, WEEK_START, app_points
+from opsframe.session import work_dir
 from opsframe.sources.tables import read_table
 from opsframe.sources.writers import write_counted
 
@@ -35,9 +36,7 @@ def comparison_states(spark: SparkSession, root: str, keep: Column | None = None
     infra_rules = rules.filter(F.col("namespace").isNotNull() & ~_is_app(F.col("namespace")))
     app_rules = rules.filter(_is_app(F.col("namespace")))
     infra_values = alarms.alarm_values(read_table(spark, root, "metric_points"), infra_rules)
-    points = rq.app_datapoints(app_points(spark, root))
-    app_values = alarms.alarm_values(points, app_rules.filter(F.col("stat") != "Expression")).unionByName(
-        alarms.expression_values(points, app_rules.filter(F.col("stat") == "Expression")))
+    app_values = alarms.alarm_values(rq.app_datapoints(app_points(spark, root)), app_rules)
     return alarms.evaluate(infra_values.unionByName(app_values), rules, WEEK_START, WEEK_END)
 
 
@@ -73,13 +72,14 @@ def app_alarm_evaluation(spark: SparkSession, root: str) -> DataFrame:
     rules = _rules(spark, root)
     app_rules = rules.filter(_is_app(F.col("namespace")))
     points = rq.app_datapoints(app_points(spark, root))
-    stat_rules = app_rules.filter(F.col("stat") != "Expression")
-    values = alarms.alarm_values(points, stat_rules).unionByName(
-        alarms.expression_values(points, app_rules.filter(F.col("stat") == "Expression")))
+    # Per-period values and member states are small (alarms x periods); checkpointing them
+    # lets the comparison, band and composite steps share one pass over the requests.
+    work_dir(spark)
+    values = alarms.alarm_values(points, app_rules).checkpoint(eager=True)
     cmp_states = alarms.evaluate(values, alarms.comparison_rules(app_rules), WEEK_START, WEEK_END)
     band_rules = app_rules.filter(F.col("op") == "outside_band")
     band_states = alarms.anomaly_band(values, band_rules, WEEK_START, WEEK_END).select(*STATE_COLUMNS)
-    members = cmp_states.unionByName(band_states)
+    members = cmp_states.unionByName(band_states).checkpoint(eager=True)
     comp = alarms.composite(members, rules, WEEK_START, WEEK_END, 60).select(
         "alarm", F.timestamp_micros(F.unix_micros("eval_ts") - F.lit(60_000_000)).alias("period_start"),
         "eval_ts", F.lit(None).cast("double").alias("value"), "state")

@@ -24,7 +24,7 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 def app_points(spark: SparkSession, root: str) -> DataFrame:
     """The app points every metric and alarm job reads."""
-    return rq.request_points(rq.unique_requests(_log(spark, root)))
+    return rq.request_points(rq.unique_requests(_log(spark, root), rq.POINT_COLUMNS))
 
 
 # SQL for the app points, shared by the reference SQL of the jobs that read them.

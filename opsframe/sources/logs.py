@@ -15,7 +15,9 @@ def unique_lines(logs: DataFrame, key: list[str]) -> DataFrame:
     """Lines delivered more than once count once; the earliest ingestion is kept."""
     others = [c for c in logs.columns if c not in key]
     if "ingested_at" not in others:
-        return logs.dropDuplicates(key)
+        return logs.select(*key, *others).distinct().select(*logs.columns)
+    if others == ["ingested_at"]:
+        return logs.groupBy(*key).agg(F.min("ingested_at").alias("ingested_at")).select(*logs.columns)
     return logs.groupBy(*key).agg(F.min(F.struct("ingested_at", *[c for c in others if c != "ingested_at"]))
                                   .alias("_r")).select(*key, "_r.*").select(*logs.columns)
 
