@@ -259,3 +259,21 @@ def step_adjustments(states: DataFrame, rules: DataFrame) -> DataFrame:
                      & (s["upper"].isNull() | (offset <= s["upper"])))
     return rows.select("alarm", "eval_ts", "value", offset.alias("offset"),
                        F.get(match, 0)["adjustment"].alias("adjustment"))
+
+
+def evaluate_all(values: DataFrame, rules: DataFrame, start: dt.datetime, end: dt.datetime,
+                 composite_step_s: int = 60) -> DataFrame:
+    """States of every rule from per-period values: comparisons, bands, then composites.
+
+    Output rows: alarm, period_start, eval_ts, value, state; composites have
+    one row per ``composite_step_s`` boundary and a NULL value.
+    """
+    cmp_states = evaluate(values, comparison_rules(rules), start, end)
+    band_rules = rules.filter(F.col("op") == "outside_band")
+    band_states = anomaly_band(values, band_rules, start, end).select(
+        "alarm", "period_start", "eval_ts", "value", "state")
+    members = cmp_states.unionByName(band_states)
+    comp = composite(members, rules, start, end, composite_step_s).select(
+        "alarm", F.timestamp_micros(F.unix_micros("eval_ts") - F.lit(composite_step_s * 1_000_000)).alias("period_start"),
+        "eval_ts", F.lit(None).cast("double").alias("value"), "state")
+    return members.unionByName(comp)

@@ -9,6 +9,8 @@ replayed batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,7 +47,7 @@ def late_rows(query: StreamingQuery, name: str = "arrivals") -> int:
 # ---------------------------------------------------------------- request metrics
 
 def request_stats_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
-                         period_s: int = 60, late_after_s: int = rq.LATE_AFTER_S, margin_s: int = 300,
+                         period_s: int = 60, late_after_s: int = rq.LATE_AFTER_S, margin_s: int = 900,
                          available_now: bool = True) -> StreamingQuery:
     """Closed per-period sum, max and count of the app points, appended once per period.
 
@@ -179,3 +181,99 @@ def catalog_change_stream(spark: SparkSession, source: str, schema: StructType,
     writer = file_stream(spark, source, schema).writeStream.foreachBatch(apply_batch).option(
         "checkpointLocation", checkpoint)
     return _start(writer, available_now)
+
+
+# ---------------------------------------------------------------- alarms
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _micros(t: dt.datetime) -> int:
+    return (t - EPOCH) // dt.timedelta(microseconds=1)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def alarm_stream(spark: SparkSession, requests_source: str, requests_schema: StructType, points_source: str,
+                 points_schema: StructType, rules: DataFrame, dest: str, checkpoint: str,
+                 start: dt.datetime, end: dt.datetime, late_after_s: int = rq.LATE_AFTER_S, margin_s: int = 900,
+                 available_now: bool = True) -> StreamingQuery:
+    """Evaluate alarms continuously from live requests and published metrics.
+
+    Request rows logged too late are dropped (observed as
+    ``arrivals.late_rows``); copies of a request are dropped within the
+    watermark. Each batch appends its points to a point log, advances a
+    closing horizon (latest event time minus the lateness bound and a
+    margin), and computes the per-period values of every period that closed
+    since the previous horizon, once each. Each alarm's run state is its
+    compact value history (one row per alarm and period): states are derived
+    from it, and the state changes whose evaluation time falls in the newly
+    closed span are appended under ``transitions/batch=<id>``. Every write
+    overwrites the folder of its batch id, so a replayed batch repeats nothing.
+    """
+    from opsframe.operators import alarms as al
+
+    delay = f"{late_after_s + margin_s} seconds"
+    req = file_stream(spark, requests_source, requests_schema)
+    late = rq.is_late(req, late_after_s)
+    req = req.observe("arrivals", F.count_if(late).alias("late_rows"), F.count(F.lit(1)).alias("rows"))
+    kept = req.filter(~late).select(*rq.POINT_COLUMNS).withWatermark("ts", delay).dropDuplicatesWithinWatermark(
+        ["request_id"])
+    point_cols = ["ts", "namespace", "metric", "dims", "unit", "value"]
+    app = rq.app_datapoints(rq.request_points(kept)).select(*point_cols, F.lit("requests").alias("_src"))
+    # Every kept request also reports its time, so probes and failed requests move the clock too.
+    beats = kept.select("ts", *[F.lit(None).cast(t).alias(c) for c, t in
+                                (("namespace", "string"), ("metric", "string"), ("dims", "map<string,string>"),
+                                 ("unit", "string"), ("value", "double"))], F.lit("requests").alias("_src"))
+    metrics = file_stream(spark, points_source, points_schema).select(*point_cols, F.lit("metrics").alias("_src"))
+    both = app.unionByName(beats).unionByName(metrics)
+    sources = ["requests", "metrics"]
+    periods = [r.period_s for r in rules.select("period_s").dropna().distinct().collect()]
+    max_period_us = max(periods + [60]) * 1_000_000
+    start_us, end_us = _micros(start), _micros(end)
+    lag_us = (late_after_s + margin_s) * 1_000_000
+    step_us = 60 * 1_000_000
+
+    def evaluate_batch(batch: DataFrame, batch_id: int) -> None:
+        """Log points, advance the horizon (the slowest source's clock), evaluate newly closed periods."""
+        session = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{dest}/points/batch={batch_id}")
+        stored = session.read.parquet(f"{dest}/points/batch={batch_id}")
+        latest = {r._src: r.m for r in stored.groupBy("_src").agg(F.max(F.unix_micros("ts")).alias("m")).collect()}
+        clocks, prev_h = {}, start_us
+        if _exists(session, f"{dest}/progress"):
+            before = session.read.parquet(f"{dest}/progress").filter(F.col("batch") < batch_id)
+            for r in before.groupBy("source").agg(F.max("max_us").alias("m"), F.max("horizon_us").alias("h")).collect():
+                clocks[r.source] = r.m
+                prev_h = max(prev_h, r.h if r.h is not None else start_us)
+        for src, m in latest.items():
+            clocks[src] = max(m, clocks.get(src) or m)
+        slowest = min(clocks.get(src) or start_us for src in sources)
+        horizon = min(end_us, max(prev_h, (slowest - lag_us) // step_us * step_us))
+        if horizon > prev_h:
+            log = session.read.parquet(f"{dest}/points").filter(
+                (F.col("batch") <= batch_id) & F.col("metric").isNotNull()
+                & (F.unix_micros("ts") >= prev_h - max_period_us) & (F.unix_micros("ts") < horizon)).drop("batch", "_src")
+            values = al.alarm_values(log, rules).join(rules.select("alarm", "period_s"), "alarm")
+            period_end = F.unix_micros("period_start") + F.col("period_s").cast("bigint") * 1_000_000
+            fresh = values.filter((period_end > prev_h) & (period_end <= horizon)).select("alarm", "period_start", "value")
+            fresh.write.mode("overwrite").parquet(f"{dest}/values/batch={batch_id}")
+            history = session.read.parquet(f"{dest}/values").filter(F.col("batch") <= batch_id).drop("batch")
+            states = al.evaluate_all(history, rules, start, EPOCH + dt.timedelta(microseconds=horizon))
+            changes = al.transitions(states, rules).filter(
+                (F.unix_micros("eval_ts") > prev_h) & (F.unix_micros("eval_ts") <= horizon))
+            changes.write.mode("overwrite").parquet(f"{dest}/transitions/batch={batch_id}")
+        progress = [(batch_id, src, clocks.get(src), horizon) for src in sources]
+        session.createDataFrame(progress, "batch_id long, source string, max_us long, horizon_us long").write.mode(
+            "overwrite").parquet(f"{dest}/progress/batch={batch_id}")
+
+    writer = both.writeStream.foreachBatch(evaluate_batch).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now)
+
+
+def read_transitions(spark: SparkSession, dest: str) -> DataFrame:
+    return spark.read.parquet(f"{dest}/transitions").drop("batch")
