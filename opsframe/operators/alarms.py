@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.periods import period_start, periods_column, ts_lit
+from opsframe.functions.quantiles import exact_percentiles
 from opsframe.functions.series import dims_contain
 from opsframe.functions.sizing import broadcast_if_small
 
@@ -80,8 +81,8 @@ def alarm_values(points: DataFrame, rules: DataFrame) -> DataFrame:
     """(alarm, period_start, value): each rule's statistic over its pooled series.
 
     Sum, Average, Maximum, SampleCount and expressions come from one
-    aggregate of cheap buffers. Exact percentiles are computed only over the
-    points of percentile rules, whose groups are one series over one period.
+    aggregate of cheap buffers. Exact percentiles are computed by sorting,
+    only over the points of percentile rules.
     """
     chosen = select_points(points, rules).withColumn(
         "period_start", period_start(F.col("ts"), F.col("period_s")))
@@ -99,8 +100,7 @@ def alarm_values(points: DataFrame, rules: DataFrame) -> DataFrame:
     out = agg.select("alarm", "period_start", value.alias("value"))
     for p in pstats:
         rows = chosen.filter(F.col("stat") == p)
-        out = out.unionByName(rows.groupBy("alarm", "period_start").agg(
-            F.percentile("value", F.lit(float(p[1:]) / 100.0)).alias("value")))
+        out = out.unionByName(exact_percentiles(rows, ["alarm", "period_start"], "value", [float(p[1:])], ["value"]))
     return out
 
 

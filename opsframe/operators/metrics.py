@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.functions.periods import period_start, periods_column, ts_lit
+from opsframe.functions.quantiles import exact_percentiles
 from opsframe.functions.series import dims_key
 
 SERIES = ["namespace", "metric", "dims_key"]
@@ -33,16 +34,12 @@ def period_stats(points: DataFrame, period_s: int = 60) -> DataFrame:
 def period_percentiles(points: DataFrame, period_s: int = 300, ps: tuple[float, ...] = (90, 99)) -> DataFrame:
     """Exact, linearly interpolated percentiles per series and period.
 
-    Groups are bounded by one series over one period, so the exact
-    aggregate's per-group buffer stays small.
+    Computed by sorting (see ``functions.quantiles``), so a busy series never
+    has its values buffered in a single task.
     """
-    rows = with_series(points.filter(F.col("value").isNotNull()))
-    pct = F.percentile("value", F.array(*[F.lit(p / 100.0) for p in ps]))
-    agg = rows.groupBy(*SERIES, period_start("ts", period_s).alias("period_start")).agg(
-        pct.alias("_p"), F.count("value").alias("sample_count"))
-    names = [f"p{int(p) if float(p).is_integer() else p}" for p in ps]
-    return agg.select(*SERIES, "period_start", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)],
-                      "sample_count")
+    rows = with_series(points.filter(F.col("value").isNotNull())).withColumn(
+        "period_start", period_start("ts", period_s))
+    return exact_percentiles(rows, [*SERIES, "period_start"], "value", list(ps), count_name="sample_count")
 
 
 def fill_missing_periods(points: DataFrame, start: dt.datetime, end: dt.datetime, period_s: int = 60) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.ordering import top_k
 from opsframe.functions.periods import period_start, ts_lit
+from opsframe.functions.quantiles import exact_percentiles
 
 APP_NAMESPACE = "Shop/App"
 PROBE_ENDPOINT = "/health"
@@ -95,17 +96,20 @@ def duplicate_ids(log: DataFrame) -> DataFrame:
 
 
 def endpoint_latency_daily(log: DataFrame) -> DataFrame:
-    """Per service, endpoint and UTC day: counts and exact latency percentiles."""
+    """Per service, endpoint and UTC day: counts and exact latency percentiles.
+
+    Percentiles come from a sort-based computation, so a busy endpoint-day is
+    spread over many tasks instead of being buffered in one.
+    """
     rows = served(log, POINT_COLUMNS).withColumn("day", F.to_date("ts"))
-    pct = F.percentile(F.col("latency_ms"), F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))
-    agg = rows.groupBy("service", "endpoint", "day").agg(
+    keys = ["service", "endpoint", "day"]
+    counts = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("http_status") >= 400).alias("errors"),
         F.count_if(F.col("http_status").isNull()).alias("no_response"),
-        pct.alias("_p"),
     )
-    return agg.select("service", "endpoint", "day", "requests", "errors", "no_response",
-                      F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"), F.col("_p")[2].alias("p99"))
+    pct = exact_percentiles(rows, keys, "latency_ms", [50, 95, 99])
+    return counts.join(pct, keys, "left").select(*keys, "requests", "errors", "no_response", "p50", "p95", "p99")
 
 
 def error_hotspots(log: DataFrame, n: int = 20) -> DataFrame:

@@ -87,9 +87,8 @@ def app_alarm_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def composite_alarm(spark: SparkSession, root: str) -> DataFrame:
-    return app_alarm_evaluation(spark, root).filter(F.col("alarm").isin(
-        [r.alarm for r in _rules(spark, root).filter(F.col("op") == "and").select("alarm").collect()]
-    )).select("alarm", "eval_ts", "state")
+    composites = _rules(spark, root).filter(F.col("op") == "and").select("alarm")
+    return app_alarm_evaluation(spark, root).join(composites, "alarm", "left_semi").select("alarm", "eval_ts", "state")
 
 
 def all_states(spark: SparkSession, root: str) -> DataFrame:

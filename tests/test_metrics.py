@@ -27,3 +27,31 @@ def test_percentile_interpolates(spark):
                                      "unit string, value double")
     r = period_percentiles(df, 300).first()
     assert abs(r.p90 - 9.1) < 1e-9 and r.sample_count == 10
+
+
+def test_exact_percentiles_split_hot_group(spark):
+    import random
+
+    from opsframe.functions.quantiles import exact_percentiles
+
+    random.seed(7)
+    rows = [("hot" if i % 3 else f"g{i % 13}", float(random.randint(0, 40))) for i in range(12000)]
+    rows += [("single", 3.5), ("nulls", None), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: (r.p50, r.p90, r.p99, r.n) for r in
+           exact_percentiles(df, ["g"], "v", [50, 90, 99], count_name="n").collect()}
+
+    def interp(vals, p):
+        vals = sorted(vals)
+        h = (len(vals) - 1) * p / 100
+        lo = int(h)
+        return vals[lo] + (vals[min(lo + 1, len(vals) - 1)] - vals[lo]) * (h - lo)
+
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    want = {g: (interp(v, 50), interp(v, 90), interp(v, 99), len(v)) for g, v in groups.items()}
+    assert got.keys() == want.keys()
+    for g in want:
+        assert all(abs(a - b) < 1e-9 for a, b in zip(got[g][:3], want[g][:3])) and got[g][3] == want[g][3]
