@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsframe.functions.sizing import broadcast_if_small
 
 _ROW_BITS = 33
 
@@ -41,7 +40,8 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float
     need = need.select(*keys, "_rank", "_n",
                        (F.shiftleft(F.col("_pid"), _ROW_BITS) + F.col("_first") + F.col("_rank") - F.col("_before")
                         - F.lit(1)).alias("_mid"))
-    picked = tagged.select("_mid", "_v").join(broadcast_if_small(need, 2_000_000), "_mid")
+    # The wanted rows are a few per group; adaptive execution broadcasts them once their size is known.
+    picked = tagged.select("_mid", "_v").join(need, "_mid")
     per_group = picked.groupBy(*keys).agg(F.first("_n").alias("_n"),
                                           F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
     out = []
