@@ -277,3 +277,17 @@ def evaluate_all(values: DataFrame, rules: DataFrame, start: dt.datetime, end: d
         "alarm", F.timestamp_micros(F.unix_micros("eval_ts") - F.lit(composite_step_s * 1_000_000)).alias("period_start"),
         "eval_ts", F.lit(None).cast("double").alias("value"), "state")
     return members.unionByName(comp)
+
+
+def time_in_state(states: DataFrame, end: dt.datetime) -> DataFrame:
+    """Seconds each alarm spent in each state, from its evaluation rows up to ``end``.
+
+    A state holds from its evaluation time until the alarm's next evaluation
+    (or ``end``); before the first evaluation the alarm is OK and that span
+    is not counted.
+    """
+    w = Window.partitionBy("alarm").orderBy("eval_ts")
+    until = F.coalesce(F.lead("eval_ts").over(w), ts_lit(end))
+    spans = states.select("alarm", "state", (F.unix_micros(until) - F.unix_micros("eval_ts")).alias("_us"))
+    return spans.groupBy("alarm", "state").agg((F.sum("_us") / F.lit(1_000_000)).alias("seconds"),
+                                               F.count(F.lit(1)).alias("periods"))

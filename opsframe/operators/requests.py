@@ -255,3 +255,20 @@ def healthy_host_counts(states: DataFrame, start: dt.datetime, end: dt.datetime,
     return filled.select(
         "target_group", F.timestamp_micros("b").alias("eval_ts"),
         *[F.sum(F.coalesce(F.col(s), F.lit(0))).over(running).cast("bigint").alias(s) for s in STATES])
+
+
+def availability_daily(log: DataFrame, target: float = 99.9) -> DataFrame:
+    """Per service and UTC day: served requests, server failures, availability and error-budget use.
+
+    A request fails when it has no response or a 5xx status. Availability is
+    the percentage that did not fail; ``budget_used`` is the failure share
+    divided by the share the target allows (1.0 means the day's budget is spent).
+    """
+    rows = served(log, ["ts", "service", "http_status"])
+    failed = F.col("http_status").isNull() | (F.col("http_status") >= 500)
+    per = rows.groupBy("service", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(failed).alias("failures"))
+    share = F.col("failures") / F.col("requests")
+    return per.select("service", "day", "requests", "failures",
+                      (F.lit(100.0) * (F.lit(1.0) - share)).alias("availability"),
+                      (share / F.lit((100.0 - target) / 100.0)).alias("budget_used"))

@@ -115,3 +115,8 @@ def write_states(spark: SparkSession, root: str, dest: str) -> dict:
     n_changes = write_counted(alarms.transitions(stored, _rules(spark, root)), f"{dest}/transitions",
                               mode="errorifexists")
     return {"states": n_states, "transitions": n_changes}
+
+
+def alarm_time_in_state(spark: SparkSession, root: str) -> DataFrame:
+    """How long each alarm spent in OK, ALARM and INSUFFICIENT_DATA over the traffic week."""
+    return alarms.time_in_state(all_states(spark, root), WEEK_END)

@@ -223,3 +223,17 @@ SELECT request_id, target_id, target_group, ts, success,
                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 'initial') AS state
 FROM v
 """
+
+
+def service_availability_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily availability of each service against a 99.9 percent target."""
+    return rq.availability_daily(_log(spark, root), 99.9)
+
+
+SERVICE_AVAILABILITY_DAILY_SQL = "WITH " + _SERVED_CTE + """
+SELECT service, CAST(ts AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE http_status IS NULL OR http_status >= 500) AS failures,
+       100.0 * (1 - count(*) FILTER (WHERE http_status IS NULL OR http_status >= 500) / count(*)) AS availability,
+       (count(*) FILTER (WHERE http_status IS NULL OR http_status >= 500) / count(*)) / 0.001 AS budget_used
+FROM s GROUP BY ALL
+"""

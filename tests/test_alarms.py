@@ -175,3 +175,12 @@ def test_infra_matches_sequential(spark, request, which):
         gv, gs = got[k]
         assert gs == s, k
         assert (gv is None and v is None) or abs(gv - v) <= 1e-6 * max(1.0, abs(v)), k
+
+
+def test_time_in_state(spark):
+    states = spark.createDataFrame(
+        [("x", START + dt.timedelta(minutes=1), "OK"), ("x", START + dt.timedelta(minutes=2), "ALARM"),
+         ("x", START + dt.timedelta(minutes=5), "OK")], "alarm string, eval_ts timestamp, state string")
+    got = {(r.alarm, r.state): (r.seconds, r.periods)
+           for r in ops.time_in_state(states, START + dt.timedelta(minutes=10)).collect()}
+    assert got == {("x", "OK"): (60.0 + 300.0, 2), ("x", "ALARM"): (180.0, 1)}

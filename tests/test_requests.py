@@ -20,6 +20,7 @@ ORACLES = [
     (rq.dimension_rollup, rq.DIMENSION_ROLLUP_SQL),
     (rq.error_rate_series, rq.ERROR_RATE_SERIES_SQL),
     (rq.target_health_report, rq.TARGET_HEALTH_REPORT_SQL),
+    (rq.service_availability_daily, rq.SERVICE_AVAILABILITY_DAILY_SQL),
 ]
 
 
