@@ -205,3 +205,15 @@ def sql_inserts(df: DataFrame, table: str, columns: list[str], id_col: str = "id
         F.col(id_col).cast("bigint").alias("row_id"),
         statement.alias("statement"),
     )
+
+
+def insert_with_lookup(orders: DataFrame, customers: DataFrame, rows: DataFrame,
+                       natural_key: list[str] = ("customer_id", "product_sku")) -> DataFrame:
+    """New order rows whose customer is named by email: resolve the id, skip existing pairs.
+
+    ``rows`` carry ``email`` instead of ``customer_id``; an unknown email
+    inserts nothing, and a (customer, sku) pair already stored is skipped.
+    """
+    resolved = rows.join(customers.select(F.col("id").alias("customer_id"), "email"), "email", "inner").drop("email")
+    return insert_if_absent(orders, resolved.select(*[c for c in orders.columns if c in resolved.columns]),
+                            list(natural_key))

@@ -199,3 +199,26 @@ def test_apply_changes_matches_sequential(spark, request, which):
 def test_get_items_reads_table_before_changes(spark, sf001):
     got = catalog.get_items(spark, sf001)
     assert got.count() == got.dropDuplicates(["ProductID", "Category"]).count() > 0
+
+
+def test_typed_json_scan_reads_item_arrays(spark, tmp_path):
+    from opsframe.sources.typed_json import typed_json_scan
+    items = [{"ProductID": {"S": "p1"}, "Category": {"S": "Books"}, "Price": {"N": "24.99"}, "Stock": {"N": "3"},
+              "Color": {"S": "red"}},
+             {"ProductID": {"S": "p2"}, "Category": {"S": "Home"}}]
+    (tmp_path / "items.json").write_text(json.dumps(items, indent=2))
+    rows = {r.ProductID: r for r in typed_json_scan(spark, str(tmp_path / "items.json")).collect()}
+    assert str(rows["p1"].Price) == "24.99" and rows["p1"].Stock == 3 and rows["p1"].extra["Color"].S == "red"
+    assert rows["p2"].Price is None and rows["p2"].extra == {}
+    (tmp_path / "bad.json").write_text('[{"ProductID": {"S": "p1"}')
+    with pytest.raises(Exception):
+        typed_json_scan(spark, str(tmp_path / "bad.json")).collect()
+
+
+def test_export_batches_written_as_lines(spark, sf001, tmp_path):
+    out = str(tmp_path / "batches")
+    lines = catalog.write_export(spark, sf001, out)
+    text = spark.read.text(out).collect()
+    assert len(text) == lines
+    total = sum(len(json.loads(r.value)["products"]) for r in text)
+    assert total == spark.read.parquet(f"{sf001}/product_items.parquet").count()

@@ -93,3 +93,11 @@ def test_host_counts_match_brute_force(spark, odd):
                 counts[g][["healthy", "unhealthy", "initial"].index(probes[i - 1].state)] += 1
         for g in groups:
             assert got[(g, b)] == tuple(counts[g]), (g, b)
+
+
+def test_metric_store_append(spark, sf0001, tmp_path):
+    store = str(tmp_path / "store")
+    n = rq.publish_request_metrics(spark, sf0001, store)
+    back = spark.read.parquet(store)
+    assert n == back.count() == rq.request_metrics_publish(spark, sf0001).count()
+    assert {"namespace", "date"} <= set(back.columns)

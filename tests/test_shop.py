@@ -64,3 +64,19 @@ def test_sql_dump_quotes(spark):
                                "id bigint, email string, name string, created_at timestamp")
     stmt = ops.sql_inserts(df, "customers", ops.CUSTOMER_COLUMNS).collect()[0].statement
     assert stmt == "INSERT INTO customers (id, email, name, created_at) VALUES (7, 'o''neil@example.com', 'O''Neil\nJr', NULL);"
+
+
+def test_insert_with_lookup(spark):
+    from opsframe.operators import shop as ops
+
+    customers = spark.createDataFrame([(1, "a@example.com", "A", None), (2, "b@example.com", "B", None)],
+                                      "id bigint, email string, name string, created_at timestamp")
+    orders = spark.createDataFrame([(10, 1, "SKU-1", 1, 100, None)],
+                                   "id bigint, customer_id bigint, product_sku string, quantity int, "
+                                   "total_cents bigint, ordered_at timestamp")
+    rows = spark.createDataFrame([(11, "a@example.com", "SKU-1", 1, 100, None), (12, "b@example.com", "SKU-1", 2, 5, None),
+                                  (13, "nobody@example.com", "SKU-9", 1, 1, None)],
+                                 "id bigint, email string, product_sku string, quantity int, total_cents bigint, "
+                                 "ordered_at timestamp")
+    got = [(r.id, r.customer_id) for r in ops.insert_with_lookup(orders, customers, rows).collect()]
+    assert got == [(12, 2)]
