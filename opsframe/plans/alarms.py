@@ -30,7 +30,7 @@ def _is_app(rules_ns: Column) -> Column:
 
 def comparison_states(spark: SparkSession, root: str, keep: Column | None = None) -> DataFrame:
     """States of comparison rules (``>``, ``>=``, ``<``, ``<=``), optionally a subset of them."""
-    rules = alarms.comparison_rules(_rules(spark, root))
+    rules = alarms.comparison_rules(alarms.normalize_rules(_rules(spark, root)))
     if keep is not None:
         rules = rules.filter(keep)
     infra_rules = rules.filter(F.col("namespace").isNotNull() & ~_is_app(F.col("namespace")))

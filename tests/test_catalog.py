@@ -196,9 +196,22 @@ def test_apply_changes_matches_sequential(spark, request, which):
     assert got == want
 
 
-def test_get_items_reads_table_before_changes(spark, sf001):
-    got = catalog.get_items(spark, sf001)
-    assert got.count() == got.dropDuplicates(["ProductID", "Category"]).count() > 0
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_get_items_reads_table_before_changes(spark, request, which):
+    root = request.getfixturevalue(which)
+    keys = set()
+    for c in spark.read.parquet(f"{root}/product_changes.parquet").collect():
+        try:
+            req = json.loads(c.request)
+            part = req.get("Item") if c.op == "put" else req.get("Key")
+            k = (part["ProductID"]["S"], part["Category"]["S"])
+        except (ValueError, KeyError, TypeError, AttributeError):
+            continue
+        if None not in k and c.op in ("put", "update", "delete"):
+            keys.add(k)
+    items = {(r.ProductID, r.Category) for r in spark.read.parquet(f"{root}/product_items.parquet").collect()}
+    got = [(r.ProductID, r.Category) for r in catalog.get_items(spark, root).collect()]
+    assert len(got) == len(set(got)) and set(got) == keys & items
 
 
 def test_typed_json_scan_reads_item_arrays(spark, tmp_path):
