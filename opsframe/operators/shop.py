@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.functions.ordering import top_k, with_position
+from opsframe.operators.quality import check_foreign_key, check_row_constraints, check_unique, not_null_rules
 
 CUSTOMER_COLUMNS = ["id", "email", "name", "created_at"]
 ORDER_COLUMNS = ["id", "customer_id", "product_sku", "quantity", "total_cents", "ordered_at"]
@@ -120,62 +121,28 @@ def seed_orders(existing: DataFrame, raw: DataFrame, kept_customers: DataFrame)
     return insert_if_absent(existing, for_kept, ["customer_id", "product_sku"])
 
 
-def _violations(df: DataFrame, table_name: str, checks: list[tuple[Column, str]]) -> DataFrame:
-    flagged = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for cond, rule in checks]))
-    return df.select(
-        F.lit(table_name).alias("table_name"),
-        F.col("id").cast("bigint").alias("row_id"),
-        F.explode(flagged).alias("rule"),
-    )
-
-
-def _not_null(columns: list[str]) -> list[tuple[Column, str]]:
-    return [(F.col(c).isNull(), f"not_null:{c}") for c in columns]
-
-
 def constraint_violations(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every broken row rule, duplicate email and orphan order, one row each.
 
-    As in SQL, a NULL value passes length and CHECK rules: ``when`` treats a
-    NULL condition as false, so only the not-null rule reports it.
+    As in SQL, a NULL value passes length and CHECK rules; only the not-null
+    rule reports it.
     """
-    customer_rows = _violations(
-        customers,
-        "customers",
-        _not_null(CUSTOMER_COLUMNS)
-        + [
-            (F.char_length("email") > 255, "length:email"),
-            (F.char_length("name") > 255, "length:name"),
-        ],
-    )
-    shared = customers.filter(F.col("email").isNotNull()).groupBy("email").agg(
-        F.count(F.lit(1)).alias("_n")
-    ).filter("_n > 1")
-    duplicates = customers.join(shared.select("email"), "email", "left_semi").select(
-        F.lit("customers").alias("table_name"),
-        F.col("id").cast("bigint").alias("row_id"),
-        F.lit("unique:email").alias("rule"),
-    )
-    order_rows = _violations(
-        orders,
-        "orders",
-        _not_null(ORDER_COLUMNS)
-        + [
-            (F.char_length("product_sku") > 64, "length:product_sku"),
-            (F.col("quantity") <= 0, "check:quantity"),
-            (F.col("total_cents") < 0, "check:total_cents"),
-        ],
-    )
-    orphans = (
-        orders.filter(F.col("customer_id").isNotNull())
-        .join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_anti")
-        .select(
-            F.lit("orders").alias("table_name"),
-            F.col("id").cast("bigint").alias("row_id"),
-            F.lit("foreign_key:customer_id").alias("rule"),
-        )
-    )
-    return customer_rows.unionByName(duplicates).unionByName(order_rows).unionByName(orphans).distinct()
+    def tagged(df: DataFrame, table: str) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), "row_id", "rule")
+
+    customer_rows = check_row_constraints(customers, not_null_rules(CUSTOMER_COLUMNS) + [
+        (F.char_length("email") > 255, "length:email"),
+        (F.char_length("name") > 255, "length:name"),
+    ])
+    order_rows = check_row_constraints(orders, not_null_rules(ORDER_COLUMNS) + [
+        (F.char_length("product_sku") > 64, "length:product_sku"),
+        (F.col("quantity") <= 0, "check:quantity"),
+        (F.col("total_cents") < 0, "check:total_cents"),
+    ])
+    duplicates = check_unique(customers, ["email"], rule="unique:email")
+    orphans = check_foreign_key(orders, customers, {"customer_id": "id"}, rule="foreign_key:customer_id")
+    return (tagged(customer_rows, "customers").unionByName(tagged(duplicates, "customers"))
+            .unionByName(tagged(order_rows, "orders")).unionByName(tagged(orphans, "orders")).distinct())
 
 
 def _sql_text(c: Column) -> Column:

@@ -11,7 +11,7 @@ from opsframe.operators import catalog
 from opsframe.session import scratch_path
 from opsframe.sources import typed_json as tj
 from opsframe.sources.tables import read_table
-from opsframe.sources.writers import write_counted
+from opsframe.sources.writers import rekeyed_copy, write_counted
 
 
 def _items(spark: SparkSession, root: str) -> DataFrame:
@@ -159,9 +159,7 @@ def write_alt_key_copy(items: DataFrame, path: str) -> int:
     Rows without a price are left out. Files within a category are sorted by
     (Price, ProductID), so min/max statistics skip files on price ranges.
     """
-    keyed = items.filter(F.col("Price").isNotNull())
-    laid_out = keyed.repartition("Category").sortWithinPartitions("Category", "Price", "ProductID")
-    return write_counted(laid_out, path, mode="errorifexists", partition_by=["Category"])
+    return rekeyed_copy(items, "Category", ["Price", "ProductID"], path)
 
 
 def catalog_alt_key_copy(spark: SparkSession, root: str) -> DataFrame:

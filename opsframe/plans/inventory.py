@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from opsframe.operators import capacity, inventory
 from opsframe.sources.listings import elements
 from opsframe.sources.tables import read_table
-from opsframe.sources.writers import write_counted
+from opsframe.sources.writers import metric_sink, write_counted
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -34,8 +33,7 @@ def posture_collect(spark: SparkSession, root: str) -> DataFrame:
 def publish_posture(spark: SparkSession, root: str, store: str, log_dir: str) -> int:
     """Publish four datapoints per scan and write the collector's event lines; returns points sent."""
     posture = inventory.posture_by_scan(_pages(spark, root))
-    points = inventory.posture_datapoints(posture).withColumn("date", F.to_date("ts"))
-    sent = write_counted(points, store, mode="append", partition_by=["namespace", "date"])
+    sent = metric_sink(inventory.posture_datapoints(posture), store)
     write_counted(inventory.posture_events(posture).select("message"), log_dir, mode="append", fmt="text")
     return sent
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from opsframe.functions.periods import utc
 from opsframe.operators import requests as rq
 from opsframe.session import scratch_path
 from opsframe.sources.tables import read_table
-from opsframe.sources.writers import write_counted
+from opsframe.sources.writers import metric_sink, write_counted
 
 WEEK_START = utc("2026-11-02 00:00:00")
 WEEK_END = utc("2026-11-09 00:00:00")
@@ -83,8 +82,7 @@ def request_metrics_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_request_metrics(spark: SparkSession, root: str, store: str) -> int:
     """Append the app points to a metric store partitioned by namespace and UTC date."""
-    points = rq.app_datapoints(app_points(spark, root)).withColumn("date", F.to_date("ts"))
-    return write_counted(points, store, mode="append", partition_by=["namespace", "date"])
+    return metric_sink(rq.app_datapoints(app_points(spark, root)), store)
 
 
 REQUEST_METRICS_PUBLISH_SQL = "WITH " + APP_POINTS_CTE + " SELECT * FROM pts"

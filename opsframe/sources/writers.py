@@ -27,3 +27,21 @@ def write_counted(df: DataFrame, path: str, mode: str = "append", partition_by:
 def snapshot_id(table: str, suffix: str, stamp: str) -> str:
     """``<table>-<suffix>-<stamp>`` lower-cased, ``_`` to ``-``, at most 255 characters."""
     return f"{table}-{suffix}-{stamp}".lower().replace("_", "-")[:255]
+
+
+def metric_sink(points: DataFrame, path: str) -> int:
+    """Append datapoints to a metric store partitioned by namespace and UTC date; returns points written."""
+    return write_counted(points.withColumn("date", F.to_date("ts")), path, mode="append",
+                         partition_by=["namespace", "date"])
+
+
+def rekeyed_copy(df: DataFrame, part_key: str, sort_key: list[str], path: str) -> int:
+    """Write every attribute under a second key: partitioned by ``part_key``, sorted within by ``sort_key``.
+
+    Rows lacking any key column are left out. Sorted files let min/max
+    statistics skip files on sort-key ranges; the copy must be rebuilt after
+    the table changes.
+    """
+    keyed = df.dropna(subset=[part_key, *sort_key])
+    laid_out = keyed.repartition(part_key).sortWithinPartitions(part_key, *sort_key)
+    return write_counted(laid_out, path, mode="errorifexists", partition_by=[part_key])
