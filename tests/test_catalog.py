@@ -127,7 +127,7 @@ def test_updates_read_the_old_row(spark, products):
 
 
 def _brute_apply(items, changes):
-    """Sequential reference: apply each request in (seq, change_id) order to a dict."""
+    """Sequential re-implementation: apply each request in (seq, change_id) order to a dict."""
     from decimal import Decimal as D
     table = {}
     for r in items:
