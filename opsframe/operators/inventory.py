@@ -201,7 +201,7 @@ def subnets(pages: DataFrame) -> DataFrame:
 def pick_per_zone(pages: DataFrame, n: int = 2) -> DataFrame:
     """Smallest subnet of each of the first ``n`` zones per network; flags networks with fewer."""
     per_zone = subnets(pages).groupBy("VpcId", "AvailabilityZone").agg(F.min("SubnetId").alias("SubnetId"))
-    w = Window.partitionBy("VpcId").orderBy("AvailabilityZone")
+    w = Window.partitionBy("VpcId").orderBy(F.asc_nulls_last("AvailabilityZone"))
     ranked = per_zone.withColumn("zone_rank", F.row_number().over(w).cast("int")).withColumn(
         "_zones", F.count(F.lit(1)).over(Window.partitionBy("VpcId")))
     return ranked.filter(F.col("zone_rank") <= n).select(
