@@ -6,6 +6,8 @@ partition is summarized per group (row count and first row index), which
 gives every group its size and every partition piece its starting rank.
 Only the rows at the ranks the percentiles need (two per percentile and
 group) are then picked out by their row id, and interpolated per group.
+The sorted, numbered rows are checkpointed (narrow: keys, value, row id),
+so both uses read the same numbering and the input is computed once.
 
 For ``n`` sorted values the p-th percentile sits at 1-based position
 ``1 + (n - 1) * p / 100``; between two positions it interpolates linearly.
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsframe.session import work_dir
+
 
 _ROW_BITS = 33
 
@@ -25,7 +29,8 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float
     """Per group of ``keys``: the exact percentiles ``ps`` (0-100) of non-null ``value``."""
     names = names or [f"p{int(p) if float(p).is_integer() else p}" for p in ps]
     rows = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    tagged = rows.orderBy(*keys, "_v").withColumn("_mid", F.monotonically_increasing_id())
+    work_dir(df.sparkSession)
+    tagged = rows.orderBy(*keys, "_v").withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     pid = F.shiftright("_mid", _ROW_BITS)
     idx = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     pieces = tagged.groupBy(pid.alias("_pid"), *keys).agg(F.count(F.lit(1)).alias("_c"), F.min(idx).alias("_first"))

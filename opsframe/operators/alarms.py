@@ -24,6 +24,7 @@ from opsframe.functions.periods import period_start, periods_column, ts_lit
 from opsframe.functions.quantiles import exact_percentiles
 from opsframe.functions.series import dims_contain
 from opsframe.functions.sizing import broadcast_if_small
+from opsframe.session import work_dir
 
 OK, ALARM, INSUFFICIENT = "OK", "ALARM", "INSUFFICIENT_DATA"
 COMPARISON_OPS = [">", ">=", "<", "<="]
@@ -87,6 +88,10 @@ def alarm_values(points: DataFrame, rules: DataFrame) -> DataFrame:
     chosen = select_points(points, rules).withColumn(
         "period_start", period_start(F.col("ts"), F.col("period_s")))
     pstats = percentile_stats(rules)
+    if pstats:
+        # Both the simple aggregate and the percentile sort read the selected points: keep one copy.
+        work_dir(points.sparkSession)
+        chosen = chosen.select("alarm", "period_start", "stat", "metric", "value").checkpoint(eager=True)
     simple = chosen.filter(~F.col("stat").isin(*pstats)) if pstats else chosen
     agg = simple.groupBy("alarm", "period_start").agg(
         F.sum("value").alias("Sum"), F.avg("value").alias("Average"), F.max("value").alias("Maximum"),
