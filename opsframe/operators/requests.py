@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from opsframe.functions.ordering import top_k
 from opsframe.functions.periods import period_start, ts_lit
 from opsframe.functions.quantiles import exact_percentiles
+from opsframe.session import work_dir
 
 APP_NAMESPACE = "Shop/App"
 PROBE_ENDPOINT = "/health"
@@ -99,9 +100,13 @@ def endpoint_latency_daily(log: DataFrame) -> DataFrame:
     """Per service, endpoint and UTC day: counts and exact latency percentiles.
 
     Percentiles come from a sort-based computation, so a busy endpoint-day is
-    spread over many tasks instead of being buffered in one.
+    spread over many tasks instead of being buffered in one. The de-duplicated
+    rows feed three passes (counts, percentile ranks, picks), so they are
+    checkpointed once (narrow columns) rather than de-duplicated three times.
     """
-    rows = served(log, POINT_COLUMNS).withColumn("day", F.to_date("ts"))
+    work_dir(log.sparkSession)
+    rows = served(log, POINT_COLUMNS).select(
+        "service", "endpoint", F.to_date("ts").alias("day"), "http_status", "latency_ms").checkpoint(eager=True)
     keys = ["service", "endpoint", "day"]
     counts = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("requests"),
