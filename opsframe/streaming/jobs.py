@@ -198,6 +198,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _latest_carry(spark: SparkSession, dest: str, batch_id: int) -> DataFrame | None:
+    """Each alarm's run lengths and last state as left by the latest earlier batch."""
+    if not _exists(spark, f"{dest}/carry"):
+        return None
+    rows = spark.read.parquet(f"{dest}/carry").filter(F.col("batch") < batch_id)
+    latest = rows.groupBy("alarm").agg(F.max_by(F.struct("state0", "run0", "silent0"), "batch").alias("_c"))
+    return latest.select("alarm", "_c.state0", "_c.run0", "_c.silent0")
+
+
 def alarm_stream(spark: SparkSession, requests_source: str, requests_schema: StructType, points_source: str,
                  points_schema: StructType, rules: DataFrame, dest: str, checkpoint: str,
                  start: dt.datetime, end: dt.datetime, late_after_s: int = rq.LATE_AFTER_S, margin_s: int = 900,
@@ -209,11 +218,12 @@ def alarm_stream(spark: SparkSession, requests_source: str, requests_schema: Str
     watermark. Each batch appends its points to a point log, advances a
     closing horizon (latest event time minus the lateness bound and a
     margin), and computes the per-period values of every period that closed
-    since the previous horizon, once each. Each alarm's run state is its
-    compact value history (one row per alarm and period): states are derived
-    from it, and the state changes whose evaluation time falls in the newly
-    closed span are appended under ``transitions/batch=<id>``. Every write
-    overwrites the folder of its batch id, so a replayed batch repeats nothing.
+    since the previous horizon, once each. States of the newly closed periods
+    continue from each alarm's carried run lengths and last state
+    (``carry/batch=<id>``); band alarms also read the values of their recent
+    history. The state changes are appended under ``transitions/batch=<id>``.
+    Every write overwrites the folder of its batch id, so a replayed batch
+    repeats nothing, and the work per batch does not grow with the history.
     """
     from opsframe.operators import alarms as al
 
@@ -237,6 +247,7 @@ def alarm_stream(spark: SparkSession, requests_source: str, requests_schema: Str
     start_us, end_us = _micros(start), _micros(end)
     lag_us = (late_after_s + margin_s) * 1_000_000
     step_us = 60 * 1_000_000
+    band_lookback_us = (61 * max_period_us)
 
     def evaluate_batch(batch: DataFrame, batch_id: int) -> None:
         """Log points, advance the horizon (the slowest source's clock), evaluate newly closed periods."""
@@ -262,11 +273,31 @@ def alarm_stream(spark: SparkSession, requests_source: str, requests_schema: Str
             period_end = F.unix_micros("period_start") + F.col("period_s").cast("bigint") * 1_000_000
             fresh = values.filter((period_end > prev_h) & (period_end <= horizon)).select("alarm", "period_start", "value")
             fresh.write.mode("overwrite").parquet(f"{dest}/values/batch={batch_id}")
-            history = session.read.parquet(f"{dest}/values").filter(F.col("batch") <= batch_id).drop("batch")
-            states = al.evaluate_all(history, rules, start, EPOCH + dt.timedelta(microseconds=horizon))
-            changes = al.transitions(states, rules).filter(
-                (F.unix_micros("eval_ts") > prev_h) & (F.unix_micros("eval_ts") <= horizon))
+            carry = _latest_carry(session, dest, batch_id)
+            new_values = session.read.parquet(f"{dest}/values/batch={batch_id}")
+            cmp = al.evaluate_span(new_values, al.comparison_rules(rules), prev_h, horizon, carry)
+            recent = session.read.parquet(f"{dest}/values").filter(
+                (F.col("batch") <= batch_id) & (F.unix_micros("period_start") >= prev_h - band_lookback_us)).drop("batch")
+            band = al.anomaly_band_span(recent, rules.filter(F.col("op") == "outside_band"), prev_h, horizon,
+                                        start_us, carry, max_period_us // 1_000_000)
+            cmp.unionByName(band).write.mode("overwrite").parquet(f"{dest}/member_states/batch={batch_id}")
+            members = session.read.parquet(f"{dest}/member_states/batch={batch_id}")
+            comp = al.composite(members.select("alarm", "eval_ts", "state"), rules,
+                                EPOCH + dt.timedelta(microseconds=prev_h), EPOCH + dt.timedelta(microseconds=horizon),
+                                60, initial=carry)
+            members.select("alarm", "eval_ts", "state", "run", "silent_run").unionByName(
+                comp.select("alarm", "eval_ts", "state", F.lit(None).cast("int").alias("run"),
+                            F.lit(None).cast("int").alias("silent_run"))).write.mode("overwrite").parquet(
+                f"{dest}/states/batch={batch_id}")
+            fresh_states = session.read.parquet(f"{dest}/states/batch={batch_id}")
+            changes = al.transitions(fresh_states.select("alarm", "eval_ts", "state"), rules, initial=carry)
             changes.write.mode("overwrite").parquet(f"{dest}/transitions/batch={batch_id}")
+            last = fresh_states.groupBy("alarm").agg(F.max_by(F.struct("state", "run", "silent_run"), "eval_ts").alias("_l"))
+            carried = last.select("alarm", F.col("_l.state").alias("state0"), F.col("_l.run").alias("run0"),
+                                  F.col("_l.silent_run").alias("silent0"))
+            if carry is not None:
+                carried = carried.unionByName(carry.join(carried.select("alarm"), "alarm", "left_anti"))
+            carried.write.mode("overwrite").parquet(f"{dest}/carry/batch={batch_id}")
         progress = [(batch_id, src, clocks.get(src), horizon) for src in sources]
         session.createDataFrame(progress, "batch_id long, source string, max_us long, horizon_us long").write.mode(
             "overwrite").parquet(f"{dest}/progress/batch={batch_id}")
