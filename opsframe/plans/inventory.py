@@ -18,6 +18,19 @@ def inventory_scan(spark: SparkSession, root: str) -> DataFrame:
     return inventory.inventory_scan(_pages(spark, root))
 
 
+INVENTORY_SCAN_SQL = """
+WITH p AS (
+  SELECT page_id, scan_id, account_id, region,
+         from_json(body, '{"Volumes": [{"VolumeId": "VARCHAR", "State": "VARCHAR", "Size": "BIGINT",
+                                        "Encrypted": "BOOLEAN", "AvailabilityZone": "VARCHAR"}]}') AS j
+  FROM resource_pages WHERE api = 'describe_volumes'),
+u AS (SELECT page_id, scan_id, account_id, region, unnest(j.Volumes) AS v FROM p)
+SELECT page_id, scan_id, account_id, region, v.VolumeId AS VolumeId, v.State AS State, v.Size AS Size,
+       v.Encrypted AS Encrypted, v.AvailabilityZone AS AvailabilityZone
+FROM u
+"""
+
+
 def volume_posture(spark: SparkSession, root: str) -> DataFrame:
     return inventory.volume_posture(_pages(spark, root))
 

@@ -247,3 +247,10 @@ def test_schedule_examples(spark):
                                    "unit string, value double")
     got = [r.min_size for r in scheduled_capacity(points, actions, "g").orderBy("ts").collect()]
     assert got == [1, 2, 1, 1]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_inventory_scan_matches_sql(spark, request, which):
+    from tests.oracle import assert_same
+    root = request.getfixturevalue(which)
+    assert_same(inv.inventory_scan(spark, root), inv.INVENTORY_SCAN_SQL, root)
