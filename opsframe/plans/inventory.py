@@ -35,6 +35,28 @@ def volume_posture(spark: SparkSession, root: str) -> DataFrame:
     return inventory.volume_posture(_pages(spark, root))
 
 
+VOLUME_POSTURE_SQL = """
+WITH p AS (
+  SELECT page_id, account_id, region, captured_at,
+         from_json(body, '{"Volumes": [{"VolumeId": "VARCHAR", "State": "VARCHAR", "Size": "BIGINT",
+                                        "Encrypted": "BOOLEAN"}]}') AS j
+  FROM resource_pages WHERE api = 'describe_volumes'),
+u AS (SELECT account_id, region, captured_at, page_id, unnest(j.Volumes) AS v FROM p),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id, region, v.VolumeId
+                                                  ORDER BY captured_at DESC, page_id DESC) AS rn FROM u)
+      WHERE rn = 1),
+a AS (SELECT DISTINCT account_id, region FROM resource_pages WHERE api = 'describe_volumes'),
+g AS (SELECT account_id, region, count(*) AS volumes,
+             count(*) FILTER (WHERE v.State IS DISTINCT FROM 'in-use') AS unattached_volumes,
+             sum(CASE WHEN v.State IS DISTINCT FROM 'in-use' THEN coalesce(v.Size, 0) ELSE 0 END) AS unattached_gib,
+             count(*) FILTER (WHERE NOT coalesce(v.Encrypted, false)) AS unencrypted_volumes
+      FROM l GROUP BY ALL)
+SELECT a.account_id, a.region, coalesce(volumes, 0) AS volumes, coalesce(unattached_volumes, 0) AS unattached_volumes,
+       coalesce(unattached_gib, 0) AS unattached_gib, coalesce(unencrypted_volumes, 0) AS unencrypted_volumes
+FROM a LEFT JOIN g USING (account_id, region)
+"""
+
+
 def snapshot_posture(spark: SparkSession, root: str) -> DataFrame:
     return inventory.snapshot_posture(_pages(spark, root))
 

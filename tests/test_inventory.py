@@ -254,3 +254,10 @@ def test_inventory_scan_matches_sql(spark, request, which):
     from tests.oracle import assert_same
     root = request.getfixturevalue(which)
     assert_same(inv.inventory_scan(spark, root), inv.INVENTORY_SCAN_SQL, root)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_volume_posture_matches_sql(spark, request, which):
+    from tests.oracle import assert_same
+    root = request.getfixturevalue(which)
+    assert_same(inv.volume_posture(spark, root), inv.VOLUME_POSTURE_SQL, root)
