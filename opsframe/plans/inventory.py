@@ -61,6 +61,26 @@ def snapshot_posture(spark: SparkSession, root: str) -> DataFrame:
     return inventory.snapshot_posture(_pages(spark, root))
 
 
+SNAPSHOT_POSTURE_SQL = """
+WITH p AS (
+  SELECT page_id, account_id, region, captured_at,
+         from_json(body, '{"Snapshots": [{"SnapshotId": "VARCHAR", "OwnerId": "VARCHAR", "Encrypted": "BOOLEAN"}]}') AS j
+  FROM resource_pages WHERE api = 'describe_snapshots'),
+u AS (SELECT account_id, region, captured_at, page_id, unnest(j.Snapshots) AS s FROM p),
+o AS (SELECT * FROM u WHERE s.OwnerId = account_id),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id, region, s.SnapshotId
+                                                  ORDER BY captured_at DESC, page_id DESC) AS rn FROM o)
+      WHERE rn = 1),
+a AS (SELECT DISTINCT account_id, region FROM resource_pages WHERE api = 'describe_snapshots'),
+g AS (SELECT account_id, region, count(*) AS owned_snapshots,
+             count(*) FILTER (WHERE NOT coalesce(s.Encrypted, false)) AS unencrypted_snapshots
+      FROM l GROUP BY ALL)
+SELECT a.account_id, a.region, coalesce(owned_snapshots, 0) AS owned_snapshots,
+       coalesce(unencrypted_snapshots, 0) AS unencrypted_snapshots
+FROM a LEFT JOIN g USING (account_id, region)
+"""
+
+
 def posture_collect(spark: SparkSession, root: str) -> DataFrame:
     return inventory.posture_by_scan(_pages(spark, root))
 

@@ -261,3 +261,10 @@ def test_volume_posture_matches_sql(spark, request, which):
     from tests.oracle import assert_same
     root = request.getfixturevalue(which)
     assert_same(inv.volume_posture(spark, root), inv.VOLUME_POSTURE_SQL, root)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_snapshot_posture_matches_sql(spark, request, which):
+    from tests.oracle import assert_same
+    root = request.getfixturevalue(which)
+    assert_same(inv.snapshot_posture(spark, root), inv.SNAPSHOT_POSTURE_SQL, root)
