@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.llm.decontaminate import contaminated_spans
 from opsframe.llm.near_duplicates import near_duplicates
+from opsframe.llm.packing import pack, token_pieces
+from opsframe.llm.quality import score_quality, train_quality_model
 from opsframe.sources.tables import read_table
 
 
@@ -25,3 +29,23 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", hit.alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens and report each piece's place and the checksum of its ids.
+
+    ``tokenizer_dir`` holds the tokenizer file; it defaults to the environment variable TOKENIZER_DIR.
+    """
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(read_table(spark, root, "documents", ["doc_id", "text"]), model)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's quality with a model that never saw the marks of the held-out quarter of documents."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train_quality_model(docs, read_table(spark, root, "labels"), ~held_out)
+    return score_quality(docs, model, score="score").select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
