@@ -11,6 +11,7 @@ from opsframe.llm.decontaminate import contaminated_spans
 from opsframe.llm.near_duplicates import near_duplicates
 from opsframe.llm.packing import pack, token_pieces
 from opsframe.llm.quality import score_quality, train_quality_model
+from opsframe.llm.vector_search import nearest_neighbours
 from opsframe.sources.tables import read_table
 
 
@@ -49,3 +50,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return score_quality(docs, model, score="score").select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
