@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.llm.decontaminate import contaminated_spans
+from opsframe.llm.html_text import extract_text
+from opsframe.llm.licenses import find_licenses
 from opsframe.llm.near_duplicates import near_duplicates
 from opsframe.llm.packing import pack, token_pieces
 from opsframe.llm.quality import score_quality, train_quality_model
+from opsframe.llm.url_filters import judge_urls
 from opsframe.llm.vector_search import nearest_neighbours
+from opsframe.llm.warc import read_warc, write_warc
+from opsframe.session import scratch_path
 from opsframe.sources.tables import read_table
 
 
@@ -55,3 +60,33 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, each distinct payload once, and report what the archives hold for each page."""
+    path = scratch_path(spark, "warc")
+    write_warc(read_table(spark, root, "pages"), path, F.col("html"))
+    number = lambda uri: F.regexp_extract(uri, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    return read_warc(spark, path).filter("problem is null").select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
+    )
+
+
+# Hosts with the start of a path, and what to do with their pages: commercial sites stay, some language sections go.
+SITE_RULES = "VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block')"
+
+
+def filtered_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Judge the URL of every page by the site rules; pages that no rule fits are allowed."""
+    rules = spark.sql(f"SELECT * FROM {SITE_RULES} AS rules(host, path, verdict)")
+    return judge_urls(read_table(spark, root, "pages", ["page_id", "url"]), rules).drop("url")
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice found in the documents, with its place and likeness."""
+    return find_licenses(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every page."""
+    return extract_text(read_table(spark, root, "pages"))
