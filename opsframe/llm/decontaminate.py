@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsframe.llm.columns import unused_name
 from opsframe.llm.words import run_hashes, slices, text_bytes, word_hashes
 
 BLOCK_BYTES = 32 << 20
@@ -70,13 +71,15 @@ def _spans(hit: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
 
 
-def _scanner(blocks, width: int, text: str):
+def _scanner(blocks, width: int, text: str, names: tuple[str, str, str]):
+    n_words, hit_spans, hit_items = names
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = None
         for batch in slices(batches, text):
             windows = windows or _Windows(blocks.value, width)
             counts, spans, items = [], [], []
-            before = zip(batch.column("hit_spans").to_pylist(), batch.column("hit_items").to_pylist(), strict=True)
+            before = zip(batch.column(hit_spans).to_pylist(), batch.column(hit_items).to_pylist(), strict=True)
             for value, (known, owners) in zip(text_bytes(batch, text), before, strict=True):
                 words = split_words(value)
                 hit = np.zeros(len(words), bool)
@@ -86,7 +89,7 @@ def _scanner(blocks, width: int, text: str):
                 counts.append(len(words))
                 spans.append([{"start": a, "end": b} for a, b in _spans(hit)] if found or known else [])
                 items.append(sorted({*owners, *(x for x in found if x is not None)}))
-            new = {"n_words": pa.array(counts, pa.int64()), "hit_spans": spans, "hit_items": items}
+            new = {n_words: pa.array(counts, pa.int64()), hit_spans: spans, hit_items: items}
             yield pa.RecordBatch.from_arrays(
                 [pa.array(new[f.name], f.type) if f.name in new else batch.column(f.name) for f in batch.schema], schema=batch.schema
             )
@@ -94,28 +97,30 @@ def _scanner(blocks, width: int, text: str):
     return scan
 
 
-def contaminated_spans(docs: DataFrame, benchmark: DataFrame, width: int = 10, text: str = "text") -> DataFrame:
+def contaminated_spans(
+    docs: DataFrame, benchmark: DataFrame, width: int = 10, text: str = "text", names: tuple[str, str, str] = ("n_words", "hit_spans", "hit_items")
+) -> DataFrame:
     """Add ``n_words``, ``hit_spans`` (word positions, end exclusive) and ``hit_items`` (sorted item ids) to documents.
 
-    ``benchmark`` has ``item_id`` and ``text``. A document column of one of the added names is replaced.
+    ``benchmark`` has ``item_id`` and ``text``. ``names`` are those of the added columns; they replace columns so named.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string").cast("binary").alias("text")).filter("length(text) > 0").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     found = docs.withColumns({
-        "n_words": F.lit(0).cast("long"), "hit_spans": F.array().cast(SPANS), "hit_items": F.array().cast("array<string>"),
+        names[0]: F.lit(0).cast("long"), names[1]: F.array().cast(SPANS), names[2]: F.array().cast("array<string>"),
     })
     blocks = size // BLOCK_BYTES + 1
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         shared = docs.sparkSession.sparkContext.broadcast([(r[0], bytes(r[1])) for r in part.toLocalIterator()])
-        found = found.mapInArrow(_scanner(shared, width, text), found.schema)
+        found = found.mapInArrow(_scanner(shared, width, text, names), found.schema)
     return found
 
 
-def _cut(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], text: str, hit_spans: str) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, text):
         kept = []
-        for value, spans in zip(text_bytes(batch, text), batch.column("hit_spans").to_pylist(), strict=True):
+        for value, spans in zip(text_bytes(batch, text), batch.column(hit_spans).to_pylist(), strict=True):
             if spans:
                 # Word positions as byte positions: a word starts where a word byte follows another one.
                 is_word = np.frombuffer(value.translate(_TO_WORDS), np.uint8) != 0x20
@@ -135,7 +140,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, most_h
 
     Returns the columns of ``docs``; texts without a hit are unchanged, byte for byte.
     """
-    found = contaminated_spans(docs, benchmark, width, text)
-    hit = F.aggregate("hit_spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    found = found.filter(hit <= most_hit * F.col("n_words"))
-    return found.mapInArrow(lambda batches: _cut(batches, text), found.schema).select(*docs.columns)
+    n_words, hit_spans, hit_items = names = tuple(unused_name(docs, name) for name in ("n_words", "hit_spans", "hit_items"))
+    found = contaminated_spans(docs, benchmark, width, text, names)
+    hit = F.aggregate(hit_spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    found = found.filter(hit <= most_hit * F.col(n_words)).drop(n_words, hit_items)
+    return found.mapInArrow(lambda batches: _cut(batches, text, hit_spans), found.schema).select(*docs.columns)

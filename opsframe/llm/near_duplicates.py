@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsframe.llm.columns import unused_name
 from opsframe.llm.components import connected_components
 from opsframe.llm.words import shingle_set, slices, text_bytes
 from opsframe.session import work_dir
@@ -41,7 +42,7 @@ MINIMA = 192
 BATCH = 32
 BLOCK = 1024
 
-_SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"
+_SKETCH = "doc_id long, text_key long, n_shingles long, digest binary, bands array<long>, signature binary"
 
 
 @lru_cache(1)
@@ -82,12 +83,13 @@ def _sketcher(width: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_key"),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, BANDS, dtype=np.int32), keys),
                     pa.array([x.tobytes() for x in marks], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "digest", "bands", "signature"],
+                ["doc_id", "text_key", "n_shingles", "digest", "bands", "signature"],
             )
 
     return sketch
@@ -199,9 +201,14 @@ def _alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
+def _text_key():
+    return F.xxhash64(F.col("text").cast("string")).alias("text_key")
+
+
 def sketches(docs: DataFrame, width: int) -> DataFrame:
     """One sketch per row of ``docs(doc_id, text)``."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_sketcher(width), _SKETCH)
+    texts = docs.select(F.col("doc_id").cast("long"), _text_key(), F.col("text").cast("string"))
+    return texts.mapInArrow(_sketcher(width), _SKETCH)
 
 
 def _links(members: DataFrame, link) -> DataFrame:
@@ -245,8 +252,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
 
     ``width`` is the number of words in a shingle, ``percent`` the least Jaccard similarity of a link, and
     ``miss`` the chance at which the sequential test may drop a pair that would reach it.
-    Returns one row per input row: ``doc_id, n_shingles, component_id, kept, digest``.
-    ``component_id`` is the smallest id in the group.
+    Returns one row per input row: ``doc_id, n_shingles, component_id, kept, text_key``.
+    ``component_id`` is the smallest id in the group, and ``text_key`` tells apart the texts of a repeated id.
     """
     work_dir(docs.sparkSession)
     drawn = sketches(docs, width).checkpoint()
@@ -266,5 +273,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.col("doc_id").eqNullSafe(F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))).alias("kept"),
-        "digest",
+        "text_key",
     )
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group, the one with the smallest id, and return its row unchanged."""
+    grouped = near_duplicates(docs, width, percent).checkpoint()
+    in_groups = grouped.filter("n_shingles > 0")
+    # Under a repeated id, several rows or texts of one group may carry the smallest id: all but one of them go too.
+    key = F.struct("doc_id", "text_key")
+    extra = in_groups.filter("kept").groupBy("component_id").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    others = in_groups.join(extra.select("component_id", "first"), "component_id").filter(F.col("kept") & (key != F.col("first")))
+    dropped = in_groups.filter("not kept").select("doc_id", "text_key").union(others.select("doc_id", "text_key")).distinct()
+    name = unused_name(docs, "text_key")
+    keyed = docs.withColumn(name, _text_key())
+    left = keyed.join(dropped, (keyed.doc_id == dropped.doc_id) & (keyed[name] == dropped.text_key), "left_anti")
+    if in_groups.filter("kept").groupBy("doc_id", "text_key").count().filter("count > 1").isEmpty():
+        return left.drop(name)
+    filled = F.length(F.trim(F.coalesce("text", F.lit("")))) > 0
+    return left.filter(filled).dropDuplicates(["doc_id", name]).union(left.filter(~filled)).drop(name)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsframe.llm.columns import unused_name
 from opsframe.llm.words import slices, text_bytes
 
 BINS = 16
@@ -175,3 +176,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
 
     kept = docs.drop(score)
     return kept.mapInArrow(rate, T.StructType([*kept.schema.fields, T.StructField(score, T.DoubleType())]))
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, unchanged."""
+    score = unused_name(docs, "quality_score")
+    return score_quality(docs, model, text, score).filter(F.col(score) >= least).drop(score)

@@ -23,7 +23,7 @@ from opsframe.sources.tables import read_table
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose sets of three-word shingles are at least 85 percent alike, and keep the first of each group."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    return near_duplicates(docs, width=3, percent=85).drop("digest")
+    return near_duplicates(docs, width=3, percent=85).drop("text_key")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
