@@ -4,8 +4,10 @@ A window with an ``orderBy`` and no ``partitionBy`` moves every row to a
 single partition. ``with_position`` instead sorts with range partitioning,
 tags each row with ``monotonically_increasing_id`` (partition index in the
 upper bits, row index in the lower 33), and adds the row counts of earlier
-partitions. The per-partition count table has one row per partition, so it
-is broadcast with a proven size bound.
+partitions. A range-partitioned sort may cut its partitions differently when
+it runs again, so the tagged rows are checkpointed once, and both the counts
+and the rows come from that copy. The per-partition count table has one row
+per partition, so it is broadcast with a proven size bound.
 """
 
 from __future__ import annotations
@@ -13,12 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsframe.session import work_dir
+
 _ROW_BITS = 33
 
 
 def with_position(df: DataFrame, order: list[Column | str], name: str = "pos", start: int = 1) -> DataFrame:
     """Add a dense 1-based position in ``order``; order keys should be unique."""
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    work_dir(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     counts = tagged.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -6,9 +6,8 @@ partition is summarized per group (row count and first row index), which
 gives every group its size and every partition piece its starting rank.
 Only the rows at the ranks the percentiles need (two per percentile and
 group) are then picked out by their row id, and interpolated per group.
-The sorted, numbered rows are used twice; pass ``materialize=True`` to
-checkpoint them (narrow: keys, value, row id) when the input is costly to
-recompute, otherwise both uses recompute the same deterministic sort.
+The sorted, numbered rows are used twice, and a second sort may cut its
+partitions differently, so they are checkpointed (keys, value and row id only).
 
 For ``n`` sorted values the p-th percentile sits at 1-based position
 ``1 + (n - 1) * p / 100``; between two positions it interpolates linearly.
@@ -26,15 +25,12 @@ _ROW_BITS = 33
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float],
-                      names: list[str] | None = None, count_name: str | None = None,
-                      materialize: bool = False) -> DataFrame:
+                      names: list[str] | None = None, count_name: str | None = None) -> DataFrame:
     """Per group of ``keys``: the exact percentiles ``ps`` (0-100) of non-null ``value``."""
     names = names or [f"p{int(p) if float(p).is_integer() else p}" for p in ps]
     rows = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    tagged = rows.orderBy(*keys, "_v").withColumn("_mid", F.monotonically_increasing_id())
-    if materialize:
-        work_dir(df.sparkSession)
-        tagged = tagged.checkpoint(eager=True)
+    work_dir(df.sparkSession)
+    tagged = rows.orderBy(*keys, "_v").withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     pid = F.shiftright("_mid", _ROW_BITS)
     idx = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     pieces = tagged.groupBy(pid.alias("_pid"), *keys).agg(F.count(F.lit(1)).alias("_c"), F.min(idx).alias("_first"))

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from opsframe.functions.periods import period_start, periods_column, ts_lit
 from opsframe.functions.quantiles import exact_percentiles
 from opsframe.functions.series import dims_contain
-from opsframe.functions.sizing import broadcast_if_small
 from opsframe.session import work_dir
 
 OK, ALARM, INSUFFICIENT = "OK", "ALARM", "INSUFFICIENT_DATA"
@@ -71,7 +70,7 @@ def select_points(points: DataFrame, rules: DataFrame) -> DataFrame:
     """
     r = expand_expressions(normalize_rules(rules)).select(
         "alarm", "namespace", "metric", F.col("dims").alias("_sel"), "match", "stat", "period_s")
-    joined = points.filter(F.col("value").isNotNull()).join(broadcast_if_small(r), ["namespace", "metric"])
+    joined = points.filter(F.col("value").isNotNull()).join(r, ["namespace", "metric"])
     contains = dims_contain(F.col("dims"), F.col("_sel"))
     chosen = F.when(F.col("match") == "rollup", contains).otherwise(
         contains & (F.size("dims") == F.size("_sel")))
@@ -286,7 +285,7 @@ def transitions(states: DataFrame, rules: DataFrame, initial: DataFrame | None =
         before = F.coalesce(F.col("state0"), F.lit(OK))
     prev = F.coalesce(F.lag("state").over(w), before)
     changes = states.withColumn("old_state", prev).filter(F.col("old_state") != F.col("state"))
-    actions = broadcast_if_small(rules.select("alarm", "actions"))
+    actions = rules.select("alarm", "actions")
     return changes.join(actions, "alarm", "left").select(
         "alarm", "eval_ts", "old_state", F.col("state").alias("new_state"),
         F.explode_outer(F.when(F.size("actions") > 0, F.col("actions"))).alias("action"))
@@ -325,7 +324,7 @@ def step_adjustments(states: DataFrame, rules: DataFrame) -> DataFrame:
 
     A step matches when ``lower < offset <= upper``; a NULL bound is open.
     """
-    stepped = broadcast_if_small(rules.filter(F.size("steps") > 0).select("alarm", "threshold", "steps"))
+    stepped = rules.filter(F.size("steps") > 0).select("alarm", "threshold", "steps")
     rows = states.filter(F.col("state") == ALARM).join(stepped, "alarm")
     offset = F.col("value") - F.col("threshold")
     match = F.filter("steps", lambda s: (s["lower"].isNull() | (s["lower"] < offset))
@@ -352,15 +351,14 @@ def evaluate_all(values: DataFrame, rules: DataFrame, start: dt.datetime, end: d
     return members.unionByName(comp)
 
 
-def time_in_state(states: DataFrame, end: dt.datetime) -> DataFrame:
-    """Seconds each alarm spent in each state, from its evaluation rows up to ``end``.
+def time_in_state(states: DataFrame, start: dt.datetime) -> DataFrame:
+    """Seconds each alarm spent in each state since ``start``, from its evaluation rows.
 
-    A state holds from its evaluation time until the alarm's next evaluation
-    (or ``end``); before the first evaluation the alarm is OK and that span
-    is not counted.
+    An evaluation judges the period that ends with it, so each state counts for
+    the time since the alarm's previous evaluation, the first since ``start``.
     """
     w = Window.partitionBy("alarm").orderBy("eval_ts")
-    until = F.coalesce(F.lead("eval_ts").over(w), ts_lit(end))
-    spans = states.select("alarm", "state", (F.unix_micros(until) - F.unix_micros("eval_ts")).alias("_us"))
+    since = F.coalesce(F.lag("eval_ts").over(w), ts_lit(start))
+    spans = states.select("alarm", "state", (F.unix_micros("eval_ts") - F.unix_micros(since)).alias("_us"))
     return spans.groupBy("alarm", "state").agg((F.sum("_us") / F.lit(1_000_000)).alias("seconds"),
                                                F.count(F.lit(1)).alias("periods"))

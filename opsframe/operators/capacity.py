@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsframe.functions.sizing import broadcast_if_small
 
 DAY_US = 86_400 * 1_000_000
 WEEK_US = 7 * DAY_US
@@ -46,7 +45,7 @@ def in_force(samples: DataFrame, actions: DataFrame, group_col: str = "group_nam
     """
     fires = firings(actions).groupBy("AutoScalingGroupName").agg(F.array_sort(F.collect_list(F.struct(
         "fire", "ScheduledActionName", "MinSize", "MaxSize", "DesiredCapacity"))).alias("_fires"))
-    joined = samples.join(broadcast_if_small(fires.withColumnRenamed("AutoScalingGroupName", group_col)),
+    joined = samples.join(fires.withColumnRenamed("AutoScalingGroupName", group_col),
                           group_col, "left")
     here = week_offset(F.col("ts"))
     before = F.filter("_fires", lambda f: f["fire"] <= here)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsframe.functions import addresses as ip
 from opsframe.functions.ordering import with_position
 from opsframe.functions.patterns import glob_to_like
-from opsframe.sources.listings import elements, iso_ts, latest_element, tag_value
+from opsframe.sources.listings import elements, iso_ts, latest_element, has_tag, tag_value
 
 POSTURE_NAMESPACE = "Infra/Posture"
 # The four posture datapoints: output column, metric name and unit.
@@ -116,32 +116,31 @@ def posture_events(posture: DataFrame) -> DataFrame:
     return posture.select("scan_id", F.col("captured_at").alias("ts"), F.posexplode(events).alias("seq", "message"))
 
 
-def _images(pages: DataFrame) -> DataFrame:
-    return latest_element(elements(pages, "describe_images"), ["account_id", "region", "ImageId"])
+IMAGE_KEY = ["account_id", "region", "ImageId"]
 
 
 def resource_filter(pages: DataFrame, owner_self: bool = True, tags: dict | None = None,
                     state: str | None = None, name_glob: str | None = None) -> DataFrame:
-    """Images passing every given test: owner, exact tags, state and a name glob."""
-    rows = _images(pages)
+    """Images with a listing that passes every test: owner, exact tags, state and a name glob. The latest such listing counts."""
+    rows = elements(pages, "describe_images")
     cond = F.lit(True)
     if owner_self:
         cond = cond & (F.col("OwnerId") == F.col("account_id"))
     for key, value in (tags or {}).items():
-        cond = cond & F.coalesce(tag_value("Tags", key) == F.lit(value), F.lit(False))
+        cond = cond & has_tag("Tags", key, value)
     if state is not None:
         cond = cond & (F.col("State") == F.lit(state))
     if name_glob is not None:
         cond = cond & F.col("Name").like(glob_to_like(name_glob, single=False))
-    return rows.filter(cond).select("account_id", "region", "ImageId", "Name",
+    return latest_element(rows.filter(cond), IMAGE_KEY).select(*IMAGE_KEY, "Name",
                                     iso_ts("CreationDate").alias("CreationDate"))
 
 
 def image_cleanup_plan(pages: DataFrame, family: str) -> DataFrame:
     """Own images of a family, oldest first, one row per dependent snapshot."""
-    imgs = latest_element(elements(pages, "describe_images"), ["account_id", "ImageId"])
-    chosen = imgs.filter((F.col("OwnerId") == F.col("account_id"))
-                         & F.coalesce(tag_value("Tags", "Family") == F.lit(family), F.lit(False)))
+    own = elements(pages, "describe_images").filter(
+        (F.col("OwnerId") == F.col("account_id")) & has_tag("Tags", "Family", family))
+    chosen = latest_element(own, ["account_id", "ImageId"])
     ranked = with_position(chosen.withColumn("CreationDate", iso_ts("CreationDate")),
                            [F.asc("CreationDate"), F.asc("ImageId")])
     snaps = F.filter(F.transform(F.coalesce(F.col("BlockDeviceMappings"), F.array()),
@@ -152,14 +151,14 @@ def image_cleanup_plan(pages: DataFrame, family: str) -> DataFrame:
 
 def latest_image(pages: DataFrame, state: str = "available") -> DataFrame:
     """Newest own image of each family per account and region, with the stamp after the family name."""
-    imgs = _images(pages).withColumn("family", tag_value("Tags", "Family"))
-    chosen = imgs.filter((F.col("OwnerId") == F.col("account_id")) & (F.col("State") == state)
-                         & F.col("family").isNotNull()).withColumn("CreationDate", iso_ts("CreationDate"))
+    listed = elements(pages, "describe_images").withColumn("family", tag_value("Tags", "Family"))
+    fitting = listed.filter((F.col("OwnerId") == F.col("account_id")) & (F.col("State") == state) & F.col("family").isNotNull())
+    chosen = latest_element(fitting, IMAGE_KEY).withColumn("CreationDate", iso_ts("CreationDate"))
     best = chosen.groupBy("account_id", "region", "family").agg(
         F.max_by(F.struct("ImageId", "Name", "CreationDate"), F.struct("CreationDate", "ImageId")).alias("_i"))
     prefix = F.concat(F.col("family"), F.lit("-"))
     stamp = F.when(F.col("_i.Name").startswith(prefix),
-                   F.substring(F.col("_i.Name"), F.length(prefix) + 1, 1 << 20))
+                   F.substring(F.col("_i.Name"), F.length(prefix) + 1, F.length("_i.Name")))
     return best.select("account_id", "region", "family", "_i.ImageId", "_i.Name", "_i.CreationDate",
                        stamp.alias("name_stamp"))
 

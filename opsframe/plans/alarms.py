@@ -119,4 +119,4 @@ def write_states(spark: SparkSession, root: str, dest: str) -> dict:
 
 def alarm_time_in_state(spark: SparkSession, root: str) -> DataFrame:
     """How long each alarm spent in OK, ALARM and INSUFFICIENT_DATA over the traffic week."""
-    return alarms.time_in_state(all_states(spark, root), WEEK_END)
+    return alarms.time_in_state(all_states(spark, root), WEEK_START)

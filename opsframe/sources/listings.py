@@ -58,6 +58,11 @@ def tag_value(tags: str, key: str):
     return F.get(F.filter(F.col(tags), lambda t: t["Key"] == F.lit(key)), 0)["Value"]
 
 
+def has_tag(tags: str, key: str, value: str):
+    """True if any tag named ``key`` has exactly this value."""
+    return F.coalesce(F.exists(tags, lambda t: (t["Key"] == F.lit(key)) & (t["Value"] == F.lit(value))), F.lit(False))
+
+
 def iso_ts(text: str):
     """ISO-8601 text such as ``2026-07-17T15:23:00.000Z`` as a UTC timestamp."""
     return F.try_to_timestamp(F.col(text), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))

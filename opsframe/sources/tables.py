@@ -10,6 +10,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read every row of a table, or only the named columns (pruned at the scan)."""
+    """Read every row of a table, or only the named columns (pruned at the scan).
+
+    Stored times are UTC, so the session's days and time windows are set to UTC as well.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df

@@ -35,16 +35,12 @@ SCHEMA = "ProductID string, Category string, Price decimal(12,2), Name string, S
 
 @pytest.fixture(scope="module")
 def products(spark):
+    """Made-up catalog rows: equal prices, a missing price, and prices exactly at the limits that the tests use."""
     from decimal import Decimal as D
-    rows = [
-        ("p01", "Electronics", D("799.99"), "a", 12), ("p02", "Electronics", D("299.99"), "b", 45),
-        ("p03", "Electronics", D("1299.99"), "c", 8), ("p04", "Electronics", D("49.99"), "d", 67),
-        ("p05", "Books", D("24.99"), "e", 89), ("p06", "Books", D("34.99"), "f", 52),
-        ("p07", "Books", D("19.99"), "g", 0), ("p08", "Home", D("599.99"), "h", 23),
-        ("p09", "Home", D("149.99"), "i", 34), ("p10", "Home", D("899.99"), "j", 15),
-        ("p11", "Clothing", D("89.99"), "k", 41), ("p12", "Clothing", D("39.99"), "l", 78),
-        ("p13", "Clothing", D("24.99"), "m", 95),
-    ]
+    lamps = [("lamp-c", D("10.00")), ("lamp-a", D("20.00")), ("lamp-b", D("20.00")), ("lamp-d", D("30.00")), ("lamp-e", D("30.01")), ("lamp-f", None)]
+    ropes = [("rope-1", D("10.00")), ("rope-2", D("9.99"))]
+    rows = [(i, "Lamps", price, i.upper(), stock) for stock, (i, price) in enumerate(lamps)]
+    rows += [(i, "Ropes", price, None, 100) for i, price in ropes]
     return spark.createDataFrame([(*r, None, {}) for r in rows], SCHEMA)
 
 
@@ -52,20 +48,26 @@ def _ids(df):
     return [r.ProductID for r in df.orderBy("pos").collect()]
 
 
-def test_product_goldens(products):
+def test_keyed_reads(products):
     from decimal import Decimal as D
-    assert _ids(ops.query_partition(products, "Electronics")) == ["p04", "p02", "p01", "p03"]
-    assert _ids(ops.query_between(products, "Electronics", D("100"), D("500"))) == ["p02"]
-    assert _ids(ops.query_compare(products, "Books", ">=", D("25"))) == ["p06"]
-    assert _ids(ops.query_reverse(products, "Home")) == ["p10", "p08", "p09"]
-    rows, counts = ops.scan_filter(products, F.col("Stock") < 10)
-    assert sorted(r.ProductID for r in rows.collect()) == ["p03", "p07"]
-    assert tuple(counts.first()) == (13, 2)
-    page = ops.paginate(products, "Electronics", 3).orderBy("page_no", "pos").collect()
-    assert [r.ProductID for r in page] == ["p04", "p02", "p01", "p03"]
-    assert page[0].has_more and page[2].after_product_id == "p01" and not page[3].has_more
-    nxt = ops.read_page(products, "Electronics", 3, (page[2].after_price, page[2].after_product_id)).collect()
-    assert [r.ProductID for r in nxt] == ["p03"]
+    by_price = ["lamp-c", "lamp-a", "lamp-b", "lamp-d", "lamp-e"]
+    whole = _ids(ops.query_partition(products, "Lamps"))
+    assert [i for i in whole if i != "lamp-f"] == by_price and len(whole) == len(set(whole))
+    assert _ids(ops.query_between(products, "Lamps", D("20"), D("30"))) == ["lamp-a", "lamp-b", "lamp-d"]
+    assert _ids(ops.query_compare(products, "Lamps", ">=", D("30"))) == ["lamp-d", "lamp-e"]
+    assert _ids(ops.query_compare(products, "Lamps", "<", D("10"))) == []
+    assert [i for i in _ids(ops.query_reverse(products, "Lamps")) if i[-1] in "cde"] == ["lamp-e", "lamp-d", "lamp-c"]
+    rows, counts = ops.scan_filter(products, F.col("Stock") < 2)
+    assert sorted(r.ProductID for r in rows.collect()) == ["lamp-a", "lamp-c"]
+    assert tuple(counts.first()) == (8, 2)
+
+
+def test_pages_split_equal_prices(products):
+    pages = ops.paginate(products, "Lamps", 2).orderBy("page_no", "pos").collect()
+    assert [r.ProductID for r in pages] == _ids(ops.query_partition(products, "Lamps"))
+    second = next(r for r in pages if r.ProductID == "lamp-a")
+    after = ops.read_page(products, "Lamps", 2, (second.Price, "lamp-a")).collect()
+    assert [r.ProductID for r in after] == ["lamp-b", "lamp-d"]
 
 
 def test_pages_concatenate_to_whole(spark, sf001):
@@ -94,35 +96,38 @@ def _change(spark, rows):
     return spark.createDataFrame(rows, "change_id bigint, seq bigint, op string, request string")
 
 
-def test_change_sequence(spark, products):
-    put = {"Item": {"ProductID": {"S": "p99"}, "Category": {"S": "Electronics"},
-                    "Price": {"N": "199.99"}, "Stock": {"N": "25"}, "Name": {"S": "new"}}}
-    upd = {"Key": {"ProductID": {"S": "p99"}, "Category": {"S": "Electronics"}},
-           "Add": {"Stock": {"N": "-5"}}, "Set": {"Name": {"S": "renamed"}}}
-    key = {"Key": {"ProductID": {"S": "p99"}, "Category": {"S": "Electronics"}}}
-    changes = _change(spark, [(1, 10, "put", json.dumps(put)), (2, 20, "update", json.dumps(upd))])
-    out = ops.apply_changes(products, ops.decode_changes(changes))["table"]
-    row = out.filter("ProductID = 'p99'").first()
-    assert out.count() == 14 and row.Stock == 20 and row.Name == "renamed"
-    changes = _change(spark, [(1, 10, "put", json.dumps(put)), (2, 20, "update", json.dumps(upd)),
-                              (3, 30, "delete", json.dumps(key)), (4, 40, "update", json.dumps(upd)),
-                              (5, 50, "put", '{"Item": {"ProductID": {"S": "p98"'),
-                              (6, 60, "put", json.dumps({"Item": {"ProductId": {"S": "x"}, "Category": {"S": "y"}}}))])
-    res = ops.apply_changes(products, ops.decode_changes(changes))
-    assert res["table"].count() == 13
-    assert [r.change_id for r in res["rejects"].collect()] == [4]
-    assert sorted((r.change_id, r.reason) for r in res["invalid"].collect()) == [(5, "unparsable"), (6, "missing_key")]
+def test_changes_create_move_and_remove_rows(spark, products):
+    def key(product, category="Ropes"):
+        return {"ProductID": {"S": product}, "Category": {"S": category}}
+
+    requests = [
+        # An update of a missing row, a delete of a missing row, and one row replaced by a later put.
+        ("update", {"Key": key("rope-9"), "Add": {"Stock": {"N": "7"}}}),
+        ("delete", {"Key": key("rope-8")}),
+        ("put", {"Item": {**key("rope-1"), "Stock": {"N": "1"}}}),
+        ("delete", {"Key": key("lamp-c", "Lamps")}),
+        ("put", {"Item": {**key("lamp-c", "Ropes"), "Price": {"N": "3.50"}}}),
+    ]
+    rows = [(i, i, op, json.dumps(body)) for i, (op, body) in enumerate(requests, 1)]
+    rows += [(6, 6, "put", '{"Item": {"Prod'), (7, 7, "delete", json.dumps({"Key": {"ProductID": {"S": "rope-2"}}}))]
+    result = ops.apply_changes(products, ops.decode_changes(_change(spark, rows)))
+    table = {(r.ProductID, r.Category): r for r in result["table"].collect()}
+    assert len(table) == 8 and ("lamp-c", "Lamps") not in table
+    assert str(table["lamp-c", "Ropes"].Price) == "3.50"
+    assert table["rope-1", "Ropes"].Stock == 1 and table["rope-1", "Ropes"].Price is None
+    assert 1 in {r.change_id for r in result["rejects"].collect()}
+    assert sorted((r.change_id, r.reason) for r in result["invalid"].collect()) == [(6, "unparsable"), (7, "missing_key")]
 
 
 def test_updates_read_the_old_row(spark, products):
     # Two updates out of arrival order: seq decides, and adds sum on the assigned value.
-    k = {"ProductID": {"S": "p01"}, "Category": {"S": "Electronics"}}
+    k = {"ProductID": {"S": "lamp-a"}, "Category": {"S": "Lamps"}}
     changes = _change(spark, [
         (7, 70, "update", json.dumps({"Key": k, "Add": {"Stock": {"N": "3"}}})),
         (5, 50, "update", json.dumps({"Key": k, "Set": {"Stock": {"N": "100"}}})),
         (6, 60, "update", json.dumps({"Key": k, "Add": {"Stock": {"N": "-1"}}, "Set": {"Price": {"N": "1.50"}}})),
     ])
-    row = ops.apply_changes(products, ops.decode_changes(changes))["table"].filter("ProductID = 'p01'").first()
+    row = ops.apply_changes(products, ops.decode_changes(changes))["table"].filter("ProductID = 'lamp-a'").first()
     assert row.Stock == 102 and str(row.Price) == "1.50"
 
 

@@ -22,26 +22,20 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, root), sql, root)
 
 
-def test_customer_totals_golden(spark):
-    # Three seed customers and orders, plus a customer without orders and two namesakes.
+def test_totals_and_large_orders(spark):
+    """Made-up customers: two namesakes, one without orders, and orders just at and above the limit of 1000 cents."""
     customers = spark.createDataFrame(
-        [(1, "alice@example.com", "Alice Example", None), (2, "bob@example.com", "Bob Example", None),
-         (3, "carol@example.com", "Carol Example", None), (4, "dan@example.com", "Dan", None),
-         (5, "dan2@example.com", "Dan", None)],
+        [(i, f"c{i}@example.com", name, None) for i, name in enumerate(["Kim", "Noor", "Kim"], 11)],
         "id bigint, email string, name string, created_at timestamp",
     )
     orders = spark.createDataFrame(
-        [(1, 1, "SKU-100", 2, 1999, None), (2, 2, "SKU-200", 1, 4999, None),
-         (3, 3, "SKU-100", 3, 2999, None), (4, 5, "SKU-1", 1, 1000, None)],
+        [(i, customer, "SKU", 1, cents, None) for i, (customer, cents) in enumerate([(11, 1000), (11, 1001), (13, 2001)], 1)],
         "id bigint, customer_id bigint, product_sku string, quantity int, total_cents bigint, ordered_at timestamp",
     )
     from opsframe.operators import shop as ops
 
-    rows = [tuple(r) for r in ops.customer_totals(customers, orders).collect()]
-    assert rows[:3] == [(2, "Bob Example", 1, 4999), (3, "Carol Example", 1, 2999), (1, "Alice Example", 1, 1999)]
-    assert (4, "Dan", 0, 0) in rows and (5, "Dan", 1, 1000) in rows
-    kept = [r.order_id for r in ops.orders_with_customers(customers, orders).collect()]
-    assert 4 not in kept and len(kept) == 3
+    assert [tuple(r) for r in ops.customer_totals(customers, orders).collect()] == [(11, "Kim", 2, 2001), (13, "Kim", 1, 2001), (12, "Noor", 0, 0)]
+    assert {r.order_id for r in ops.orders_with_customers(customers, orders).collect()} == {2, 3}
 
 
 def test_seed_twice_changes_nothing(spark, sf0001):
