@@ -18,90 +18,79 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from opsframe.llm.words import slices, text_bytes
+from opsframe.llm.words import slices
 from opsframe.session import work_dir
 
-# A token id is four bytes, little-endian on every machine Spark supports here. Memoized words per worker, and their longest length in bytes:
-_MEMO_WORDS, _MEMO_LENGTH = 1_000_000, 64
+# A token id is four bytes, little-endian on every machine Spark supports here.
+# Parts of words memoized per worker, and the longest such part:
+_MEMO_PARTS, _MEMO_LENGTH = 600_000, 64
+
+# Lower-case letters and numbers among the characters of simple texts, for patterns that name them by property:
+_LETTERS, _NUMBERS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u017f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-class _WordIds(dict):
-    """The token ids of words without white space, as bytes.
+class _Encoder:
+    """Token ids of texts, as bytes.
 
-    Words repeat far more than texts do, and parts of words more still. Words of Latin letters, digits and signs are
-    lower-cased and split here as the tokenizer would, so that each part meets its merge rules once; all other words
-    go through the whole tokenizer.
+    The tokenizer lower-cases a text, splits it by a pattern, and merges letters within each part. Parts repeat far more
+    than texts do, so texts of Latin letters, digits and signs are split here, and each part is merged once. Texts with
+    other letters, or with anything like a special token, go through the whole tokenizer.
     """
 
     def __init__(self, model: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.whole, self.merges = Tokenizer.from_str(model), Tokenizer.from_str(model)
-        self.parts: dict[str, bytes] = {}
-        settings = json.loads(model)
-        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.split = regex.compile(pattern).findall
-        self.latin = regex.compile(r"[!-;=?-~\u00a1-\u017f]+").fullmatch  # without < and >, which mark special tokens
         self.merges.normalizer = normalizers.Sequence([])
         self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        pattern = json.loads(model)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = re.compile(pattern.replace(r"\p{L}", _LETTERS).replace(r"\p{N}", _NUMBERS)).findall
+        # Composed letters whose lower case does not depend on their neighbours, and signs.
+        self.simple = re.compile("[\\t-\\r -~\u00a1-\u017f\u2010-\u2027\u2030-\u205e\u20ac]*").fullmatch
+        self.parts: dict[str, bytes] = {}
 
-    def learn(self, words: list[bytes]) -> None:
-        """Add the ids of new words."""
-        plain, other = [], []
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            if self.latin(text):
-                plain.append((word, self.split(text.lower())))
-            else:
-                other.append((word, text))
-        new = list({part for _, parts in plain for part in parts if part not in self.parts})
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [self.split(text.lower()) if "<|" not in text and self.simple(text) else None for text in texts]
+        if len(self.parts) > _MEMO_PARTS:
+            self.parts.clear()
+        new = list(set().union(*filter(None, split)).difference(self.parts))
         for part, found in zip(new, self.merges.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.parts[part] = array("I", found.ids).tobytes()
-        for word, parts in plain:
-            self[word] = b"".join(map(self.parts.__getitem__, parts))
-        for (word, _), found in zip(other, self.whole.encode_batch_fast([t for _, t in other], add_special_tokens=False), strict=True):
-            self[word] = array("I", found.ids).tobytes()
-
-    def trim(self, words: list[bytes]) -> None:
-        """Forget long words at once, and everything when there is too much of it."""
-        if len(self) > _MEMO_WORDS:
-            self.clear()
-            self.parts.clear()
-        for word in words:
-            if len(word) > _MEMO_LENGTH:
-                self.pop(word, None)
+        encoded = [
+            array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes() if parts is None else b"".join(map(self.parts.__getitem__, parts))
+            for text, parts in zip(texts, split, strict=True)
+        ]
+        for part in new:
+            if len(part) > _MEMO_LENGTH:
+                del self.parts[part]
+        return encoded
 
 
 def _tokenizer(model, size: int, end_id: int):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, known = array("I", [end_id]).tobytes(), _WordIds(model.value)
+        end, encoder = array("I", [end_id]).tobytes(), _Encoder(model.value)
         for batch in slices(batches, "text", 4 << 20):
-            # White space never takes part in a token, so each word between white space is encoded once.
-            documents = [text.split() if text else [] for text in text_bytes(batch, "text")]
-            new = list({word for words in documents for word in words if word not in known})
-            known.learn(new)
+            encoded = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
             rows: list[tuple] = []
-            for doc, words in zip(batch.column("doc_id").to_pylist(), documents, strict=True):
-                ids = b"".join([*map(known.__getitem__, words), end])
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at : at + 4 * size]
                     rows.append((doc, piece, at // 4, len(part) // 4, part))
-            known.trim(new)
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)],
