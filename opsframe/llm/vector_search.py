@@ -155,7 +155,9 @@ def nearest_neighbours(
 
     blocks = _to_blocks(spark.sparkContext.broadcast(model))
     index = rows.select("id", "vector").mapInArrow(blocks, _BLOCK)
-    asked = rows.filter("asks").select("id", "vector").mapInArrow(blocks, _BLOCK)
+    asking = rows.filter("asks").select("id", "vector")
+    # Every block of queries visits every block of rows, so queries travel in few full blocks.
+    asked = asking.repartition(asking.count() // 4096 + 1).mapInArrow(blocks, _BLOCK)
     # Blocks of queries against blocks of rows: few rows on either side, each holding thousands of vectors.
     met = asked.select(*(F.col(c).alias(f"query_{c}") for c in asked.columns)).crossJoin(index)
     found = met.mapInArrow(_searcher(k, radius, length["n"]), "query_id long, vec_id long, score double")
