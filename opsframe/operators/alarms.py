@@ -108,11 +108,6 @@ def alarm_values(points: DataFrame, rules: DataFrame) -> DataFrame:
     return out
 
 
-def expression_values(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """Values of expression rules only (the error-rate percentage)."""
-    return alarm_values(points, rules.filter(F.col("stat") == "Expression"))
-
-
 def rule_grid(rules: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Every period of every rule in ``[start, end)``, generated per rule."""
     return rules.select("*", F.explode(periods_column(start, end, F.col("period_s"))).alias("period_start"))
@@ -131,7 +126,8 @@ def evaluate(values: DataFrame, rules: DataFrame, start: dt.datetime, end: dt.da
     return states_from_breaches(marked)
 
 
-def states_from_breaches(marked: DataFrame, carry: DataFrame | None = None, keep_runs: bool = False) -> DataFrame:
+def states_from_breaches(marked: DataFrame, carry: DataFrame | None = None, keep_runs: bool = False,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
     """ALARM/OK/INSUFFICIENT_DATA from per-period breach (``_b``) and silence (``_s``) flags.
 
     The run of breaches ending at a period is its index minus the index of
@@ -139,6 +135,7 @@ def states_from_breaches(marked: DataFrame, carry: DataFrame | None = None, keep
     so run lengths can differ per rule while every frame stays fixed.
     ``carry`` (alarm, run0, silent0, state0) continues runs and the last
     state from periods evaluated earlier; without it the alarm starts OK.
+    ``keep`` names further columns to return.
     """
     if carry is not None:
         marked = marked.join(carry.select("alarm", "run0", "silent0", "state0"), "alarm", "left")
@@ -164,7 +161,7 @@ def states_from_breaches(marked: DataFrame, carry: DataFrame | None = None, keep
     staged = runs.withColumn("_state", F.when(F.col("_s") & (policy == "ignore"), F.lit(None)).otherwise(computed))
     carried = F.coalesce(F.last("_state", ignorenulls=True).over(upto), F.col("state0"), F.lit(OK))
     eval_ts = F.timestamp_micros(F.unix_micros("period_start") + F.col("period_s").cast("bigint") * 1_000_000)
-    cols = ["alarm", "period_start", eval_ts.alias("eval_ts"), "value", carried.alias("state")]
+    cols = ["alarm", "period_start", eval_ts.alias("eval_ts"), "value", carried.alias("state"), *keep]
     if keep_runs:
         cols += [F.col("_run").alias("run"), F.col("_silent_run").alias("silent_run")]
     return staged.select(*cols)
@@ -241,8 +238,7 @@ def anomaly_band(values: DataFrame, rules: DataFrame, start: dt.datetime, end: d
     marked = banded.withColumn("lower", lower).withColumn("upper", upper).withColumn(
         "_b", F.coalesce((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")), F.lit(False))
     ).withColumn("_s", F.col("value").isNull()).withColumn("missing", F.lit("notBreaching"))
-    states = states_from_breaches(marked)
-    return states.join(marked.select("alarm", "period_start", "lower", "upper"), ["alarm", "period_start"])
+    return states_from_breaches(marked, keep=("lower", "upper"))
 
 
 def composite(states: DataFrame, rules: DataFrame, start: dt.datetime, end: dt.datetime,

@@ -22,11 +22,6 @@ COMPARISONS = {
 }
 
 
-def unique_items(items: DataFrame) -> DataFrame:
-    """One row per key; repeated rows of a key are copies."""
-    return items.dropDuplicates(KEY)
-
-
 def query_partition(items: DataFrame, category: str, condition: Column | None = None,
                     descending: bool = False) -> DataFrame:
     """One category in price order (ties by ProductID), numbered from 1.

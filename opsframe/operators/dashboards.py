@@ -31,15 +31,20 @@ PANELS = [
     ("shop-app", "Business events", "OrdersCount", "Shop/App", "OrdersCount", _svc("shop-api"), "exact", "Sum", 60),
     ("shop-app", "Business events", "UserLoginCount", "Shop/App", "UserLoginCount", _svc("shop-api"), "exact", "Sum", 60),
     ("shop-app", "Business events", "UserSignupCount", "Shop/App", "UserSignupCount", _svc("shop-api"), "exact", "Sum", 60),
+    ("shop-app", "Requests", "shop-api", "Shop/App", "RequestLatencyMs", _svc("shop-api"), "rollup", "SampleCount", 60),
+    ("shop-app", "Requests", "catalog-api", "Shop/App", "RequestLatencyMs", _svc("catalog-api"), "rollup", "SampleCount", 60),
     ("collector", "Invocations", "Invocations", "Infra/Function", "Invocations", {"FunctionName": "posture-collector"}, "exact", "Sum", 300),
     ("collector", "Errors and throttles", "Errors", "Infra/Function", "Errors", {"FunctionName": "posture-collector"}, "exact", "Sum", 300),
     ("collector", "Errors and throttles", "Throttles", "Infra/Function", "Throttles", {"FunctionName": "posture-collector"}, "exact", "Sum", 300),
     ("collector", "Duration (ms)", "avg", "Infra/Function", "Duration", {"FunctionName": "posture-collector"}, "exact", "Average", 300),
     ("collector", "Duration (ms)", "max", "Infra/Function", "Duration", {"FunctionName": "posture-collector"}, "exact", "Maximum", 300),
+    ("collector", "Duration (ms)", "p90", "Infra/Function", "Duration", {"FunctionName": "posture-collector"}, "exact", "p90", 300),
     ("collector", "Dead letters", "visible", "Infra/Queue", "ApproximateNumberOfMessagesVisible", {"QueueName": "posture-collector-dlq"}, "exact", "Maximum", 300),
     ("scaling", "CPU (%)", "asg-shop-api", "Infra/Compute", "CPUUtilization", {"AutoScalingGroupName": "asg-shop-api"}, "rollup", "Average", 300),
     ("scaling", "CPU (%)", "asg-catalog-api", "Infra/Compute", "CPUUtilization", {"AutoScalingGroupName": "asg-catalog-api"}, "rollup", "Average", 300),
     ("scaling", "Requests per target", "tg-shop-api", "Infra/LoadBalancer", "RequestCountPerTarget", {"TargetGroup": "tg-shop-api"}, "rollup", "Sum", 60),
+    ("scaling", "Targets", "tg-shop-api healthy", "Infra/LoadBalancer", "HealthyHostCount", {"TargetGroup": "tg-shop-api"}, "exact", "Average", 60),
+    ("scaling", "Targets", "tg-shop-api unhealthy", "Infra/LoadBalancer", "UnHealthyHostCount", {"TargetGroup": "tg-shop-api"}, "exact", "Maximum", 60),
 ]
 
 

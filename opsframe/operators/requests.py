@@ -262,6 +262,15 @@ def healthy_host_counts(states: DataFrame, start: dt.datetime, end: dt.datetime,
         *[F.sum(F.coalesce(F.col(s), F.lit(0))).over(running).cast("bigint").alias(s) for s in STATES])
 
 
+def host_datapoints(counts: DataFrame) -> DataFrame:
+    """Healthy and unhealthy targets of each group as load balancer datapoints."""
+    named = F.explode(F.create_map(F.lit("HealthyHostCount"), "healthy", F.lit("UnHealthyHostCount"), "unhealthy"))
+    return counts.select("target_group", F.col("eval_ts").alias("ts"), named.alias("metric", "value")).select(
+        "ts", F.lit("Infra/LoadBalancer").alias("namespace"), "metric",
+        F.create_map(F.lit("TargetGroup"), "target_group").alias("dims"), F.lit("Count").alias("unit"),
+        F.col("value").cast("double"))
+
+
 def availability_daily(log: DataFrame, target: float = 99.9) -> DataFrame:
     """Per service and UTC day: served requests, server failures, availability and error-budget use.
 

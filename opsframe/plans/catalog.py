@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.operators import catalog
-from opsframe.session import scratch_path
+from opsframe.session import scratch_path, work_dir
 from opsframe.sources import typed_json as tj
 from opsframe.sources.tables import read_table
 from opsframe.sources.writers import rekeyed_copy, write_counted
@@ -174,12 +174,14 @@ SELECT ProductID, Category, Price, Name, Stock, Description, extra FROM product_
 
 
 def catalog_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write all items as text batches of put requests and return the requests."""
+    write_export(spark, root, scratch_path(spark, "catalog-export"))
     return catalog.put_requests(_items(spark, root))
 
 
 def write_export(spark: SparkSession, root: str, path: str, table: str = "products") -> int:
     """Write the put requests as text, one write batch per line."""
-    return write_counted(catalog.batch_lines(catalog_export(spark, root), table), path,
+    return write_counted(catalog.batch_lines(catalog.put_requests(_items(spark, root)), table), path,
                          mode="errorifexists", fmt="text")
 
 
@@ -197,8 +199,10 @@ def apply_catalog_changes(spark: SparkSession, root: str, dest: str) -> dict:
     The new table goes to a new location, never over its input. Returns the
     rows before and after, requests applied, rejected and invalid.
     """
+    work_dir(spark)
     items = _items(spark, root)
-    decoded = _decoded(spark, root)
+    # The table, its side tables and the counts all read the decoded requests.
+    decoded = _decoded(spark, root).checkpoint()
     result = catalog.apply_changes(items, decoded)
     invalid = write_counted(result["invalid"], f"{dest}/invalid", mode="errorifexists")
     rejected = write_counted(result["rejects"], f"{dest}/rejects", mode="errorifexists")
@@ -209,4 +213,6 @@ def apply_catalog_changes(spark: SparkSession, root: str, dest: str) -> dict:
 
 
 def catalog_apply_changes(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.apply_changes(_items(spark, root), _decoded(spark, root))["table"]
+    """Apply all change requests and return the stored new table."""
+    report = apply_catalog_changes(spark, root, scratch_path(spark, "catalog"))
+    return spark.read.parquet(report["table_path"])

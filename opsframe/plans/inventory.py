@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opsframe.operators import capacity, inventory
+from opsframe.session import scratch_path, work_dir
 from opsframe.sources.listings import elements
 from opsframe.sources.tables import read_table
 from opsframe.sources.writers import metric_sink, write_counted
@@ -82,17 +83,28 @@ FROM a LEFT JOIN g USING (account_id, region)
 
 
 def posture_collect(spark: SparkSession, root: str) -> DataFrame:
-    return inventory.posture_by_scan(_pages(spark, root))
+    """Publish each scan's counts as datapoints and event lines, and return the counts."""
+    posture = _posture(spark, root)
+    _publish(posture, scratch_path(spark, "metric-store"), scratch_path(spark, "collector-log"))
+    return posture
 
 
-def publish_posture(spark: SparkSession, root: str, store: str, log_dir: str) -> int:
-    """Publish four datapoints per scan and write the collector's event lines; returns points sent."""
-    posture = inventory.posture_by_scan(_pages(spark, root))
+def _posture(spark: SparkSession, root: str) -> DataFrame:
+    work_dir(spark)
+    return inventory.posture_by_scan(_pages(spark, root)).checkpoint()
+
+
+def _publish(posture: DataFrame, store: str, log_dir: str) -> int:
     sent = metric_sink(inventory.posture_datapoints(posture), store)
     write_counted(inventory.posture_events(posture).select("message"), log_dir, mode="append", fmt="text")
     return sent
 
 
+def publish_posture(spark: SparkSession, root: str, store: str, log_dir: str) -> int:
+    """Publish four datapoints per scan and write the collector's event lines; returns points sent."""
+    return _publish(_posture(spark, root), store, log_dir)
+
+
 def resource_filter(spark: SparkSession, root: str) -> DataFrame:
     return inventory.resource_filter(_pages(spark, root), owner_self=True, tags={"Family": "web-hardened"},
                                      state="available", name_glob="web-hardened-*")

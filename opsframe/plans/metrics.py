@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opsframe.operators import metrics
 from opsframe.plans.requests import WEEK_END, WEEK_START
@@ -85,10 +86,11 @@ SELECT *, least(4, greatest(1, ceil(instances * avg_cpu / 50)))::INT AS recommen
 
 
 def dashboard_series(spark: SparkSession, root: str) -> DataFrame:
-    """Panel series over the published metrics and the points derived from requests."""
+    """Panel series over the published metrics, the points derived from requests, and host counts from probes."""
     from opsframe.operators import dashboards
     from opsframe.operators import requests as rq
-    from opsframe.plans.requests import app_points
+    from opsframe.plans.requests import app_points, healthy_host_counts
 
-    points = _points(spark, root).unionByName(rq.app_datapoints(app_points(spark, root)))
+    hosts = healthy_host_counts(spark, root).filter(F.col("target_group").isNotNull())
+    points = _points(spark, root).unionByName(rq.app_datapoints(app_points(spark, root))).unionByName(rq.host_datapoints(hosts))
     return dashboards.dashboard_series(points, dashboards.panel_table(spark))

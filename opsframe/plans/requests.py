@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsframe.functions.periods import utc
 from opsframe.operators import requests as rq
-from opsframe.session import scratch_path
+from opsframe.session import scratch_path, work_dir
 from opsframe.sources.tables import read_table
 from opsframe.sources.writers import metric_sink, write_counted
 
@@ -46,17 +46,25 @@ pts AS (
 """
 
 
+def _clean(log: DataFrame) -> DataFrame:
+    return rq.clean_requests(log).select(*LOG_COLUMNS, "day", "late")
+
+
 def request_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return rq.clean_requests(_log(spark, root)).select(*LOG_COLUMNS, "day", "late")
+    """Store the cleaned requests by day and return the stored table."""
+    dest = scratch_path(spark, "requests")
+    write_request_table(spark, root, dest)
+    columns = _clean(_log(spark, root))
+    return spark.read.schema(columns.schema).parquet(dest).select(*columns.columns)
 
 
 def write_request_table(spark: SparkSession, root: str, dest: str) -> dict:
     """Store the cleaned requests by day; report rows read, copies dropped and late rows."""
     log = _log(spark, root)
     read = log.count()
-    clean = rq.clean_requests(log).select(*LOG_COLUMNS, "day", "late")
+    clean = _clean(log)
     written = write_counted(clean, dest, mode="errorifexists", partition_by=["day"])
-    late = spark.read.parquet(dest).filter("late").count()
+    late = spark.read.schema(clean.schema).parquet(dest).filter("late").count()
     return {"rows_read": read, "duplicates_dropped": read - written, "late_rows": late}
 
 
@@ -77,7 +85,11 @@ SELECT request_id, count(*) AS copies FROM request_log GROUP BY request_id HAVIN
 
 
 def request_metrics_publish(spark: SparkSession, root: str) -> DataFrame:
-    return app_points(spark, root)
+    """Append the app points to a metric store and return them with the requests they come from."""
+    work_dir(spark)
+    points = app_points(spark, root).checkpoint()
+    metric_sink(rq.app_datapoints(points), scratch_path(spark, "metric-store"))
+    return points
 
 
 def publish_request_metrics(spark: SparkSession, root: str, store: str) -> int:
@@ -190,7 +202,10 @@ def period_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def target_health_report(spark: SparkSession, root: str) -> DataFrame:
-    return rq.probe_states(_log(spark, root))
+    """Store the state of every target after each probe and return the stored table."""
+    dest = scratch_path(spark, "probe-states")
+    write_probe_states(spark, root, dest)
+    return spark.read.parquet(dest)
 
 
 def healthy_host_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -198,11 +213,7 @@ def healthy_host_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_probe_states(spark: SparkSession, root: str, dest: str) -> int:
-    return write_counted(target_health_report(spark, root), dest, mode="errorifexists")
-
-
-def scratch_request_table(spark: SparkSession, root: str) -> dict:
-    return write_request_table(spark, root, scratch_path(spark, "requests"))
+    return write_counted(rq.probe_states(_log(spark, root)), dest, mode="errorifexists")
 
 
 TARGET_HEALTH_REPORT_SQL = """

@@ -126,7 +126,10 @@ FROM shop_customers
 
 
 def shop_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
-    return shop.constraint_violations(_customers(spark, root), _orders(spark, root))
+    """Store every broken rule and return the stored table."""
+    dest = scratch_path(spark, "violations")
+    write_counted(shop.constraint_violations(_customers(spark, root), _orders(spark, root)), dest, mode="errorifexists")
+    return spark.read.parquet(dest)
 
 
 SHOP_CONSTRAINT_AUDIT_SQL = """
@@ -155,6 +158,12 @@ SELECT DISTINCT * FROM (
 
 
 def shop_sql_dump(spark: SparkSession, root: str) -> DataFrame:
+    """Write both tables as text files of INSERT statements and return the statements."""
+    write_sql_dump(spark, root, scratch_path(spark, "sql-dump"))
+    return _statements(spark, root)
+
+
+def _statements(spark: SparkSession, root: str) -> DataFrame:
     customers = shop.sql_inserts(_customers(spark, root), "customers", shop.CUSTOMER_COLUMNS)
     orders = shop.sql_inserts(_orders(spark, root), "orders", shop.ORDER_COLUMNS)
     return customers.unionByName(orders)
@@ -162,7 +171,7 @@ def shop_sql_dump(spark: SparkSession, root: str) -> DataFrame:
 
 def write_sql_dump(spark: SparkSession, root: str, dest: str) -> int:
     """Write the statements as text files, one statement per line."""
-    return write_counted(shop_sql_dump(spark, root).select("statement"), dest, mode="errorifexists", fmt="text")
+    return write_counted(_statements(spark, root).select("statement"), dest, mode="errorifexists", fmt="text")
 
 
 def table_snapshot(spark: SparkSession, tables: dict[str, DataFrame], dest: str, suffix: str,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,16 +50,20 @@ def work_dir(spark: SparkSession) -> str:
     return current
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique path under the shared working folder."""
-    base = work_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+_run_folders: dict[str, str] = {}
+
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unique path for tables that a job needs until its session ends.
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local tools can open the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
+    All of them stand in one folder of this run under the shared working
+    folder. The run makes that folder, and its file system removes it at exit.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId not in _run_folders:
+        folder = sc._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark).rstrip('/')}/run-{uuid.uuid4().hex[:12]}")
+        files = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+        files.mkdirs(folder)
+        files.deleteOnExit(folder)
+        _run_folders[sc.applicationId] = folder.toString()
+    return f"{_run_folders[sc.applicationId]}/{name}-{uuid.uuid4().hex[:12]}"

@@ -38,10 +38,11 @@ def metric_sink(points: DataFrame, path: str) -> int:
 def rekeyed_copy(df: DataFrame, part_key: str, sort_key: list[str], path: str) -> int:
     """Write every attribute under a second key: partitioned by ``part_key``, sorted within by ``sort_key``.
 
-    Rows lacking any key column are left out. Sorted files let min/max
-    statistics skip files on sort-key ranges; the copy must be rebuilt after
-    the table changes.
+    Rows lacking any key column are left out. Rows are dealt out by ranges of
+    both keys, so a large ``part_key`` value spreads over several tasks, each
+    with its own sort-key range, and min/max statistics skip files on such
+    ranges. The copy must be rebuilt after the table changes.
     """
     keyed = df.dropna(subset=[part_key, *sort_key])
-    laid_out = keyed.repartition(part_key).sortWithinPartitions(part_key, *sort_key)
+    laid_out = keyed.repartitionByRange(part_key, *sort_key).sortWithinPartitions(part_key, *sort_key)
     return write_counted(laid_out, path, mode="errorifexists", partition_by=[part_key])

@@ -240,3 +240,18 @@ def test_export_batches_written_as_lines(spark, sf001, tmp_path):
     assert len(text) == lines
     total = sum(len(json.loads(r.value)["products"]) for r in text)
     assert total == spark.read.parquet(f"{sf001}/product_items.parquet").count()
+
+
+def test_second_key_spreads_a_large_category(spark, tmp_path):
+    from opsframe.sources.writers import rekeyed_copy
+
+    items = spark.range(40_000).select(
+        F.concat(F.lit("p"), "id").alias("ProductID"), F.lit("Books").alias("Category"), (F.col("id") * 7919 % 40_000).alias("Price"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert rekeyed_copy(items, "Category", ["Price", "ProductID"], str(tmp_path / "copy")) == 40_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = spark.read.parquet(str(tmp_path / "copy")).groupBy(F.input_file_name()).agg(F.min("Price").alias("lo"), F.max("Price").alias("hi"))
+    ranges = sorted((r.lo, r.hi) for r in files.collect())
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))

@@ -55,3 +55,24 @@ def test_exact_percentiles_split_hot_group(spark):
     assert got.keys() == want.keys()
     for g in want:
         assert all(abs(a - b) < 1e-9 for a, b in zip(got[g][:3], want[g][:3])) and got[g][3] == want[g][3]
+
+
+def test_dashboard_statistics(spark):
+    import datetime as dt
+
+    from opsframe.operators.dashboards import dashboard_series, panel_table
+    points = spark.createDataFrame(
+        [(dt.datetime(2026, 11, 2, 0, i // 60, i % 60), "ns", "m", {"a": "b", "c": str(i % 2)}, "Count", float(v))
+         for i, v in ((0, 1), (10, 2), (59, 6), (60, 10), (61, 20))],
+        "ts timestamp, namespace string, metric string, dims map<string,string>, unit string, value double")
+    stats = {"Sum": [9.0, 30.0], "Average": [3.0, 15.0], "Maximum": [6.0, 20.0], "SampleCount": [3.0, 2.0], "p50": [2.0, 15.0]}
+    panels = [("board", "panel", stat, "ns", "m", {"a": "b"}, "rollup", stat, 60) for stat in stats]
+    rows = dashboard_series(points, panel_table(spark, panels)).orderBy("period_start").collect()
+    assert {stat: [r.value for r in rows if r.label == stat] for stat in stats} == stats
+
+
+def test_dashboard_shows_every_panel(spark, sf001):
+    from opsframe.operators.dashboards import panel_table
+    shown = metrics.dashboard_series(spark, sf001).select("dashboard", "panel", "label").distinct()
+    missing = panel_table(spark).select("dashboard", "panel", "label").subtract(shown).collect()
+    assert not missing
