@@ -163,6 +163,13 @@ def test_longest_rule_wins(spark):
         ("http://a.com", "a.com", "", None, "allow"), (None, "", "", None, "allow"), ("a.com/x", "", "", None, "allow")], key=str)
 
 
+def test_very_long_urls_and_no_rules(spark):
+    rules = spark.createDataFrame([("a.com", "/x/", "block")], "host string, path string, verdict string")
+    urls = spark.createDataFrame([("http://" + "b." * 30_000 + "a.com/x" + "/" * 100_000,), ("http://a.com/y/x/",)], "url string")
+    assert [r.verdict for r in judge_urls(urls, rules).orderBy(F.length("url").desc()).collect()] == ["block", "allow"]
+    assert judge_urls(urls, rules.limit(0)).filter("verdict = 'allow' and rule is null").count() == 2
+
+
 def test_notices_within_texts(spark):
     texts = ["Hello to all who read this.\nReleased under the MIT License!\nBye for now", "the license of the other software", None, "",
              "Redistribution and use in source and binary forms, with or\nwithout modification, are permitted provided that the\nfollowing conditions are met:\n\nx"]
