@@ -161,9 +161,10 @@ def _linker(width: int, percent: int, miss: float, confirm: bool):
     bounds = least_matches(percent / 100, miss)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_tasks(batches):
+        # Texts are taken in slices and one at a time, so that a worker holds few of them beside their shingles.
+        for table in _whole_tasks(slices(batches, "text", 8 << 20) if confirm else batches):
             if confirm:
-                shingles = [shingle_set(x, width) for x in table.column("text").cast(pa.binary()).to_pylist()]
+                shingles = [shingle_set(x.as_py(), width) for x in table.column("text").cast(pa.binary())]
                 # a repeated id may bring another text than the one that was sketched
                 right_text = [xxhash.xxh3_128_digest(x.tobytes()) == d for x, d in zip(shingles, table.column("digest").to_pylist(), strict=True)]
                 table = table.drop_columns("text").filter(pa.array(right_text, pa.bool_()))

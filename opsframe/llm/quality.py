@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from operator import eq
 
 import numpy as np
@@ -52,7 +53,9 @@ N_PROPERTIES = len(_CLASSES) + 9
 def measure(text: bytes | None) -> np.ndarray:
     """Properties of one text: shares of byte classes, repetition, and the lengths of words, sentences and lines."""
     text = text or b""
-    shares = _MEMBERS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    # Counting widens its input eightfold, so long texts are counted in parts.
+    parts = (np.frombuffer(text[i : i + (1 << 18)], np.uint8) for i in range(0, len(text), 1 << 18))
+    shares = _MEMBERS @ sum((np.bincount(part, minlength=256) for part in parts), np.zeros(256, np.int64))
     words, lines = text.split(), text.split(b"\n")
     counts = Counter(words)
     n = max(1, len(words))
@@ -62,7 +65,7 @@ def measure(text: bytes | None) -> np.ndarray:
         sum(map(len, words)) / n,
         len(counts) / n ** 0.7,
         max(counts.values(), default=0) / n,
-        sum(map(eq, words, words[1:])) / n,
+        sum(map(eq, words, islice(words, 1, None))) / n,
         shares[0] / max(1, shares[0] + shares[1]),
         n / (1 + text.count(b".")),
         np.log1p(len(text) / len(lines)),
@@ -138,7 +141,7 @@ def fit_model(good: np.ndarray, unmarked: np.ndarray, steps: int = 400) -> Quali
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 8 << 20):
         found = [measure(text).tolist() for text in text_bytes(batch, "text")]
         yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array(found, pa.list_(pa.float64()))], ["good", "properties"])
 
@@ -169,7 +172,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, 8 << 20):
             if batch.num_rows:
                 found = shared.value.score(np.stack([measure(x) for x in text_bytes(batch, text)]))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, score])

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Word hashes kept per worker before the memo starts afresh.
-_MEMO_WORDS = 400_000
+_MEMO_WORDS = 200_000
 
 _MIX_1 = np.uint64(0x9E3779B97F4A7C15)
 _MIX_2 = np.uint64(0xD6E8FEB86659FD93)
