@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import operator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions.ordering import with_position
@@ -171,12 +171,28 @@ def put_requests(items: DataFrame, rows_per_partition_bits: int = 33) -> DataFra
     ``monotonically_increasing_id``, so no shuffle is needed.
     """
     request = F.to_json(F.struct(F.struct(tj.tagged_map(items).alias("Item")).alias("PutRequest")))
+    return items.select(_batch_no(rows_per_partition_bits), "ProductID", "Category", request.alias("request"))
+
+
+def _batch_no(rows_per_partition_bits: int = 33) -> Column:
     mid = F.monotonically_increasing_id()
     part = F.shiftright(mid, rows_per_partition_bits)
     idx = mid.bitwiseAND(F.lit((1 << rows_per_partition_bits) - 1))
-    batch_no = part * F.lit(1 << 28) + F.floor(idx / 25)
-    return items.select(batch_no.cast("bigint").alias("batch_no"), "ProductID", "Category",
-                        request.alias("request"))
+    return (part * F.lit(1 << 28) + F.floor(idx / 25)).cast("bigint").alias("batch_no")
+
+
+def delete_requests(items: DataFrame) -> DataFrame:
+    """One tagged delete request per key, with write batches of at most 25."""
+    keys = items.select(*KEY).distinct()
+    key = F.struct(*[F.struct(F.col(k).alias("S")).alias(k) for k in KEY])
+    return keys.select(_batch_no(), *KEY, F.to_json(F.struct(F.struct(key.alias("Key")).alias("DeleteRequest"))).alias("request"))
+
+
+def read_batches(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The requests in files of write batches, one row per batch: ``requests``. A line that is not valid JSON is an error."""
+    request = "struct<PutRequest:struct<Item:map<string,struct<S:string,N:string>>>,DeleteRequest:struct<Key:map<string,struct<S:string,N:string>>>>"
+    parsed = F.from_json("value", f"map<string,array<{request}>>", {"mode": "FAILFAST"})
+    return spark.read.text(path).select(F.try_element_at(parsed, F.lit(table)).alias("requests"))
 
 
 def batch_lines(requests: DataFrame, table: str) -> DataFrame:

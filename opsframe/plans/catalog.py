@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.operators import catalog
+from opsframe.operators.keyed import delete_items
 from opsframe.session import scratch_path, work_dir
 from opsframe.sources import typed_json as tj
 from opsframe.sources.tables import read_table
@@ -216,3 +217,48 @@ def catalog_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     """Apply all change requests and return the stored new table."""
     report = apply_catalog_changes(spark, root, scratch_path(spark, "catalog"))
     return spark.read.parquet(report["table_path"])
+
+
+def catalog_restore(spark: SparkSession, root: str) -> DataFrame:
+    """Export all items as text batches, load them back into a new table, and return that table."""
+    files, dest = scratch_path(spark, "catalog-export"), scratch_path(spark, "catalog-restored")
+    write_export(spark, root, files)
+    restore_export(spark, files, dest)
+    return spark.read.parquet(dest)
+
+
+def restore_export(spark: SparkSession, files: str, dest: str, table: str = "products") -> int:
+    """Write the items of exported put requests as a catalog table; returns the rows, which must equal the items read."""
+    batches = catalog.read_batches(spark, files, table)
+    items = batches.select(F.explode("requests.PutRequest.Item").alias("item")).select(*tj.decode_tagged(F.col("item")))
+    loaded = write_counted(items.select(*tj.CATALOG_COLUMNS), dest, mode="errorifexists")
+    expected = batches.agg(F.coalesce(F.sum(F.size("requests")), F.lit(0))).first()[0]
+    if loaded != expected:
+        raise RuntimeError(f"{expected} items in the files, {loaded} loaded")
+    return loaded
+
+
+def catalog_purge(spark: SparkSession, root: str) -> DataFrame:
+    """Empty a copy of the catalog through delete requests, and return the requests."""
+    work_dir(spark)
+    requests = catalog.delete_requests(_items(spark, root)).checkpoint()
+    purge_copy(_items(spark, root), requests, scratch_path(spark, "catalog-purge"))
+    return requests
+
+
+def purge_copy(items: DataFrame, requests: DataFrame, dest: str, table: str = "products") -> int:
+    """Write ``requests`` as text batches and apply them to a copy of ``items``; returns the rows removed.
+
+    ``dest`` then holds the ``requests`` files and the emptied table ``emptied``, which keeps all columns. The input
+    stays as it is. Rows that are left over are an error.
+    """
+    spark = items.sparkSession
+    write_counted(catalog.batch_lines(requests, table), f"{dest}/requests", mode="errorifexists", fmt="text")
+    copied = write_counted(items, f"{dest}/copy", mode="errorifexists")
+    keys = catalog.read_batches(spark, f"{dest}/requests", table).select(F.explode("requests.DeleteRequest.Key").alias("key")).select(
+        *[F.col("key")[k]["S"].alias(k) for k in catalog.KEY])
+    remaining, _ = delete_items(spark.read.parquet(f"{dest}/copy"), keys, catalog.KEY)
+    left = write_counted(remaining, f"{dest}/emptied", mode="errorifexists")
+    if left or set(spark.read.parquet(f"{dest}/emptied").columns) != set(items.columns):
+        raise RuntimeError(f"{left} rows are left in the purged copy")
+    return copied

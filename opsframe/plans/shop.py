@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from opsframe.operators import shop
 from opsframe.session import scratch_path
@@ -209,3 +210,32 @@ SELECT 'shop_customers' AS table_name, 'shop-customers-nightly-run-2026110900000
 UNION ALL
 SELECT 'shop_orders', 'shop-orders-nightly-run-20261109000000', count(*) FROM shop_orders
 """
+
+
+def load_orders_by_email(spark: SparkSession, feed: DataFrame, customers: DataFrame, path: str) -> int:
+    """Insert the orders of a feed that names customers by email into the table at ``path``; returns the rows inserted."""
+    orders = create_table(spark, path, StructType([StructField("email", StringType()), *feed.select(
+        "id", F.lit(0).cast("bigint").alias("customer_id"), "product_sku", "quantity", "total_cents", "ordered_at").schema.fields]))
+    new = shop.insert_with_lookup(orders.drop("email"), customers, feed)
+    return write_counted(new.join(customers.select(F.col("id").alias("customer_id"), "email"), "customer_id"), path)
+
+
+def order_load_by_email(spark: SparkSession, root: str) -> DataFrame:
+    """Load all orders under the customer kept for their email, twice; the second load must insert nothing."""
+    dest = scratch_path(spark, "orders-by-email")
+    customers = spark.read.parquet(seed_load(spark, _customers(spark, root), _orders(spark, root), f"{dest}/seed")["customers_path"])
+    emails = _customers(spark, root).select(F.col("id").alias("customer_id"), "email").distinct()
+    feed = _orders(spark, root).join(emails, "customer_id", "left").drop("customer_id")
+    load_orders_by_email(spark, feed, customers, f"{dest}/orders")
+    if again := load_orders_by_email(spark, feed, customers, f"{dest}/orders"):
+        raise RuntimeError(f"the second load inserted {again} orders")
+    return spark.read.parquet(f"{dest}/orders").select("id", "customer_id", "email", "product_sku", "quantity", "total_cents", "ordered_at")
+
+
+ORDER_LOAD_BY_EMAIL_SQL = """
+WITH kept AS (SELECT email, min(id) AS customer_id FROM shop_customers WHERE email IS NOT NULL GROUP BY email),
+feed AS (SELECT DISTINCT o.id, k.customer_id, k.email, o.product_sku, o.quantity, o.total_cents, o.ordered_at
+         FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.id JOIN kept k ON k.email = c.email
+         WHERE o.product_sku IS NOT NULL)
+SELECT * FROM feed QUALIFY row_number() OVER (PARTITION BY customer_id, product_sku ORDER BY id) = 1
+"""

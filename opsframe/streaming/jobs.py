@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from opsframe.operators import catalog
 from opsframe.operators import requests as rq
-from opsframe.sources.logs import is_json_object
+from opsframe.sources.logs import is_json_object, unique_lines
 from opsframe.sources.typed_json import CATALOG_COLUMNS
 
 
@@ -83,16 +83,24 @@ LINE_KEY = ["log_stream", "ts", "message"]
 
 
 def log_tail_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
-                    group: str, term: str, redelivery: str = "1 day", available_now: bool = True) -> StreamingQuery:
-    """Follow one log group and append the lines containing ``term`` (case-sensitive)."""
+                    group: str, term: str, available_now: bool = True) -> StreamingQuery:
+    """Follow one log group and append the lines containing ``term`` (case-sensitive).
+
+    Every delivery is appended, however late; ``read_log_tail`` returns each line once.
+    """
     rows = file_stream(spark, source, schema).filter(
         (F.col("log_group") == group) & F.col("message").contains(term))
-    kept = _first_copies(rows, LINE_KEY, redelivery).select("log_stream", "ts", "ingested_at", "message")
+    kept = rows.select("log_stream", "ts", "ingested_at", "message")
     writer = (kept.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
               .option("path", sink))
     return _start(writer, available_now)
 
 
+def read_log_tail(spark: SparkSession, sink: str) -> DataFrame:
+    """The lines of a log tail, each once with its earliest ingestion."""
+    return unique_lines(spark.read.parquet(sink), LINE_KEY).select("log_stream", "ts", "ingested_at", "message")
+
+
 def dead_letter_reason(stale_after_s: int = 3600) -> Column:
     """'failed' for an error event or an unreadable event line, else 'stale' when ingested too late."""
     message = F.col("message")

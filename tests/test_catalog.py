@@ -255,3 +255,23 @@ def test_second_key_spreads_a_large_category(spark, tmp_path):
     files = spark.read.parquet(str(tmp_path / "copy")).groupBy(F.input_file_name()).agg(F.min("Price").alias("lo"), F.max("Price").alias("hi"))
     ranges = sorted((r.lo, r.hi) for r in files.collect())
     assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_restored_catalog_equals_the_exported_one(spark, request, which):
+    root = request.getfixturevalue(which)
+
+    def rows(df):
+        return sorted(repr((*r[:6], sorted((k, v.S, v.N) for k, v in (r.extra or {}).items() if v and (v.S, v.N) != (None, None)))) for r in df.collect())
+
+    items = spark.read.parquet(f"{root}/product_items.parquet").select(*catalog.tj.CATALOG_COLUMNS)
+    assert rows(catalog.catalog_restore(spark, root)) == rows(items)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_purge_names_every_key_once(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = catalog.catalog_purge(spark, root).collect()
+    items = spark.read.parquet(f"{root}/product_items.parquet")
+    assert sorted((r.ProductID, r.Category) for r in got) == sorted(map(tuple, items.select("ProductID", "Category").distinct().collect()))
+    assert all(json.loads(r.request) == {"DeleteRequest": {"Key": {"ProductID": {"S": r.ProductID}, "Category": {"S": r.Category}}}} for r in got)

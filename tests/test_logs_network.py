@@ -192,3 +192,44 @@ def test_flow_parse_edge_cases(spark):
     assert got == [(None, 443, "ACCEPT"), (None, None, "NODATA"), ("field_count", None, None),
                    ("not_integer", 443, "ACCEPT")]
     assert parse_flow_lines(lines).first().start_ts == dt.datetime(2026, 11, 2, 3, 27, 30)
+
+
+def test_rule_usage(spark, net):
+    root, flows, hosts, rules = net
+    used = {}
+    for f in _audited(flows):
+        s, d = hosts.get(f.src_ip), hosts.get(f.dst_ip)
+        same = s is not None and d is not None and s.subnet_id == d.subnet_id
+        hits = set()
+        for host, other, direction, peer in ((s, d, "egress", f.dst_ip), (d, s, "ingress", f.src_ip)):
+            if host is None:
+                continue
+            hits |= {r[:10] for r in rules if r.kind == "group" and _groups_ok(
+                [r], host.groups or [], direction, f.protocol, peer, f.dst_port, (other.groups or []) if other else [])}
+            first = None if same else _acl(rules, host.acl, direction, f.protocol, peer, f.dst_port)
+            if first is not None:
+                hits |= {r[:10] for r in rules if r.rule_no == first.rule_no and _acl([r], host.acl, direction, f.protocol, peer, f.dst_port)}
+        for rule in hits:
+            used.setdefault(rule, []).append(f.start_ts)
+    want = {r[:10]: (len(used.get(r[:10], [])), max(used.get(r[:10], []), default=None)) for r in rules if r.kind in ("acl", "group")}
+    got = {r[:10]: (r.flows, r.last_used) for r in logs.firewall_rule_usage(spark, root).collect()}
+    assert got == want
+
+
+def test_exposure(spark, net):
+    root, flows, hosts, rules = net
+    links = {(f.src_ip, f.dst_ip) for f in _audited(flows) if _audit(f, hosts, rules) == "allowed"}
+    hops = {d: 1 for s, d in links if s not in hosts and d in hosts}
+    for n in range(2, len(hosts) + 2):
+        for host in {d for s, d in links if hops.get(s) == n - 1 and d in hosts and d not in hops}:
+            hops[host] = n
+    want = {h: (hops.get(h), sum(s not in hosts and d == h for s, d in links)) for h in hosts}
+    assert {r.ip: (r.hops, r.outside_sources) for r in logs.internet_exposure(spark, root).collect()} == want
+
+
+def test_exposure_follows_long_chains_and_cycles(spark):
+    from opsframe.operators.network import exposure
+
+    hosts = spark.createDataFrame([(f"h{i}", "n", "s", "t") for i in range(6)], "ip string, network_id string, subnet_id string, tier string")
+    links = spark.createDataFrame([("out", "h0"), ("h0", "h1"), ("h1", "h2"), ("h2", "h0"), ("h2", "h3"), ("h5", "h4")], "src_ip string, dst_ip string")
+    assert {r.ip: r.hops for r in exposure(links, hosts).collect()} == {"h0": 1, "h1": 2, "h2": 3, "h3": 4, "h4": None, "h5": None}

@@ -12,6 +12,7 @@ ORACLES = [
     (shop.count_reconcile, shop.COUNT_RECONCILE_SQL),
     (shop.shop_constraint_audit, shop.SHOP_CONSTRAINT_AUDIT_SQL),
     (shop.shop_backup, shop.SHOP_BACKUP_SQL),
+    (shop.order_load_by_email, shop.ORDER_LOAD_BY_EMAIL_SQL),
 ]
 
 
