@@ -1,20 +1,24 @@
 """Find licence notices in texts by their likeness to templates.
 
-Texts and templates are normalised to lower-case words. Every line and every paragraph of a text is compared with the
-templates by the Dice coefficient of their sets of word pairs: twice the shared pairs over all pairs of both. Two sets
-can only reach a given coefficient if their sizes are alike, so a line meets only the few templates of fitting size.
-And it must share so many pairs that some lie at a template's own telling words; lines without any such word are
-passed over at once. Long licences are one template per paragraph.
-
-Everything runs on built-in functions, row by row, without a shuffle. Null and empty texts hold no notice. Repeated
-rows are scanned alike.
+Texts and templates are lower-case words; line breaks, comment signs and punctuation do not count. A notice is the run of
+words that is most like a template by the Dice coefficient of their sets of neighbouring word pairs: twice the shared
+pairs over all pairs of both. It may share its line, paragraph or comment block with other words.
+
+Every run that is like enough shares so many pairs with a template that one of the template's telling pairs is among them.
+So each word pair of a text is looked up among the telling pairs of all templates, and only the surroundings of those
+found are compared. Where notices overlap, the one with most in common with its template stays.
+
+Everything runs on built-in functions. Only found notices are shuffled, by the row they stand in. Null and empty texts hold
+no notice. Repeated rows are scanned alike.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Licence identifiers, each with the wordings of its notices. Names, years and version marks may differ in a text.
@@ -36,64 +40,137 @@ TEMPLATES = (
 )
 
 
+_INDEX = pa.schema({
+    "license": pa.string(), "rank": pa.int32(), "pairs": pa.list_(pa.string()), "slack": pa.int32(), "first": pa.string(), "second": pa.string(),
+    "offset": pa.int32(), "before": pa.string(),
+})
+
+
 def normalised(text: Column) -> Column:
     """Lower-case words of letters and digits, with single spaces between."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
 def word_pairs(words: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
-    after = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), after, lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(pairs)
+    """The pairs of neighbouring words, in order."""
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
-def telling_words(pairs: list[str], least: float) -> set[str]:
-    """Words of which every set that is ``least`` like ``pairs`` holds one.
+def telling_pairs(pairs: list[str], least: float) -> set[str]:
+    """Pairs of which every set that is ``least`` like ``pairs`` holds one: all but fewer than such a set must share.
 
-    Such a set shares at least ``need`` pairs, so it shares one with these words once fewer pairs are without them.
+    Long words are rarer than short ones, so the pairs whose shorter word is longest are taken.
     """
-    ratio = least / (2 - least)
-    need = least / 2 * (len(pairs) + ratio * len(pairs))
-    rest, chosen = [p.split(" ") for p in pairs], set()
-    while len(rest) >= need:
-        words = Counter(word for pair in rest for word in set(pair))
-        # long words are rarer than short ones
-        best = max(words, key=lambda word: (words[word] * len(word) ** 3, word))
-        chosen.add(best)
-        rest = [pair for pair in rest if best not in pair]
-    return chosen
+    distinct = sorted(set(pairs), key=lambda pair: (-min(map(len, pair.split(" "))), -len(pair), pair))
+    need = ceil(least / (2 - least) * len(distinct) - 1e-9)
+    return set(distinct[: len(distinct) - need + 1])
 
 
-def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8, text: str = "text") -> DataFrame:
-    """One row per line or paragraph that is a licence notice: the other columns of ``docs``, ``unit``, ``position``,
-    ``license``, ``dice`` and ``notice`` (the words found).
+def _index(spark: SparkSession, templates: tuple[tuple[str, str], ...], least: float) -> DataFrame:
+    """One row per telling pair of each template, with its ``offset`` and the word before it if that begins a telling pair too."""
+    rows = []
+    for rank, (name, wording) in enumerate(templates):
+        words = re.findall(r"[^\W_]+", wording.lower())
+        pairs = [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+        telling = telling_pairs(pairs, least) if pairs else ()
+        shared = {"license": name, "rank": rank, "pairs": pairs, "slack": ceil(2 * (1 - least) / least * len(pairs))}
+        for at, pair in enumerate(pairs):
+            if pair in telling:
+                before = words[at - 1] if at and pairs[at - 1] in telling else None
+                rows.append(shared | {"first": words[at], "second": words[at + 1], "offset": at, "before": before})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _INDEX))
+
 
-    ``unit`` is ``line`` or ``paragraph`` (only those of several lines), and ``position`` counts either from 0.
-    ``least`` is the smallest coefficient that counts. Between equally good templates the first name wins.
+def _once(value: Column) -> Column:
+    """Generated columns are computed once; a plain expression would be worked out anew wherever it is used."""
+    return F.explode(F.array(value))
+
+
+def _best_run(shared: Column, least: float) -> Column:
+    """``start`` and ``end`` of the run of pairs with the largest sum, where shared pairs count 2 - least and others -least.
+
+    A run reaches the coefficient ``least`` exactly if its sum reaches ``least`` times the number of the template's pairs.
     """
-    wordings = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(wording).alias("wording")) for name, wording in templates))
-    prepared = docs.sparkSession.range(1).select(F.inline(wordings)).select("license", word_pairs(F.split(normalised(F.col("wording")), " ")).alias("pairs"))
-    rows = [(row["license"], row["pairs"]) for row in prepared.collect() if row["pairs"]]
-    telling = sorted(set().union(*(telling_words(pairs, least) for _, pairs in rows)))
-    known = F.array(*(F.struct(F.lit(n).alias("license"), F.array(*map(F.lit, pairs)).alias("pairs")) for n, pairs in rows))
-    # dice >= least needs shared >= least * (a + b) / 2 while shared <= min(a, b)
-    ratio = least / (2 - least)
 
+    def step(state: Column, hit: Column) -> Column:
+        fresh = state["sum"] <= 0
+        total = F.when(fresh, 0.0).otherwise(state["sum"]) + F.when(hit, 2 - least).otherwise(-least)
+        start = F.when(fresh, state["at"]).otherwise(state["from"])
+        better = total > state["best"]
+        return F.struct(
+            total.alias("sum"), (state["at"] + 1).alias("at"), start.alias("from"), F.greatest(total, state["best"]).alias("best"),
+            F.when(better, start).otherwise(state["start"]).alias("start"), F.when(better, state["at"] + 1).otherwise(state["end"]).alias("end"),
+        )
+
+    zero = {"sum": 0.0, "at": 0, "from": 0, "best": 0.0, "start": 0, "end": 0}
+    return F.aggregate(shared, F.struct(*(F.lit(v).alias(k) for k, v in zero.items())), step)
+
+
+def _part_of(word: Column, text: Column, breaks: str) -> Column:
+    """The number of the part of ``text`` between ``breaks`` in which the given word stands."""
+    counts = F.transform(F.split(text, breaks), lambda part: F.size(F.array_remove(F.split(normalised(part), " "), "")))
+    ended = F.aggregate(
+        counts, F.struct(F.lit(0).alias("words"), F.lit(0).alias("parts")),
+        lambda s, n: F.struct((s["words"] + n).alias("words"), (s["parts"] + (s["words"] + n <= word).cast("int")).alias("parts")),
+    )
+    return ended["parts"]
+
+
+def _apart(found: Column) -> Column:
+    """The notices, best first, without those that share more than half of the shorter one's words with a better one."""
+
+    def same(a: Column, b: Column) -> Column:
+        shared = F.least(a["end"], b["end"]) - F.greatest(a["start"], b["start"])
+        return 2 * shared > F.least(a["end"] - a["start"], b["end"] - b["start"])
+
+    return F.aggregate(found, F.slice(found, 1, 0), lambda kept, new: F.when(F.exists(kept, lambda old: same(old, new)), kept).otherwise(F.concat(kept, F.array(new))))
+
+
+def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8, text: str = "text") -> DataFrame:
+    """One row per licence notice: the other columns of ``docs``, ``unit``, ``position``, ``license``, ``dice`` and
+    ``notice`` (the words found).
+
+    ``unit`` is ``line`` for a notice within one line and else ``paragraph``; ``position`` is the number of the line or
+    paragraph in which the notice begins, from 0. ``least`` is the smallest coefficient that counts. Between equally good
+    templates the first one wins.
+    """
     names = [c for c in docs.columns if c not in (text, "unit", "position", "license", "dice", "notice")]
-    passage = lambda unit: lambda notice, position: F.struct(F.lit(unit).alias("unit"), position.alias("position"), normalised(notice).alias("notice"))
-    lines = F.transform(F.split(text, r"\n"), passage("line"))
-    several = F.split(text, r"\n[ \t\r]*\n")
-    paragraphs = F.filter(F.transform(several, lambda p, i: F.when(F.contains(p, F.lit("\n")), passage("paragraph")(p, i))), lambda p: p.isNotNull())
-    passages = docs.select(*names, F.inline(F.concat(lines, paragraphs)))
-
-    candidates = passages.filter(F.arrays_overlap(F.split("notice", " "), F.array(*map(F.lit, telling))))
-    # Generated columns are computed once; as a plain expression, the pairs would be built anew for every template.
-    paired = candidates.select("*", F.explode(F.array(word_pairs(F.split("notice", " ")))).alias("pairs"))
-    size = F.size("pairs")
-    alike = F.filter(known, lambda t: F.least(F.size(t["pairs"]), size) >= ratio * F.greatest(F.size(t["pairs"]), size))
-    scored = F.transform(alike, lambda t: F.struct(
-        (-2 * F.size(F.array_intersect(t["pairs"], F.col("pairs"))) / (F.size(t["pairs"]) + size)).alias("minus"), t["license"].alias("license")
-    ))
-    best = paired.withColumn("best", F.array_min(scored)).filter(F.col("best.minus") <= -least)
-    return best.select(*names, "unit", "position", "best.license", (-F.col("best.minus")).alias("dice"), "notice")
+    own = F.struct(*names) if names else F.lit(None)
+    rows = docs.select(own.alias("own"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+    words = rows.select("*", _once(F.split(normalised(F.col("text")), " ")).alias("words"))
+    pairs = words.select("*", F.posexplode("words").alias("at", "word")).withColumn("key", F.xxhash64("word", F.get("words", F.col("at") + 1)))
+    index = _index(docs.sparkSession, templates, least).withColumn("key", F.xxhash64("first", "second")).drop("first", "second")
+    # Of telling pairs in a row, the first one is enough.
+    hits = pairs.join(F.broadcast(index), "key").filter(~F.coalesce((F.col("at") > 0) & (F.get("words", F.greatest(F.col("at") - 1, F.lit(0))) == F.col("before")), F.lit(False)))
+
+    # The notice lies around the place where the whole template would stand, give or take the pairs that may differ.
+    begin = F.col("at") - F.col("offset")
+    low = F.greatest(begin - F.col("slack"), F.lit(0))
+    around = hits.withColumn("low", low).select("*", _once(F.slice("words", low + 1, begin + F.size("pairs") + 1 + F.col("slack") - low)).alias("around"))
+
+    def shared(pair: Column, i: Column) -> Column:
+        # only near its place in the template, so that a neighbouring copy of the notice is not taken for a part of this one
+        place = F.col("low") + i - begin
+        first = F.greatest(place - F.col("slack"), F.lit(0))
+        return F.array_contains(F.slice("pairs", first + 1, F.greatest(place + F.col("slack") + 1 - first, F.lit(0))), pair)
+
+    runs = around.select("*", _once(_best_run(F.transform(word_pairs(F.col("around")), shared), least)).alias("run")).filter("run.best > 0")
+    notices = runs.select("*", _once(F.slice("around", F.col("run.start") + 1, F.col("run.end") - F.col("run.start") + 1)).alias("notice"))
+    counted = notices.select("*", F.inline(F.array(F.struct(
+        F.size(F.array_intersect(word_pairs(F.col("notice")), "pairs")).alias("both"),
+        (F.size(F.array_distinct(word_pairs(F.col("notice")))) + F.size(F.array_distinct("pairs"))).alias("all"),
+    )))).filter(2 * F.col("both") >= least * F.col("all"))
+
+    start, end = F.col("low") + F.col("run.start"), F.col("low") + F.col("run.end")
+    line = _part_of(start, F.col("text"), r"\n")
+    within = line == _part_of(end, F.col("text"), r"\n")
+    found = counted.select("row", F.struct(
+        (2 * F.col("both") - least * F.col("all")).alias("common"), (-F.col("rank")).alias("order"), start.alias("start"), (end + 1).alias("end"),
+        F.when(within, "line").otherwise("paragraph").alias("unit"),
+        F.when(within, line).otherwise(_part_of(start, F.col("text"), r"\n[ \t\r]*\n")).alias("position"),
+        "license", (2 * F.col("both") / F.col("all")).alias("dice"), F.array_join("notice", " ").alias("notice"),
+    ).alias("found"), "own")
+    best = found.groupBy("row").agg(F.first("own").alias("own"), F.sort_array(F.collect_list("found"), asc=False).alias("found"))
+    kept = best.select("own", F.explode(_apart(F.col("found"))).alias("found"))
+    return kept.select(*(F.col("own")[n].alias(n) for n in names), "found.unit", "found.position", "found.license", "found.dice", "found.notice")

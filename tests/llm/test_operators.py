@@ -177,6 +177,17 @@ def test_notices_within_texts(spark):
     assert [(r.doc_id, r.unit, r.position, r.license) for r in found] == [(0, "line", 1, "MIT"), (4, "paragraph", 0, "BSD-3-Clause")]
 
 
+def test_notices_among_other_words(spark):
+    gpl = "# tool.py - made up for this test\n#\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\n# Find out more in the manual of this tool."
+    texts = ["Copyright 2020 Jane Doe. Released under the MIT License.", "All text on this page is available to everyone. Licensed under CC BY 4.0.", gpl,
+             "Released under the MIT License. Released under the MIT License. Licensed under the Apache License,\nVersion 2.0. And more"]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "unit", "license").collect()
+    assert [(r.doc_id, r.unit, r.position, r.license, r.dice) for r in found] == [
+        (0, "line", 0, "MIT", 1.0), (1, "line", 0, "CC-BY-4.0", 1.0), (2, "paragraph", 0, "GPL-3.0", 1.0),
+        (3, "line", 0, "MIT", 1.0), (3, "line", 0, "MIT", 1.0), (3, "paragraph", 0, "Apache-2.0", 1.0)]
+    assert found[0].notice == "released under the mit license"
+
+
 def test_page_layout():
     page = "<title>t</title><p>a<p hidden>no<p>b<ul><li>x<li>y<ol start=3><li>q</ol></ul><table><tr><td>1<td>two<tr><td>333<td>4</table><pre> k\n  l</pre>z<br>1 < 2 &amp; 3"
     assert page_text(page) == "a\n\nb\n\n- x\n- y\n  3. q\n\n1   | two\n333 | 4\n\n k\n  l\n\nz\n1 < 2 & 3"
