@@ -15,33 +15,67 @@ no notice. Repeated rows are scanned alike.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from importlib.resources import files
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Licence identifiers, each with the wordings of its notices. Names, years and version marks may differ in a text.
-TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This software is licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+# Word pairs that tell the members of a licence family apart. A notice must have the same ones as its template.
+FAMILY = (
+    "gnu affero", "gnu lesser", "gnu library", "by nc", "by nd", "by sa", "nc nd", "nc sa", "attribution noncommercial", "attribution non",
+    "attribution noderivatives", "attribution no", "attribution sharealike", "attribution share", "noncommercial noderivatives", "noncommercial sharealike",
 )
-
+# The first number of a version, which a notice must have too.
+_VERSION = re.compile(r"\b(?:version|v|license|gpl|by|sa|nc|nd|attribution|noncommercial|noderivatives|sharealike) (\d+)\b")
+# Shorter paragraphs are headings, which say nothing of their own. Texts of up to so many words are also compared as a whole.
+_LEAST_WORDS, _SHORT_TEXT = 8, 300
+
+
+def _notices() -> Iterator[tuple[str, str]]:
+    """Licence identifiers with the wordings by which works refer to a licence."""
+    yield "MIT", "Released under the MIT License."
+    yield "MIT", "This software is licensed under the MIT License."
+    yield "Apache-2.0", "Licensed under the Apache License, Version 2.0."
+    yield "Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    yield "BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    yield "BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    yield "MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    yield "MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License."
+    for short, family, version in (
+        ("GPL", "", "3"), ("GPL", "", "2"), ("GPL", "", "1"), ("LGPL", "Lesser ", "3"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Library ", "2"), ("AGPL", "Affero ", "3"),
+    ):
+        name, terms = f"{short}-{version if '.' in version else version + '.0'}", f"GNU {family}General Public License"
+        yield name, f"This work is licensed under the {terms}, version {version}."
+        yield name, f"This program is free software: you can redistribute it and/or modify it under the terms of the {terms} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+        yield name, f"This program is free software; you can redistribute it and/or modify it under the terms of the {terms} version {version} as published by the Free Software Foundation."
+    for kind in ("", "-SA", "-NC", "-ND", "-NC-SA", "-NC-ND"):
+        long = kind.replace("SA", "ShareAlike").replace("NC", "NonCommercial").replace("ND", "NoDerivatives")
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"), ("1.0", "Generic")):
+            yield f"CC-BY{kind}-{version}", f"This work is licensed under a Creative Commons Attribution{long} {version} {scope} License."
+            yield f"CC-BY{kind}-{version}", f"Licensed under CC BY{kind} {version}."
+
+
+def _texts() -> Iterator[tuple[str, str]]:
+    """Licence identifiers with all paragraphs of the licences, and with the whole of short ones."""
+    for file in sorted((files("opsframe.llm") / "license_texts").iterdir(), key=lambda file: file.name):
+        text, name = file.read_text(encoding="utf-8"), file.name.removesuffix(".txt")
+        if len(words_of(text)) <= _SHORT_TEXT:
+            yield name, text
+        yield from ((name, part) for part in re.split(r"\n\s*\n", text) if len(words_of(part)) >= _LEAST_WORDS)
+
+
+def words_of(text: str) -> list[str]:
+    """The words that ``normalised`` leaves of a template."""
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+TEMPLATES = (*_notices(), *_texts())
 
 _INDEX = pa.schema({
-    "license": pa.string(), "rank": pa.int32(), "pairs": pa.list_(pa.string()), "slack": pa.int32(), "first": pa.string(), "second": pa.string(),
+    "license": pa.string(), "also": pa.list_(pa.string()), "family": pa.list_(pa.string()), "versions": pa.list_(pa.string()), "rank": pa.int32(), "pairs": pa.list_(pa.string()), "slack": pa.int32(), "first": pa.string(), "second": pa.string(),
     "offset": pa.int32(), "before": pa.string(),
 })
 
@@ -69,12 +103,16 @@ def telling_pairs(pairs: list[str], least: float) -> set[str]:
 
 def _index(spark: SparkSession, templates: tuple[tuple[str, str], ...], least: float) -> DataFrame:
     """One row per telling pair of each template, with its ``offset`` and the word before it if that begins a telling pair too."""
-    rows = []
-    for rank, (name, wording) in enumerate(templates):
-        words = re.findall(r"[^\W_]+", wording.lower())
+    rows, named = [], {}
+    for name, wording in templates:
+        names = named.setdefault(tuple(words_of(wording)), [])
+        if name not in names:
+            names.append(name)
+    for rank, (words, (name, *also)) in enumerate(named.items()):
         pairs = [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
         telling = telling_pairs(pairs, least) if pairs else ()
-        shared = {"license": name, "rank": rank, "pairs": pairs, "slack": ceil(2 * (1 - least) / least * len(pairs))}
+        marks = {"family": [p for p in FAMILY if p in pairs], "versions": sorted(set(_VERSION.findall(" ".join(words))))}
+        shared = marks | {"license": name, "also": also, "rank": rank, "pairs": pairs, "slack": ceil(2 * (1 - least) / least * len(pairs))}
         for at, pair in enumerate(pairs):
             if pair in telling:
                 before = words[at - 1] if at and pairs[at - 1] in telling else None
@@ -128,14 +166,14 @@ def _apart(found: Column) -> Column:
 
 
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8, text: str = "text") -> DataFrame:
-    """One row per licence notice: the other columns of ``docs``, ``unit``, ``position``, ``license``, ``dice`` and
-    ``notice`` (the words found).
+    """One row per licence notice: the other columns of ``docs``, ``unit``, ``position``, ``license``, ``also`` (other
+    licences that have this very wording), ``dice`` and ``notice`` (the words found).
 
     ``unit`` is ``line`` for a notice within one line and else ``paragraph``; ``position`` is the number of the line or
     paragraph in which the notice begins, from 0. ``least`` is the smallest coefficient that counts. Between equally good
     templates the first one wins.
     """
-    names = [c for c in docs.columns if c not in (text, "unit", "position", "license", "dice", "notice")]
+    names = [c for c in docs.columns if c not in (text, "unit", "position", "license", "also", "dice", "notice")]
     own = F.struct(*names) if names else F.lit(None)
     rows = docs.select(own.alias("own"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
     words = rows.select("*", _once(F.split(normalised(F.col("text")), " ")).alias("words"))
@@ -162,6 +200,10 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
         (F.size(F.array_distinct(word_pairs(F.col("notice")))) + F.size(F.array_distinct("pairs"))).alias("all"),
     )))).filter(2 * F.col("both") >= least * F.col("all"))
 
+    # Near-equal wordings of one family differ in few words, and these decide.
+    family = F.array_sort(F.array_intersect(F.array(*map(F.lit, FAMILY)), word_pairs(F.col("notice"))))
+    counted = counted.filter((family == F.array_sort("family")) & (F.size(F.array_except("versions", "notice")) == 0))
+
     start, end = F.col("low") + F.col("run.start"), F.col("low") + F.col("run.end")
     line = _part_of(start, F.col("text"), r"\n")
     within = line == _part_of(end, F.col("text"), r"\n")
@@ -169,8 +211,8 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
         (2 * F.col("both") - least * F.col("all")).alias("common"), (-F.col("rank")).alias("order"), start.alias("start"), (end + 1).alias("end"),
         F.when(within, "line").otherwise("paragraph").alias("unit"),
         F.when(within, line).otherwise(_part_of(start, F.col("text"), r"\n[ \t\r]*\n")).alias("position"),
-        "license", (2 * F.col("both") / F.col("all")).alias("dice"), F.array_join("notice", " ").alias("notice"),
+        "license", "also", (2 * F.col("both") / F.col("all")).alias("dice"), F.array_join("notice", " ").alias("notice"),
     ).alias("found"), "own")
     best = found.groupBy("row").agg(F.first("own").alias("own"), F.sort_array(F.collect_list("found"), asc=False).alias("found"))
     kept = best.select("own", F.explode(_apart(F.col("found"))).alias("found"))
-    return kept.select(*(F.col("own")[n].alias(n) for n in names), "found.unit", "found.position", "found.license", "found.dice", "found.notice")
+    return kept.select(*(F.col("own")[n].alias(n) for n in names), "found.unit", "found.position", "found.license", "found.also", "found.dice", "found.notice")

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -188,6 +189,17 @@ def test_notices_among_other_words(spark):
     assert found[0].notice == "released under the mit license"
 
 
+def test_near_equal_licences(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {name: (files("opsframe.llm") / "license_texts" / f"{name}.txt").read_text() for name in ("BSD-2-Clause", "BSD-3-Clause", "Unlicense", "MIT")}
+    texts |= {"GPL-2.0": gnu.format("General Public License", 2), "LGPL-2.1": gnu.format("Lesser General Public License", 2.1), "AGPL-3.0": gnu.format("Affero General Public License", 3)}
+    texts |= {"CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.", "GPL-3.0": "Each contributor grants you a non-exclusive, worldwide, royalty-free patent license under the contributor's essential patent claims, to make, use, sell, offer for sale, import and otherwise run, modify and propagate the contents of its contributor version."}
+    found = find_licenses(spark.createDataFrame(list(texts.items()), "name string, text string")).collect()
+    assert sorted((r.name, r.name in (r.license, *r.also)) for r in found) == sorted((name, True) for name in texts)
+    assert all(r.license == r.name for r in found if r.name != "GPL-3.0")
+    assert find_licenses(spark.createDataFrame([("Licensed under CC BY-XX 9.0.",)], "text string")).isEmpty()
+
+
 def test_page_layout():
     page = "<title>t</title><p>a<p hidden>no<p>b<ul><li>x<li>y<ol start=3><li>q</ol></ul><table><tr><td>1<td>two<tr><td>333<td>4</table><pre> k\n  l</pre>z<br>1 < 2 &amp; 3"
     assert page_text(page) == "a\n\nb\n\n- x\n- y\n  3. q\n\n1   | two\n333 | 4\n\n k\n  l\n\nz\n1 < 2 & 3"
