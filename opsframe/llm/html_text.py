@@ -51,7 +51,9 @@ _P_BOUNDS = frozenset(("td", "th", "caption", "button", "object", "table"))
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S
 )
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _SPACE = re.compile(r"[ \t\r\n\f]+")
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in RAW}
 
@@ -63,6 +65,26 @@ class Element:
         self.name, self.shown, self.start, self.children = name, shown, start, []
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Names and values of a tag's attributes; of repeated names, the first counts."""
+    found = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _hides(attributes: dict[str, str]) -> bool:
+    """Whether an element is hidden; a ``display`` in its style overrules the attribute ``hidden``."""
+    style: dict[str, tuple[bool, str]] = {}
+    for declaration in _CSS_COMMENT.sub("", attributes.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, mark, _ = value.partition("!")
+        if bool(mark) >= style.get(name.strip(), (False,))[0]:
+            style[name.strip()] = bool(mark), value.strip()
+    display, visibility = (style.get(name, (False, ""))[1] for name in ("display", "visibility"))
+    return display == "none" or visibility in ("hidden", "collapse") or (not display and "hidden" in attributes)
+
+
 def build_tree(html: str) -> Element:
     """The elements and texts of a page, with omitted end tags put in."""
     root = Element("#page")
@@ -97,9 +119,9 @@ def build_tree(html: str) -> Element:
             close(frozenset(("p",)), _P_BOUNDS)
         if name in CLOSES:
             close(*CLOSES[name])
-        attributes = found[3]
-        start = re.search(r"""start\s*=\s*["']?(-?\d{1,9})""", attributes) if name == "ol" else None
-        element = Element(name, name not in NEVER_SHOWN and not (attributes and _HIDDEN.search(attributes)), int(start[1]) if start else 1)
+        attributes = _attributes(found[3]) if found[3] and (name == "ol" or _MAY_HIDE.search(found[3])) else {}
+        start = re.match(r"\s*(-?\d{1,9})", attributes.get("start", ""))
+        element = Element(name, name not in NEVER_SHOWN and not (attributes and _hides(attributes)), int(start[1]) if start else 1)
         open_[-1].children.append(element)
         if name in RAW:
             end = _RAW_END[name].search(html, at)

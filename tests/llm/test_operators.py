@@ -205,3 +205,11 @@ def test_page_layout():
     assert page_text(page) == "a\n\nb\n\n- x\n- y\n  3. q\n\n1   | two\n333 | 4\n\n k\n  l\n\nz\n1 < 2 & 3"
     assert page_text(None) == page_text("") == "" and page_text("<p " * 3000) != ""
     assert page_text("<ul><li>" * 150 + "deep").endswith("deep")
+
+
+def test_only_hidden_elements_are_left_out():
+    shown = ('class="nav hidden md:block"', 'title="The hidden cost of x"', 'style="overflow: hidden !important"', "data-style='display:none'", 'hidden style="display: block"')
+    for attributes in shown:
+        assert page_text(f"<body {attributes}>a</body>") == "a"
+    for attributes in ("hidden", 'id=x HIDDEN=""', "style='color: red; DISPLAY : none !important; display: block'", 'style="visibility:hidden"', "style=display:none"):
+        assert page_text(f"<p {attributes}>a</p>b") == "b"
