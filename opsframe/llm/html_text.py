@@ -45,6 +45,9 @@ CLOSES = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), (_TABLE_PARTS, frozenset(("table",)))),
     "option": (frozenset(("option",)), frozenset(("select", "datalist"))),
 }
+_CELLS = frozenset(("td", "th", "caption"))
+# Inside these, only parts of the table have a place of their own.
+_GRID = frozenset(("table", "thead", "tbody", "tfoot", "tr"))
 _P_CLOSERS = BLOCKS - {"html", "body", "dd", "dt", "li", "legend", "summary"} | {"li", "dd", "dt"}
 _P_BOUNDS = frozenset(("td", "th", "caption", "button", "object", "table"))
 
@@ -109,9 +112,11 @@ def build_tree(html: str) -> Element:
         if not name:
             continue
         if found[1]:
-            if any(x.name == name for x in open_[1:]):
-                while open_.pop().name != name:
-                    pass
+            # An end tag in a cell does not end what the table stands in.
+            bounds = () if name == "table" else ("table",) if name in _TABLE_PARTS else _CELLS | {"table"}
+            at_end = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].name == name or open_[i].name in bounds), 0)
+            if at_end and open_[at_end].name == name:
+                del open_[at_end:]
             elif name == "p":
                 open_[-1].children.append(Element("p"))
             continue
@@ -119,6 +124,11 @@ def build_tree(html: str) -> Element:
             close(frozenset(("p",)), _P_BOUNDS)
         if name in CLOSES:
             close(*CLOSES[name])
+        if name in _TABLE_PARTS:
+            # what stands open between the parts of a table ends where the next part begins
+            part = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].name in _GRID or open_[i].name in _CELLS), 0)
+            if part and open_[part].name in _GRID:
+                del open_[part + 1 :]
         attributes = _attributes(found[3]) if found[3] and (name == "ol" or _MAY_HIDE.search(found[3])) else {}
         start = re.match(r"\s*(-?\d{1,9})", attributes.get("start", ""))
         element = Element(name, name not in NEVER_SHOWN and not (attributes and _hides(attributes)), int(start[1]) if start else 1)
@@ -128,7 +138,7 @@ def build_tree(html: str) -> Element:
             element.children.append(html[at : end.start() if end else len(html)])
             at = end.start() if end else len(html)
             open_.append(element)
-        elif name not in VOID and len(open_) < DEPTH:
+        elif name not in VOID and len(open_) < DEPTH and not (name == "form" and open_[-1].name in _GRID):
             open_.append(element)
     if at < len(html):
         open_[-1].children.append(html[at:])
@@ -244,17 +254,25 @@ def _rows(element: Element) -> Iterator[Element]:
                 yield child
 
 
+def _outside(element: Element) -> Iterator[str | Element]:
+    """What stands in a table but in none of its cells."""
+    for child in element.children:
+        if isinstance(child, str) or child.name not in _TABLE_PARTS:
+            yield child
+        elif child.shown and child.name in _GRID:
+            yield from _outside(child)
+
+
 def _table(element: Element) -> list[str]:
-    """The table's rows with cells padded to the width of their column."""
-    before, grid = [], []
+    """The table's rows with cells padded to the width of their column, after all that stands outside the cells."""
+    before, grid = _lines(list(_outside(element))), []
     for row in _rows(element):
         if row.name == "tr":
             cells = [_lines(x.children) or [""] for x in row.children if isinstance(x, Element) and x.shown and x.name in ("td", "th")]
             for line in range(max(map(len, cells), default=0)):
                 grid.append([cell[line] if line < len(cell) else "" for cell in cells])
-        else:
+        elif row.name in _CELLS:
             before += _lines([row])
-    before += _lines([x for x in element.children if isinstance(x, str)])
     widths = [max(_width(row[i]) for row in grid if i < len(row)) for i in range(max(map(len, grid), default=0))]
     return before + [" | ".join(x + " " * (w - _width(x)) for x, w in zip(row, widths, strict=False)).rstrip() for row in grid]
 

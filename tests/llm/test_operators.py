@@ -213,3 +213,9 @@ def test_only_hidden_elements_are_left_out():
         assert page_text(f"<body {attributes}>a</body>") == "a"
     for attributes in ("hidden", 'id=x HIDDEN=""', "style='color: red; DISPLAY : none !important; display: block'", 'style="visibility:hidden"', "style=display:none"):
         assert page_text(f"<p {attributes}>a</p>b") == "b"
+
+
+def test_all_text_of_tables_is_kept():
+    assert page_text("<table><tr><form><td>a</td><td>b</td></form></tr></table>c") == "a | b\n\nc"
+    assert page_text("<form><table><tr><form><td>a</div></form><td>b</form></table>c</form>") == "a | b\n\nc"
+    assert page_text("<table>v<tbody>w<tr>x<b>y</b><td>a<td>b<tr><div>z<td>c</table>") == "vwxy\nz\na | b\nc"
