@@ -25,7 +25,10 @@ DEPTH = 200
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
-NEVER_SHOWN = frozenset("head script style template noscript title iframe object svg math datalist noembed noframes audio video canvas select".split())
+NEVER_SHOWN = frozenset("head script style template noscript title iframe object datalist noembed noframes audio video canvas".split())
+# Drawings and formulas are shown, but for their descriptions and the parts that are only drawn where others refer to them.
+FOREIGN = frozenset(("svg", "math"))
+FOREIGN_UNSEEN = frozenset("title desc defs metadata symbol clippath mask pattern marker annotation annotation-xml".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table ul".split()
@@ -62,10 +65,10 @@ _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in RAW}
 
 
 class Element:
-    __slots__ = ("children", "name", "shown", "start")
+    __slots__ = ("attributes", "children", "name", "shown", "start")
 
-    def __init__(self, name: str, shown: bool = True, start: int = 1):
-        self.name, self.shown, self.start, self.children = name, shown, start, []
+    def __init__(self, name: str, shown: bool = True, start: int = 1, attributes: dict[str, str] | None = None):
+        self.name, self.shown, self.start, self.attributes, self.children = name, shown, start, attributes or {}, []
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -129,10 +132,15 @@ def build_tree(html: str) -> Element:
             part = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].name in _GRID or open_[i].name in _CELLS), 0)
             if part and open_[part].name in _GRID:
                 del open_[part + 1 :]
-        attributes = _attributes(found[3]) if found[3] and (name == "ol" or _MAY_HIDE.search(found[3])) else {}
+        attributes = _attributes(found[3]) if found[3] and (name in ("ol", "select", "option") or _MAY_HIDE.search(found[3])) else {}
         start = re.match(r"\s*(-?\d{1,9})", attributes.get("start", ""))
-        element = Element(name, name not in NEVER_SHOWN and not (attributes and _hides(attributes)), int(start[1]) if start else 1)
+        closed = found[3].endswith("/")
+        foreign = (closed or name in FOREIGN_UNSEEN) and any(x.name in FOREIGN for x in open_) or closed and name in FOREIGN
+        shown = name not in NEVER_SHOWN and not (foreign and name in FOREIGN_UNSEEN) and not (attributes and _hides(attributes))
+        element = Element(name, shown, int(start[1]) if start else 1, attributes)
         open_[-1].children.append(element)
+        if closed and foreign:
+            continue
         if name in RAW:
             end = _RAW_END[name].search(html, at)
             element.children.append(html[at : end.start() if end else len(html)])
@@ -197,6 +205,15 @@ def _render(children: list, page: _Page) -> None:
             page.lines += ["---", ""]
         elif name == "img":
             continue
+        elif name == "select":
+            for option in _options(child):
+                page.text(" ")
+                _render(option.children, page)
+                page.text(" ")
+        elif name == "text":  # a label in a drawing
+            page.text(" ")
+            _render(child.children, page)
+            page.text(" ")
         elif name in ("pre", "textarea"):
             page.end_block(True)
             page.lines += unescape(_plain(child)).removeprefix("\n").rstrip("\n").split("\n")
@@ -226,7 +243,26 @@ def _lines(children: list, item: bool = False) -> list[str]:
     return page.finish()
 
 
+def _options(select: Element) -> list[Element]:
+    """The options that are seen: all of a list box, and the chosen one of a drop-down list, which is the first unless marked."""
+    options, groups = [], [select]
+    while groups:
+        group = groups.pop()
+        if isinstance(group, Element) and group.shown:
+            if group.name == "option":
+                options.append(group)
+            else:
+                groups += reversed(group.children)
+    size = select.attributes.get("size", "").strip()
+    if "multiple" in select.attributes or (size.isdecimal() and int(size) > 1):
+        return options
+    chosen = [x for x in options if "selected" in x.attributes]
+    return chosen[-1:] or [x for x in options if "disabled" not in x.attributes][:1]
+
+
 def _plain(element: Element) -> str:
+    if element.name == "select":
+        return " ".join(map(_plain, _options(element)))
     return "".join(x if isinstance(x, str) else "\n" if x.name == "br" else _plain(x) if x.shown else "" for x in element.children)
 
 

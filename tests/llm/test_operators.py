@@ -219,3 +219,10 @@ def test_all_text_of_tables_is_kept():
     assert page_text("<table><tr><form><td>a</td><td>b</td></form></tr></table>c") == "a | b\n\nc"
     assert page_text("<form><table><tr><form><td>a</div></form><td>b</form></table>c</form>") == "a | b\n\nc"
     assert page_text("<table>v<tbody>w<tr>x<b>y</b><td>a<td>b<tr><div>z<td>c</table>") == "vwxy\nz\na | b\nc"
+
+
+def test_formulas_drawings_and_chosen_options_are_shown():
+    assert page_text("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>") == "x=2"
+    assert page_text("<svg><title/><desc>no</desc><defs><text>no</text></defs><text>a</text><text>b</text></svg>c") == "a b c"
+    assert page_text("<select><option>a<option selected>b</select>c<select><option>d<option>e</select>") == "b c d"
+    assert page_text("<select multiple><option>a<option>b</select>") == "a b"
