@@ -242,10 +242,13 @@ def near_groups(nodes: DataFrame, percent: int, miss: float) -> DataFrame:
 def confirmed_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
     """Links ``(a, b)`` that hold on the full shingle sets and connect all that any link connects."""
     members = _shared(groups.select(F.xxhash64("root").alias("key"), F.col("node").alias("digest"))).join(
-        nodes.select("digest", "doc_id", "n_shingles", "signature"), "digest"
+        nodes.select("digest", "doc_id", "text_key", "n_shingles", "signature"), "digest"
     )
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return _links(members.join(texts, "doc_id"), _linker(width, percent, miss, True))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), _text_key().alias("of_text"), F.col("text").cast("string"))
+    # without ids, copies of a text cannot be told apart, and one is enough
+    texts = texts.filter("id is not null").union(texts.filter("id is null").dropDuplicates(["of_text"]))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("of_text"))
+    return _links(members.join(texts, same).drop("id", "of_text", "text_key"), _linker(width, percent, miss, True))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-4) -> DataFrame:
@@ -256,40 +259,45 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     Returns one row per input row: ``doc_id, n_shingles, component_id, kept, text_key``.
     ``component_id`` is the smallest id in the group, and ``text_key`` tells apart the texts of a repeated id.
     """
+    return _grouped(docs, width, percent, miss).drop("root")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int, miss: float = 1e-4) -> DataFrame:
+    """The rows of ``near_duplicates`` with the ``root`` of their group, which also tells apart groups without any id."""
     work_dir(docs.sparkSession)
     drawn = sketches(docs, width).checkpoint()
     filled = drawn.filter("n_shingles > 0")
     nodes = (
         filled.groupBy("digest")
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "n_shingles", "bands", "signature")).alias("one"))
-        .select("digest", "one.doc_id", "one.n_shingles", "one.bands", "one.signature")
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "n_shingles", "bands", "signature")).alias("one"))
+        .select("digest", "one.doc_id", "one.text_key", "one.n_shingles", "one.bands", "one.signature")
         .checkpoint()
     )
     groups = near_groups(nodes, percent, miss)
     roots = connected_components(confirmed_links(docs, nodes, groups, width, percent, miss))
     grouped = nodes.select("digest", "doc_id").join(roots, nodes.digest == roots.node, "left").select("digest", "doc_id", F.coalesce("root", "digest").alias("root"))
     firsts = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(firsts, "root").select("digest", "component_id").checkpoint()
+    named = grouped.join(firsts, "root").select("digest", "root", "component_id").checkpoint()
     return drawn.join(named, "digest", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.col("doc_id").eqNullSafe(F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))).alias("kept"),
-        "text_key",
+        "text_key", "root",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group, the one with the smallest id, and return its row unchanged."""
-    grouped = near_duplicates(docs, width, percent).checkpoint()
+    grouped = _grouped(docs, width, percent).checkpoint()
     in_groups = grouped.filter("n_shingles > 0")
     # Under a repeated id, several rows or texts of one group may carry the smallest id: all but one of them go too.
     key = F.struct("doc_id", "text_key")
-    extra = in_groups.filter("kept").groupBy("component_id").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("rows")).filter("rows > 1")
-    others = in_groups.join(extra.select("component_id", "first"), "component_id").filter(F.col("kept") & (key != F.col("first")))
+    extra = in_groups.filter("kept").groupBy("root").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    others = in_groups.join(extra.select("root", "first"), "root").filter(F.col("kept") & (key != F.col("first")))
     dropped = in_groups.filter("not kept").select("doc_id", "text_key").union(others.select("doc_id", "text_key")).distinct()
     name = unused_name(docs, "text_key")
     keyed = docs.withColumn(name, _text_key())
-    left = keyed.join(dropped, (keyed.doc_id == dropped.doc_id) & (keyed[name] == dropped.text_key), "left_anti")
+    left = keyed.join(dropped, keyed.doc_id.eqNullSafe(dropped.doc_id) & (keyed[name] == dropped.text_key), "left_anti")
     if in_groups.filter("kept").groupBy("doc_id", "text_key").count().filter("count > 1").isEmpty():
         return left.drop(name)
     filled = F.length(F.trim(F.coalesce("text", F.lit("")))) > 0

@@ -226,3 +226,11 @@ def test_formulas_drawings_and_chosen_options_are_shown():
     assert page_text("<svg><title/><desc>no</desc><defs><text>no</text></defs><text>a</text><text>b</text></svg>c") == "a b c"
     assert page_text("<select><option>a<option selected>b</select>c<select><option>d<option>e</select>") == "b c d"
     assert page_text("<select multiple><option>a<option>b</select>") == "a b"
+
+
+def test_documents_without_id_are_grouped_too(spark):
+    near = lambda seed: (" ".join(_words(seed, 120)), " ".join([*_words(seed, 120)[:-1], "changed"]))
+    (a, b), (c, d) = near(5), near(6)
+    rows = [(1, a), (None, a), (None, b), (None, c), (None, c), (None, d)]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert len(left) == 2 and (1, a) in left and {r.text for r in left} - {a} < {c, d}
