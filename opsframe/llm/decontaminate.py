@@ -1,10 +1,10 @@
 """Benchmark decontamination: find word windows of test items in documents, and remove the spans or the documents.
 
 Words are runs of ASCII digits, ASCII letters (lower-cased) and non-ASCII characters. Every run of ``width``
-consecutive words of a test item is a window; an item of fewer words is one window. The windows' hashes are
-broadcast in blocks of at most ``BLOCK_BYTES`` of item text, and each block is one more narrow pass over the
-documents, so a large benchmark costs passes, never memory, and documents are never shuffled. A hash hit is
-verified on the words themselves.
+consecutive words of a test item is a window; an item of fewer words is one window. Items are broadcast in blocks of
+about ``BLOCK_BYTES`` of text; a worker needs up to ten times that for a block's window hashes. Each further block
+is a pass of its own over the stored documents, so a large benchmark costs passes, not memory, and documents are
+never shuffled. A hash hit is verified on the words themselves.
 
 Null and empty texts have no words, as documents and as items. Repeated items count once, and items without an
 id still mark spans but are not listed. Rows and other columns of the documents are returned as they are.
@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 
 from opsframe.llm.columns import unused_name
 from opsframe.llm.words import run_hashes, slices, text_bytes, word_hashes
+from opsframe.session import work_dir
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
 _WORD_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100))
 _TO_WORDS = bytes(c if c in _WORD_BYTES else 0x20 for c in bytes(range(256)).lower())
@@ -36,33 +37,56 @@ def split_words(text: bytes | None) -> list[bytes]:
 
 
 class _Windows:
-    """The windows of one block of items, by length and hash."""
+    """The windows of one block of items: hashes in order, by length, each with its item and its first word there."""
 
     def __init__(self, items: list[tuple[str | None, bytes]], width: int):
-        self.by_length: dict[int, tuple[np.ndarray, dict[int, dict[tuple[bytes, ...], set]]]] = {}
-        found: dict[int, dict[int, dict]] = {}
+        self.names: list[str | None] = []
+        self.texts: list[bytes] = []  # words joined by blanks
+        self.edges: list[np.ndarray] = []  # where each word starts, and the text's length plus one
+        found: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for item, text in items:
             words = split_words(text)
-            length = min(width, len(words))
-            for start, key in enumerate(run_hashes(word_hashes(words), width).tolist()):
-                found.setdefault(length, {}).setdefault(key, {}).setdefault(tuple(words[start : start + length]), set()).add(item)
-        for length, windows in found.items():
-            self.by_length[length] = np.sort(np.fromiter(windows, np.uint64, len(windows))), windows
+            if words:
+                keys = run_hashes(word_hashes(words), width)
+                found.setdefault(min(width, len(words)), []).append((keys, np.full(len(keys), len(self.names), np.int32), np.arange(len(keys), dtype=np.int32)))
+                self.names.append(item)
+                self.texts.append(b" ".join(words))
+                self.edges.append(np.cumsum([0, *(len(word) + 1 for word in words)], dtype=np.int32))
+        self.by_length: dict[int, tuple[np.ndarray, ...]] = {}
+        for length in list(found):
+            keys, owners, starts = (np.concatenate(part) for part in zip(*found.pop(length), strict=True))
+            order = np.argsort(keys)
+            self.by_length[length] = keys[order], owners[order], starts[order]
+
+    def owners(self, length: int, key: np.uint64, window: bytes) -> set:
+        """The items that contain a window."""
+        keys, items, starts = self.by_length[length]
+        found = set()
+        for at in range(int(np.searchsorted(keys, key)), int(np.searchsorted(keys, key, "right"))):
+            item, start = int(items[at]), int(starts[at])
+            edges = self.edges[item]
+            if self.texts[item][edges[start] : edges[start + length] - 1] == window:
+                found.add(self.names[item])
+        return found
 
     def scan(self, words: list[bytes], hashes: np.ndarray, hit: np.ndarray) -> set:
         """Mark the words inside windows; return the ids of the items they come from."""
         items: set = set()
-        for length, (keys, windows) in self.by_length.items():
+        for length, (keys, _, _) in self.by_length.items():
             if len(words) < length:
                 continue
             runs = run_hashes(hashes, length)
             at = np.searchsorted(keys, runs)
             at[at == len(keys)] = 0
+            known: dict[bytes, bool] = {}  # a text may repeat a window many times
             for start in np.flatnonzero(keys[at] == runs).tolist():
-                owners = windows[int(runs[start])].get(tuple(words[start : start + length]))
-                if owners:
-                    hit[start : start + length] = True
+                window = b" ".join(words[start : start + length])
+                if window not in known:
+                    owners = self.owners(length, runs[start], window)
+                    known[window] = bool(owners)
                     items |= owners
+                if known[window]:
+                    hit[start : start + length] = True
         return items
 
 
@@ -97,13 +121,8 @@ def _scanner(blocks, width: int, text: str, names: tuple[str, str, str]):
     return scan
 
 
-def contaminated_spans(
-    docs: DataFrame, benchmark: DataFrame, width: int = 10, text: str = "text", names: tuple[str, str, str] = ("n_words", "hit_spans", "hit_items")
-) -> DataFrame:
-    """Add ``n_words``, ``hit_spans`` (word positions, end exclusive) and ``hit_items`` (sorted item ids) to documents.
-
-    ``benchmark`` has ``item_id`` and ``text``. ``names`` are those of the added columns; they replace columns so named.
-    """
+def _scanned(docs: DataFrame, benchmark: DataFrame, width: int, text: str, names: tuple[str, str, str], finish=None) -> DataFrame:
+    """Documents with the columns ``names``. ``finish`` takes the last block's batches in the same Python step."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string").cast("binary").alias("text")).filter("length(text) > 0").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     found = docs.withColumns({
@@ -113,26 +132,37 @@ def contaminated_spans(
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         shared = docs.sparkSession.sparkContext.broadcast([(r[0], bytes(r[1])) for r in part.toLocalIterator()])
-        found = found.mapInArrow(_scanner(shared, width, text, names), found.schema)
+        scan = _scanner(shared, width, text, names)
+        if block < blocks - 1:
+            # Stored, so that no worker holds the windows of two blocks.
+            work_dir(docs.sparkSession)
+            found = found.mapInArrow(scan, found.schema).checkpoint()
+        elif finish:
+            found = found.mapInArrow(lambda batches, scan=scan: finish(scan(batches)), docs.schema)
+        else:
+            found = found.mapInArrow(scan, found.schema)
     return found
 
 
-def _cut(batches: Iterator[pa.RecordBatch], text: str, hit_spans: str) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, text):
-        kept = []
-        for value, spans in zip(text_bytes(batch, text), batch.column(hit_spans).to_pylist(), strict=True):
-            if spans:
-                # Word positions as byte positions: a word starts where a word byte follows another one.
-                is_word = np.frombuffer(value.translate(_TO_WORDS), np.uint8) != 0x20
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], is_word.view(np.int8), [0]])))
-                starts, ends, parts, at = edges[::2], edges[1::2], [], 0
-                for span in spans:
-                    parts.append(value[at : starts[span["start"]]])
-                    at = ends[span["end"] - 1]
-                value = b"".join([*parts, value[at:]])
-            kept.append(value)
-        place = batch.schema.get_field_index(text)
-        yield batch.set_column(place, batch.schema.field(place), pa.array(kept, pa.binary()).cast(batch.schema.field(place).type))
+def contaminated_spans(
+    docs: DataFrame, benchmark: DataFrame, width: int = 10, text: str = "text", names: tuple[str, str, str] = ("n_words", "hit_spans", "hit_items")
+) -> DataFrame:
+    """Add ``n_words``, ``hit_spans`` (word positions, end exclusive) and ``hit_items`` (sorted item ids) to documents.
+
+    ``benchmark`` has ``item_id`` and ``text``. ``names`` are those of the added columns; they replace columns so named.
+    """
+    return _scanned(docs, benchmark, width, text, names)
+
+
+def _without_spans(value: bytes, spans: list[dict]) -> bytes:
+    # Word positions as byte positions: a word starts where a word byte follows another one.
+    is_word = np.frombuffer(value.translate(_TO_WORDS), np.uint8) != 0x20
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], is_word.view(np.int8), [0]])))
+    starts, ends, parts, at = edges[::2], edges[1::2], [], 0
+    for span in spans:
+        parts.append(value[at : starts[span["start"]]])
+        at = ends[span["end"] - 1]
+    return b"".join([*parts, value[at:]])
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, most_hit: float = 0.5, text: str = "text") -> DataFrame:
@@ -141,7 +171,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10, most_h
     Returns the columns of ``docs``; texts without a hit are unchanged, byte for byte.
     """
     n_words, hit_spans, hit_items = names = tuple(unused_name(docs, name) for name in ("n_words", "hit_spans", "hit_items"))
-    found = contaminated_spans(docs, benchmark, width, text, names)
-    hit = F.aggregate(hit_spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    found = found.filter(hit <= most_hit * F.col(n_words)).drop(n_words, hit_items)
-    return found.mapInArrow(lambda batches: _cut(batches, text, hit_spans), found.schema).select(*docs.columns)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans, words = batch.column(hit_spans).to_pylist(), batch.column(n_words).to_pylist()
+            kept = [sum(s["end"] - s["start"] for s in own) <= most_hit * n for own, n in zip(spans, words, strict=True)]
+            place = batch.schema.get_field_index(text)
+            if any(spans):
+                texts = [_without_spans(v, own) if own and keep else v for v, own, keep in zip(text_bytes(batch, text), spans, kept, strict=True)]
+                batch = batch.set_column(place, batch.schema.field(place), pa.array(texts, pa.binary()).cast(batch.schema.field(place).type))
+            yield batch.drop_columns([*names]).filter(pa.array(kept, pa.bool_()))
+
+    return _scanned(docs, benchmark, width, text, names, cut)

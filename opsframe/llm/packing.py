@@ -16,88 +16,22 @@ A null or empty text is a document of the end token alone. Rows may repeat; each
 
 from __future__ import annotations
 
-import json
-import os
-import re
-from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from opsframe.llm.words import slices
+from opsframe.llm.columns import unused_name
+from opsframe.llm.tokens import encoded, read_model
 from opsframe.session import work_dir
 
-# A token id is four bytes, little-endian on every machine Spark supports here.
-# Parts of words memoized per worker, and the longest such part:
-_MEMO_PARTS, _MEMO_LENGTH = 600_000, 64
-
-# Lower-case letters and numbers among the characters of simple texts, for patterns that name them by property:
-_LETTERS, _NUMBERS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u017f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
-
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
-
-
-class _Encoder:
-    """Token ids of texts, as bytes.
-
-    The tokenizer lower-cases a text, splits it by a pattern, and merges letters within each part. Parts repeat far more
-    than texts do, so texts of Latin letters, digits and signs are split here, and each part is merged once. Texts with
-    other letters, or with anything like a special token, go through the whole tokenizer.
-    """
-
-    def __init__(self, model: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
-
-        self.whole, self.merges = Tokenizer.from_str(model), Tokenizer.from_str(model)
-        self.merges.normalizer = normalizers.Sequence([])
-        self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        pattern = json.loads(model)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.split = re.compile(pattern.replace(r"\p{L}", _LETTERS).replace(r"\p{N}", _NUMBERS)).findall
-        # Composed letters whose lower case does not depend on their neighbours, and signs.
-        self.simple = re.compile("[\\t-\\r -~\u00a1-\u017f\u2010-\u2027\u2030-\u205e\u20ac]*").fullmatch
-        self.parts: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.split(text.lower()) if "<|" not in text and self.simple(text) else None for text in texts]
-        if len(self.parts) > _MEMO_PARTS:
-            self.parts.clear()
-        new = list(set().union(*filter(None, split)).difference(self.parts))
-        for part, found in zip(new, self.merges.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.parts[part] = array("I", found.ids).tobytes()
-        encoded = [
-            array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes() if parts is None else b"".join(map(self.parts.__getitem__, parts))
-            for text, parts in zip(texts, split, strict=True)
-        ]
-        for part in new:
-            if len(part) > _MEMO_LENGTH:
-                del self.parts[part]
-        return encoded
-
-
-def _tokenizer(model, size: int, end_id: int):
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, encoder = array("I", [end_id]).tobytes(), _Encoder(model.value)
-        for batch in slices(batches, "text", 4 << 20):
-            encoded = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
-            rows: list[tuple] = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[at : at + 4 * size]
-                    rows.append((doc, piece, at // 4, len(part) // 4, part))
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)],
-                ["doc_id", "piece", "start", "length", "ids"],
-            )
-
-    return tokenize
+_PIECES = (("piece", "integer"), ("start", "long"), ("length", "long"), ("ids", "binary"))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 1) -> DataFrame:
@@ -106,10 +40,26 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id:
     The tokenizer file is read by the driver and sent to the executors; it must be one that drops white space.
     Returns ``doc_id, piece, start, length, ids``; ``ids`` holds little-endian unsigned 32-bit numbers.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(_tokenizer(model, size, end_id), _PIECES)
+    model = docs.sparkSession.sparkContext.broadcast(read_model(tokenizer_file))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in encoded(batches, model.value, end_id):
+            rows = [
+                (row, piece, at // 4, min(len(ids) - at, 4 * size) // 4, ids[at : at + 4 * size])
+                for row, ids in enumerate(found) for piece, at in enumerate(range(0, len(ids), 4 * size))
+            ]
+            row, *columns = zip(*rows, strict=True)
+            types = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                ["doc_id", *(name for name, _ in _PIECES)],
+            )
+
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    schema = StructType([texts.schema["doc_id"]])
+    for name, kind in _PIECES:
+        schema = schema.add(name, kind)
+    return texts.mapInArrow(cut, schema)
 
 
 class _Stock:
@@ -207,42 +157,41 @@ def _places(plan: list[tuple[int, tuple[int, ...]]]) -> dict[int, tuple[np.ndarr
 
 
 def _placer(places):
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, ranks = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
-            sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-            for length in np.unique(lengths).tolist():
-                rows = np.flatnonzero(lengths == length)
-                starts, sequences, offsets, each = places.value[length]
-                run = np.searchsorted(starts, ranks[rows], "right") - 1
-                bins, within = np.divmod(ranks[rows] - starts[run], each[run])
-                sequence[rows], offset[rows] = sequences[run] + bins, offsets[run] + within * length
-            columns = {"sequence_id": pa.array(sequence), "offset": pa.array(offset)}
-            kept = [n for n in batch.schema.names if n != "rank"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *columns.values()], [*kept, *columns])
+    """The sequence and offset of a piece by its length and its rank among pieces of that length."""
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+        lengths, ranks = lengths.to_numpy(), ranks.to_numpy()
+        sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+        for length in np.unique(lengths).tolist():
+            rows = np.flatnonzero(lengths == length)
+            starts, sequences, offsets, each = places.value[length]
+            run = np.searchsorted(starts, ranks[rows], "right") - 1
+            bins, within = np.divmod(ranks[rows] - starts[run], each[run])
+            sequence[rows], offset[rows] = sequences[run] + bins, offsets[run] + within * length
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     return place
 
 
 def pack(pieces: DataFrame, size: int = 4096) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``size``.
+    """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``size``; columns so named are replaced.
 
-    The rows are written to the checkpoint folder first, so that counts and ranks see the same partitions.
-    Leave long columns such as the token ids out, and join them afterwards.
+    The rows are written to the checkpoint folder first, so that counts and ranks see the same partitions. Other
+    columns, such as the token ids, are sorted along with them but never leave the JVM.
     """
     work_dir(pieces.sparkSession)
+    pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
-    stored = pieces.checkpoint().withColumn("part", F.spark_partition_id())
-    counts = stored.groupBy("part", "length").agg(F.count(F.lit(1)).alias("pieces")).checkpoint()
+    part, nth, before, place = (unused_name(pieces, name) for name in ("part", "nth", "before", "place"))
+    stored = pieces.checkpoint().withColumn(part, F.spark_partition_id())
+    counts = stored.groupBy(part, "length").agg(F.count(F.lit(1)).alias("pieces")).checkpoint()
     totals = {row["length"]: row["pieces"] for row in counts.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}
     if not totals:
         return stored.select(*names, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     places = pieces.sparkSession.sparkContext.broadcast(_places(patterns(totals, size)))
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("part", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
-    ranked = (
-        stored.withColumn("nth", F.row_number().over(Window.partitionBy("part", "length").orderBy("part")))
-        .join(before, ["part", "length"])
-        .select(*names, (F.col("before") + F.col("nth") - 1).alias("rank"))
-    )
-    return ranked.mapInArrow(_placer(places), pieces.schema.add("sequence_id", "long").add("offset", "long"))
+    earlier = Window.partitionBy("length").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select(part, "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias(before))
+    ranked = stored.withColumn(nth, F.row_number().over(Window.partitionBy(part, "length").orderBy(part))).join(firsts, [part, "length"])
+    placed = ranked.withColumn(place, _placer(places)("length", F.col(before) + F.col(nth) - 1))
+    return placed.select(*names, f"{place}.sequence_id", f"{place}.offset")

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.llm.decontaminate import contaminated_spans
+from opsframe.llm.fill_in_middle import fill_in_middle, restore_texts
 from opsframe.llm.html_text import extract_text
 from opsframe.llm.licenses import find_licenses
 from opsframe.llm.near_duplicates import near_duplicates
 from opsframe.llm.packing import pack, token_pieces
+from opsframe.llm.product_codes import compress_vectors
 from opsframe.llm.quality import score_quality, train_quality_model
+from opsframe.llm.token_files import read_token_files, write_token_files
 from opsframe.llm.url_filters import judge_urls
 from opsframe.llm.vector_search import nearest_neighbours
 from opsframe.llm.warc import read_warc, write_warc
@@ -37,13 +40,14 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 4096 tokens and report each piece's place and the checksum of its ids.
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The word tokenizer's file in ``tokenizer_dir``, or in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
 
-    ``tokenizer_dir`` holds the tokenizer file; it defaults to the environment variable TOKENIZER_DIR.
-    """
-    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(read_table(spark, root, "documents", ["doc_id", "text"]), model)
+def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens and report each piece's place and the checksum of its ids."""
+    pieces = token_pieces(read_table(spark, root, "documents", ["doc_id", "text"]), tokenizer_file(tokenizer_dir))
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
@@ -90,3 +94,26 @@ def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every page."""
     return extract_text(read_table(spark, root, "pages"))
+
+
+def stored_token_ids(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, and report from the files where each document's ids start, how many there are and their checksum."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(read_table(spark, root, "documents", ["doc_id", "text"]), path, tokenizer_file(tokenizer_dir))
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training, and prove by checksum that each can be put back."""
+    made = fill_in_middle(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return restore_texts(made).drop("text")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Code every embedding by four entries of learned codebooks, with its error and that of all embeddings with its label."""
+    coded, digest = compress_vectors(read_table(spark, root, "embeddings"))
+    coded = coded.checkpoint()
+    errors = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
