@@ -36,9 +36,11 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 4096 tokens."""
-    pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return pack(pieces.drop("ids"))
+    """Tokenize the documents and place their pieces in sequences of 4096 tokens, beside the token ids themselves.
+
+    The ids of one ``sequence_id`` in order of ``offset`` are a whole training sequence.
+    """
+    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
 STAGES = [
