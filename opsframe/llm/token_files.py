@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from opsframe.llm.tokens import read_model, token_ids
-from opsframe.llm.words import slices
+from opsframe.llm.tokens import encoded, read_model
 
 BLOCK_IDS, FILE_BLOCKS = 1 << 18, 64
 
@@ -112,7 +111,7 @@ def _index(docs: list, id_type: pa.DataType, sizes: list[int], firsts: list[int]
     return index + _TAIL.pack(len(index), _MARK, b"\n")[:-1]
 
 
-def _writer(bits: int, blocks: int):
+def _writer(model, end_id: int, bits: int, blocks: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number, id_type = TaskContext.get().partitionId(), 0, pa.null()
         docs, sizes, firsts, offsets, held, n_held = [], [], [0], [0], [], 0
@@ -127,9 +126,9 @@ def _writer(bits: int, blocks: int):
         def index() -> pa.RecordBatch:
             return row(_index(docs, id_type, sizes, firsts, offsets, bits=bits, task=task, number=number))
 
-        for batch in slices(batches, "ids"):
+        for batch, found in encoded(batches, model.value, end_id):
             id_type = batch.column("doc_id").type
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), found, strict=True):
                 docs.append(doc)
                 sizes.append(len(ids) // 4)
                 held.append(ids)
@@ -153,10 +152,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Tokenize ``docs(doc_id, text)``, close each document with ``end_id``, and write all ids as token files under ``path``."""
     from tokenizers import Tokenizer
 
-    largest = max(Tokenizer.from_str(read_model(tokenizer_file)).get_vocab_size(with_added_tokens=True) - 1, end_id, 1)
-    # The hash parts the rows of an id that repeats very often.
-    ordered = token_ids(docs, tokenizer_file, end_id).orderBy("doc_id", F.xxhash64("ids"))
-    written = ordered.mapInArrow(_writer(largest.bit_length(), blocks), "value binary").select(F.col("value").cast("string"))
+    model = read_model(tokenizer_file)
+    bits = max(Tokenizer.from_str(model).get_vocab_size(with_added_tokens=True) - 1, end_id, 1).bit_length()
+    # Texts are sorted rather than ids, as Spark reads the rows twice to find even ranges. The hash parts the rows of an
+    # id that repeats very often.
+    ordered = docs.select("doc_id", F.col("text").cast("string")).orderBy("doc_id", F.xxhash64("text"))
+    write = _writer(docs.sparkSession.sparkContext.broadcast(model), end_id, bits, blocks)
+    written = ordered.mapInArrow(write, "value binary").select(F.col("value").cast("string"))
     written.write.option("lineSep", "\n").option("maxRecordsPerFile", blocks + 1).text(path)
 
 
