@@ -1,6 +1,7 @@
 """Token ids of whole documents, from a tokenizer file.
 
-Python workers keep one tokenizer each, for all their tasks, and a memo of word parts with a bound in bytes.
+Python workers keep one tokenizer each, for all their tasks, and a memo of word parts with a bound in bytes. A null or
+empty text gives the end id alone. The tokenizer must be one that drops white space.
 """
 
 from __future__ import annotations
@@ -13,9 +14,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from opsframe.llm.words import slices
 
@@ -81,24 +79,11 @@ def read_model(tokenizer_file: str) -> str:
 
 
 def encoded(batches: Iterator[pa.RecordBatch], model: str, end_id: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Batches with a ``text`` column, in slices, beside the ids of their texts with ``end_id`` behind."""
+    """Batches with a ``text`` column, in slices, beside the ids of their texts with ``end_id`` behind.
+
+    Ids are little-endian unsigned 32-bit numbers.
+    """
     end = array("I", [end_id]).tobytes()
     for batch in slices(batches, "text", 4 << 20):
         found = worker_encoder(model).encode([text or "" for text in batch.column("text").to_pylist()])
         yield batch, [ids + end for ids in found]
-
-
-def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame:
-    """``doc_id`` and ``ids`` of every row of ``docs(doc_id, text)``, each document closed by ``end_id``.
-
-    ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text gives the end id alone; rows may repeat,
-    ids may have any type or be null, and other columns are ignored. The tokenizer must be one that drops white space.
-    """
-    model = docs.sparkSession.sparkContext.broadcast(read_model(tokenizer_file))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, ids in encoded(batches, model.value, end_id):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    return texts.mapInArrow(encode, StructType([texts.schema["doc_id"]]).add("ids", "binary"))
