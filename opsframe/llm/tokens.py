@@ -19,7 +19,7 @@ from opsframe.llm.words import slices
 
 # A token id is four bytes, little-endian on every machine Spark supports here.
 # Bytes of memoized parts per worker, what a part takes beside its letters and ids, and the longest such part:
-_MEMO_BYTES, _PART_BYTES, _MEMO_LENGTH = 128 << 20, 200, 64
+_MEMO_BYTES, _PART_BYTES, _MEMO_LENGTH = 64 << 20, 200, 64
 
 # Lower-case letters and numbers among the characters of simple texts, for patterns that name them by property:
 _LETTERS, _NUMBERS = "a-zªµºß-öø-ſ", "0-9²³¹¼-¾"
