@@ -64,8 +64,7 @@ def expand_expressions(rules: DataFrame) -> DataFrame:
 def select_points(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Points of each rule's series: equal dims (``exact``) or containing them (``rollup``).
 
-    Rules join on the (namespace, metric) equi-key, broadcast after a size
-    check, so points are never paired with every rule. Equality is tested
+    Rules join on the (namespace, metric) equi-key, so points are never paired with every rule. Equality is tested
     as containment plus equal size, without building text keys.
     """
     r = expand_expressions(normalize_rules(rules)).select(
@@ -126,22 +125,14 @@ def evaluate(values: DataFrame, rules: DataFrame, start: dt.datetime, end: dt.da
     return states_from_breaches(marked)
 
 
-def states_from_breaches(marked: DataFrame, carry: DataFrame | None = None, keep_runs: bool = False,
-                         keep: tuple[str, ...] = ()) -> DataFrame:
+def states_from_breaches(marked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """ALARM/OK/INSUFFICIENT_DATA from per-period breach (``_b``) and silence (``_s``) flags.
 
     The run of breaches ending at a period is its index minus the index of
     the last non-breaching period (a running max over the alarm's periods),
     so run lengths can differ per rule while every frame stays fixed.
-    ``carry`` (alarm, run0, silent0, state0) continues runs and the last
-    state from periods evaluated earlier; without it the alarm starts OK.
-    ``keep`` names further columns to return.
+    An alarm starts OK. ``keep`` names further columns to return.
     """
-    if carry is not None:
-        marked = marked.join(carry.select("alarm", "run0", "silent0", "state0"), "alarm", "left")
-    else:
-        marked = marked.withColumn("run0", F.lit(0)).withColumn("silent0", F.lit(0)).withColumn(
-            "state0", F.lit(None).cast("string"))
     w = Window.partitionBy("alarm").orderBy("period_start")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     i = F.row_number().over(w)
@@ -149,71 +140,20 @@ def states_from_breaches(marked: DataFrame, carry: DataFrame | None = None, keep
     last_quiet = F.max(F.when(~F.col("_b"), F.col("_i"))).over(upto)
     last_heard = F.max(F.when(~F.col("_s"), F.col("_i"))).over(upto)
     runs = indexed.withColumn("_q", last_quiet).withColumn("_h", last_heard)
-    runs = runs.withColumn("_run", F.when(F.col("_q").isNotNull(), F.col("_i") - F.col("_q")).otherwise(
-        F.col("_i") + F.coalesce(F.col("run0"), F.lit(0)))).withColumn(
-        "_silent_run", F.when(F.col("_h").isNotNull(), F.col("_i") - F.col("_h")).otherwise(
-            F.col("_i") + F.coalesce(F.col("silent0"), F.lit(0))))
+    runs = runs.withColumn("_run", F.when(F.col("_q").isNotNull(), F.col("_i") - F.col("_q")).otherwise(F.col("_i"))).withColumn(
+        "_silent_run", F.when(F.col("_h").isNotNull(), F.col("_i") - F.col("_h")).otherwise(F.col("_i")))
     n = F.col("n_periods")
     policy = F.coalesce(F.col("missing"), F.lit("missing"))
     computed = (F.when(F.col("_run") >= n, F.lit(ALARM))
                 .when((policy == "missing") & (F.col("_silent_run") >= n), F.lit(INSUFFICIENT))
                 .otherwise(F.lit(OK)))
     staged = runs.withColumn("_state", F.when(F.col("_s") & (policy == "ignore"), F.lit(None)).otherwise(computed))
-    carried = F.coalesce(F.last("_state", ignorenulls=True).over(upto), F.col("state0"), F.lit(OK))
+    carried = F.coalesce(F.last("_state", ignorenulls=True).over(upto), F.lit(OK))
     eval_ts = F.timestamp_micros(F.unix_micros("period_start") + F.col("period_s").cast("bigint") * 1_000_000)
     cols = ["alarm", "period_start", eval_ts.alias("eval_ts"), "value", carried.alias("state"), *keep]
-    if keep_runs:
-        cols += [F.col("_run").alias("run"), F.col("_silent_run").alias("silent_run")]
     return staged.select(*cols)
 
 
-def rule_grid_span(rules: DataFrame, lo_us: int, hi_us: int, floor_us: int | None = None) -> DataFrame:
-    """Every period of every rule that ends in ``(lo, hi]`` (epoch microseconds), starting at or after ``floor``."""
-    p = F.col("period_s").cast("bigint") * F.lit(1_000_000)
-    first = F.lit(lo_us) - F.pmod(F.lit(lo_us), p)
-    if floor_us is not None:
-        first = F.greatest(first, F.lit(floor_us) + F.pmod(F.lit(0) - F.lit(floor_us), p))
-    last = F.lit(hi_us) - F.pmod(F.lit(hi_us), p) - p
-    starts = F.when(first <= last, F.sequence(first, last, p)).otherwise(F.array().cast("array<bigint>"))
-    return rules.select("*", F.explode(starts).alias("_start")).withColumn(
-        "period_start", F.timestamp_micros("_start")).drop("_start")
-
-
-def evaluate_span(values: DataFrame, rules: DataFrame, lo_us: int, hi_us: int, carry: DataFrame | None) -> DataFrame:
-    """Comparison states for the periods ending in ``(lo, hi]``, continuing from ``carry``."""
-    grid = rule_grid_span(normalize_rules(rules).select("alarm", "period_s", "op", "threshold", "n_periods",
-                                                        "missing"), lo_us, hi_us)
-    filled = grid.join(values, ["alarm", "period_start"], "left")
-    silent = F.col("value").isNull()
-    policy = F.coalesce(F.col("missing"), F.lit("missing"))
-    breach = F.when(~silent, F.coalesce(compare(F.col("op"), F.col("value"), F.col("threshold")), F.lit(False))) \
-        .otherwise(policy == "breaching")
-    return states_from_breaches(filled.withColumn("_b", breach).withColumn("_s", silent), carry, keep_runs=True)
-
-
-def anomaly_band_span(values: DataFrame, rules: DataFrame, lo_us: int, hi_us: int, floor_us: int,
-                      carry: DataFrame | None, longest_s: int, history: int = 60, min_history: int = 10) -> DataFrame:
-    """Band states for the periods ending in ``(lo, hi]``; ``values`` must cover the ``history`` before.
-
-    ``longest_s`` is the longest band period, which sets how far back the history grid reaches.
-    """
-    r = normalize_rules(rules).select("alarm", "period_s", "band_width", "n_periods", "missing")
-    grid = rule_grid_span(r, lo_us - (history + 1) * longest_s * 1_000_000, hi_us, floor_us)
-    filled = grid.join(values, ["alarm", "period_start"], "left")
-    w = Window.partitionBy("alarm").orderBy("period_start").rowsBetween(-history, -1)
-    banded = filled.withColumn("_mean", F.avg("value").over(w)).withColumn(
-        "_sd", F.stddev_samp("value").over(w)).withColumn("_seen", F.count("value").over(w))
-    has_band = F.col("_seen") >= min_history
-    lower = F.when(has_band, F.col("_mean") - F.col("band_width") * F.col("_sd"))
-    upper = F.when(has_band, F.col("_mean") + F.col("band_width") * F.col("_sd"))
-    end_us = F.unix_micros("period_start") + F.col("period_s").cast("bigint") * 1_000_000
-    marked = banded.withColumn("lower", lower).withColumn("upper", upper).withColumn(
-        "_b", F.coalesce((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")), F.lit(False))
-    ).withColumn("_s", F.col("value").isNull()).withColumn("missing", F.lit("notBreaching")).filter(
-        end_us > F.lit(lo_us))
-    return states_from_breaches(marked.drop("_mean", "_sd", "_seen", "lower", "upper"), carry, keep_runs=True)
-
-
 def comparison_rules(rules: DataFrame) -> DataFrame:
     return rules.filter(F.col("op").isin(*COMPARISON_OPS))
 
@@ -242,7 +182,7 @@ def anomaly_band(values: DataFrame, rules: DataFrame, start: dt.datetime, end: d
 
 
 def composite(states: DataFrame, rules: DataFrame, start: dt.datetime, end: dt.datetime,
-              step_s: int = 60, initial: DataFrame | None = None) -> DataFrame:
+              step_s: int = 60) -> DataFrame:
     """Composite ``and`` alarms at every ``step_s`` boundary in ``(start, end]``.
 
     A member's state at a boundary is that of its latest period ending at or
@@ -262,28 +202,24 @@ def composite(states: DataFrame, rules: DataFrame, start: dt.datetime, end: dt.d
         "member", "b").agg(F.max_by("state", "eval_ts").alias("state"))
     w = Window.partitionBy("composite", "member").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
     joined = grid.join(mapped, ["member", "b"], "left")
-    before = F.lit(None).cast("string")
-    if initial is not None:
-        joined = joined.join(initial.select(F.col("alarm").alias("member"), "state0"), "member", "left")
-        before = F.col("state0")
-    carried = joined.withColumn("state", F.coalesce(F.last("state", ignorenulls=True).over(w), before, F.lit(OK)))
+    carried = joined.withColumn("state", F.coalesce(F.last("state", ignorenulls=True).over(w), F.lit(OK)))
     out = carried.groupBy("composite", "b").agg(F.bool_and(F.col("state") == ALARM).alias("_all"))
     return out.select(F.col("composite").alias("alarm"), F.timestamp_micros("b").alias("eval_ts"),
                       F.when(F.col("_all"), F.lit(ALARM)).otherwise(F.lit(OK)).alias("state"))
 
 
-def transitions(states: DataFrame, rules: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-    """One event per state change and per action; the first state is compared with OK (or ``initial``)."""
+def transitions(states: DataFrame, rules: DataFrame) -> DataFrame:
+    """One event per state change and per action; the first state is compared with OK."""
     w = Window.partitionBy("alarm").orderBy("eval_ts")
-    before = F.lit(OK)
-    if initial is not None:
-        states = states.join(initial.select("alarm", "state0"), "alarm", "left")
-        before = F.coalesce(F.col("state0"), F.lit(OK))
-    prev = F.coalesce(F.lag("state").over(w), before)
+    prev = F.coalesce(F.lag("state").over(w), F.lit(OK))
     changes = states.withColumn("old_state", prev).filter(F.col("old_state") != F.col("state"))
-    actions = rules.select("alarm", "actions")
-    return changes.join(actions, "alarm", "left").select(
-        "alarm", "eval_ts", "old_state", F.col("state").alias("new_state"),
+    return with_actions(changes.select("alarm", "eval_ts", "old_state", F.col("state").alias("new_state")), rules)
+
+
+def with_actions(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """State changes with a row for each of their alarm's actions, or one row if it has none."""
+    return changes.join(rules.select("alarm", "actions"), "alarm", "left").select(
+        "alarm", "eval_ts", "old_state", "new_state",
         F.explode_outer(F.when(F.size("actions") > 0, F.col("actions"))).alias("action"))
 
 

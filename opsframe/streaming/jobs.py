@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from opsframe.functions.periods import period_start, ts_lit
+from opsframe.operators import alarms as al
 from opsframe.operators import catalog
 from opsframe.operators import requests as rq
+from opsframe.sources.keyed_table import KeyedTable
 from opsframe.sources.logs import is_json_object, unique_lines
 from opsframe.sources.typed_json import CATALOG_COLUMNS
+from opsframe.streaming import alarm_state as al_state
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -34,14 +38,19 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def late_rows(query: StreamingQuery, name: str = "arrivals") -> int:
-    """Late rows dropped, summed over the progress reports of a finished query."""
-    total = 0
+def dropped_rows(spark: SparkSession, query: StreamingQuery, name: str = "arrivals") -> DataFrame:
+    """Rows that a finished query dropped, by batch: logged too late, and on time but behind the watermark."""
+    found = []
     for progress in query.recentProgress:
-        observed = (progress.get("observedMetrics") or {}).get(name)
-        if observed:
-            total += int(observed.get("late_rows") or 0)
-    return total
+        observed = (progress.observedMetrics or {}).get(name)
+        late = observed["late_rows"] if observed else 0
+        found.append((progress.batchId, int(late or 0), sum(int(x.numRowsDroppedByWatermark) for x in progress.stateOperators)))
+    return spark.createDataFrame(found, "batch_id long, late_rows long, behind_watermark long")
+
+
+def store_dropped_rows(spark: SparkSession, query: StreamingQuery, dest: str) -> None:
+    """Keep a finished run's counts of dropped rows under ``dest``, in a folder of that run."""
+    dropped_rows(spark, query).coalesce(1).write.mode("overwrite").parquet(f"{dest}/run={query.runId}")
 
 
 # ---------------------------------------------------------------- request metrics
@@ -74,11 +83,6 @@ def request_stats_stream(spark: SparkSession, source: str, schema: StructType, s
 
 # ---------------------------------------------------------------- log tails
 
-def _first_copies(rows: DataFrame, key: list[str], within: str) -> DataFrame:
-    """Keep the first arrival of each line; copies delivered within ``within`` are dropped."""
-    return rows.withWatermark("ingested_at", within).dropDuplicatesWithinWatermark(key)
-
-
 LINE_KEY = ["log_stream", "ts", "message"]
 
 
@@ -112,14 +116,14 @@ def dead_letter_reason(stale_after_s: int = 3600) -> Column:
 
 
 def dead_letter_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
-                       group: str = "/fn/posture-collector", redelivery: str = "1 day",
-                       available_now: bool = True) -> StreamingQuery:
-    """Quarantine failed or stale collector records, with per-batch counts.
+                       group: str = "/fn/posture-collector", available_now: bool = True) -> StreamingQuery:
+    """Quarantine failed or stale collector records, with per-batch counts of deliveries.
 
-    Each batch writes ``<sink>/records/batch=<id>`` and ``<sink>/counts/batch=<id>``
-    with overwrite, so a replayed batch neither loses nor repeats a record.
+    Each batch writes ``<sink>/records/batch=<id>`` and ``<sink>/counts/batch=<id>`` with overwrite, so a replayed
+    batch neither loses nor repeats a record. Every delivery of a dead letter is kept, however late it comes;
+    ``read_dead_letters`` returns each record once.
     """
-    rows = _first_copies(file_stream(spark, source, schema).filter(F.col("log_group") == group), LINE_KEY, redelivery)
+    rows = file_stream(spark, source, schema).filter(F.col("log_group") == group)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         dead = batch.select("log_stream", "ts", "ingested_at", "message", dead_letter_reason().alias("reason")).filter(
@@ -134,57 +138,53 @@ def dead_letter_stream(spark: SparkSession, source: str, schema: StructType, sin
     return _start(writer, available_now)
 
 
-def read_dead_letters(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(f"{sink}/records").drop("batch")
+def read_dead_letters(spark: SparkSession, sink: str, source: DataFrame) -> DataFrame:
+    """The quarantined records, each once, judged by its earliest ingestion.
+
+    ``source`` holds all deliveries so far: one that came in time, and so was not quarantined, shows that a later
+    copy is not stale. Only copies of quarantined lines are looked up.
+    """
+    kept = spark.read.parquet(f"{sink}/records").drop("batch")
+    stale = kept.filter(F.col("reason") == "stale").select(*LINE_KEY).distinct()
+    copies = source.join(stale, LINE_KEY, "left_semi").select(*LINE_KEY, "ingested_at")
+    lines = unique_lines(kept.select(*LINE_KEY, "ingested_at").unionByName(copies), LINE_KEY)
+    return lines.withColumn("reason", dead_letter_reason()).filter(F.col("reason").isNotNull()).select(
+        "log_stream", "ts", "ingested_at", "message", "reason")
 
 
 # ---------------------------------------------------------------- catalog changes
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Committed table versions under ``folder`` (those with a success marker)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name))
-    return sorted(out)
-
-
-def latest_catalog(spark: SparkSession, dest: str, base: DataFrame, below: int | None = None) -> DataFrame:
-    """The newest committed catalog version (below a batch id), or the base table."""
-    found = [v for v in _versions(spark, f"{dest}/versions") if below is None or v < below]
-    if not found:
-        return base.select(*CATALOG_COLUMNS)
-    return spark.read.parquet(f"{dest}/versions/{found[-1]:010d}")
+def catalog_table(spark: SparkSession, base: DataFrame, dest: str, buckets: int = 64) -> KeyedTable:
+    """The catalog under ``dest``, which starts from the rows of ``base``."""
+    table = KeyedTable(spark, f"{dest}/table", base.select(*CATALOG_COLUMNS).schema, catalog.KEY, buckets)
+    if not table.versions():
+        table.create(base)
+    return table
 
 
 def catalog_change_stream(spark: SparkSession, source: str, schema: StructType, base: DataFrame, dest: str,
-                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                          checkpoint: str, available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Keep the catalog current as change requests arrive.
 
-    Each batch appends its decoded requests to a change log (overwriting its
-    own ``batch=<id>`` folder), then rebuilds the keys it touches from the
-    base rows and every logged request for those keys, in (seq, change_id)
-    order, so requests arriving out of order or twice still apply once and
-    in order. The new version is written to ``versions/<id>``; untouched keys
-    are carried over from the previous version.
+    Each batch stores its decoded requests by key bucket, sets invalid ones aside under ``quarantine``, and writes
+    the buckets that it touches anew: their starting rows with every request for them so far, in (seq, change_id)
+    order. So requests that arrive out of order or twice still apply once and in order. Other buckets are neither
+    read nor written. Every write overwrites what the same batch wrote before, so a restart repeats nothing.
     """
+    table = catalog_table(spark, base, dest, buckets)
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        decoded = catalog.decode_changes(batch)
-        decoded.write.mode("overwrite").parquet(f"{dest}/log/batch={batch_id}")
-        log = session.read.parquet(f"{dest}/log").filter(F.col("batch") <= batch_id).drop("batch")
-        touched = catalog.change_keys(session.read.parquet(f"{dest}/log/batch={batch_id}"))
-        relevant = log.join(touched, catalog.KEY, "left_semi").dropDuplicates(["change_id"])
-        rebuilt = catalog.apply_changes(base.join(touched, catalog.KEY, "left_semi"), relevant)["table"]
-        previous = latest_catalog(session, dest, base, below=batch_id)
-        current = previous.join(touched, catalog.KEY, "left_anti").unionByName(rebuilt.select(*CATALOG_COLUMNS))
-        current.write.mode("overwrite").parquet(f"{dest}/versions/{batch_id:010d}")
+        valid = F.col("reason").isNull()
+        decoded = catalog.decode_changes(batch).withColumn("bucket", F.when(valid, table.bucket()).otherwise(-1))
+        decoded.write.mode("overwrite").partitionBy("bucket").parquet(f"{dest}/log/batch={batch_id}")
+        log = session.read.schema(decoded.schema.add("batch", "long")).parquet(f"{dest}/log").filter(F.col("batch") <= batch_id)
+        mine = log.filter(F.col("batch") == batch_id)
+        mine.filter("bucket = -1").select("change_id", "seq", "op", "request", "reason").write.mode("overwrite").parquet(
+            f"{dest}/quarantine/batch={batch_id}")
+        touched = [r.bucket for r in mine.select("bucket").distinct().collect() if r.bucket >= 0]
+        requests = log.filter(F.col("bucket").isin(touched)).drop("batch", "bucket").dropDuplicates(["change_id"])
+        table.change(touched, lambda rows: catalog.apply_changes(rows, requests)["table"], batch_id + 1, based_on=0)
 
     writer = file_stream(spark, source, schema).writeStream.foreachBatch(apply_batch).option(
         "checkpointLocation", checkpoint)
@@ -194,125 +194,52 @@ def catalog_change_stream(spark: SparkSession, source: str, schema: StructType,
 # ---------------------------------------------------------------- alarms
 
 EPOCH = dt.datetime(1970, 1, 1)
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def _micros(t: dt.datetime) -> int:
     return (t - EPOCH) // dt.timedelta(microseconds=1)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _latest_carry(spark: SparkSession, dest: str, batch_id: int) -> DataFrame | None:
-    """Each alarm's run lengths and last state as left by the latest earlier batch."""
-    if not _exists(spark, f"{dest}/carry"):
-        return None
-    rows = spark.read.parquet(f"{dest}/carry").filter(F.col("batch") < batch_id)
-    latest = rows.groupBy("alarm").agg(F.max_by(F.struct("state0", "run0", "silent0"), "batch").alias("_c"))
-    return latest.select("alarm", "_c.state0", "_c.run0", "_c.silent0")
-
-
 def alarm_stream(spark: SparkSession, requests_source: str, requests_schema: StructType, points_source: str,
                  points_schema: StructType, rules: DataFrame, dest: str, checkpoint: str,
                  start: dt.datetime, end: dt.datetime, late_after_s: int = rq.LATE_AFTER_S, margin_s: int = 900,
                  available_now: bool = True) -> StreamingQuery:
     """Evaluate alarms continuously from live requests and published metrics.
 
-    Request rows logged too late are dropped (observed as
-    ``arrivals.late_rows``); copies of a request are dropped within the
-    watermark. Each batch appends its points to a point log, advances a
-    closing horizon (latest event time minus the lateness bound and a
-    margin), and computes the per-period values of every period that closed
-    since the previous horizon, once each. States of the newly closed periods
-    continue from each alarm's carried run lengths and last state
-    (``carry/batch=<id>``); band alarms also read the values of their recent
-    history. The state changes are appended under ``transitions/batch=<id>``.
-    Every write overwrites the folder of its batch id, so a replayed batch
-    repeats nothing, and the work per batch does not grow with the history.
+    Request rows logged too late are dropped, and so are copies of a request within the watermark, which trails the
+    slower source by the lateness bound and a margin. Points are summed up by alarm and period in each task before
+    they travel. ``AlarmGroups`` keeps the open periods, run lengths and states in the state store, and a timer
+    judges each period as the watermark passes it. State changes are appended once each under ``dest/changes``
+    (``read_transitions``), beside the number of metric points that came after their period was judged.
     """
-    from opsframe.operators import alarms as al
-
     delay = f"{late_after_s + margin_s} seconds"
-    req = file_stream(spark, requests_source, requests_schema)
-    late = rq.is_late(req, late_after_s)
-    req = req.observe("arrivals", F.count_if(late).alias("late_rows"), F.count(F.lit(1)).alias("rows"))
-    kept = req.filter(~late).select(*rq.POINT_COLUMNS).withWatermark("ts", delay).dropDuplicatesWithinWatermark(
-        ["request_id"])
-    point_cols = ["ts", "namespace", "metric", "dims", "unit", "value"]
-    app = rq.app_datapoints(rq.request_points(kept)).select(*point_cols, F.lit("requests").alias("_src"))
-    # Every kept request also reports its time, so probes and failed requests move the clock too.
-    beats = kept.select("ts", *[F.lit(None).cast(t).alias(c) for c, t in
-                                (("namespace", "string"), ("metric", "string"), ("dims", "map<string,string>"),
-                                 ("unit", "string"), ("value", "double"))], F.lit("requests").alias("_src"))
-    metrics = file_stream(spark, points_source, points_schema).select(*point_cols, F.lit("metrics").alias("_src"))
-    both = app.unionByName(beats).unionByName(metrics)
-    sources = ["requests", "metrics"]
-    periods = [r.period_s for r in rules.select("period_s").dropna().distinct().collect()]
-    max_period_us = max(periods + [60]) * 1_000_000
-    start_us, end_us = _micros(start), _micros(end)
-    lag_us = (late_after_s + margin_s) * 1_000_000
-    step_us = 60 * 1_000_000
-    band_lookback_us = (61 * max_period_us)
-
-    def evaluate_batch(batch: DataFrame, batch_id: int) -> None:
-        """Log points, advance the horizon (the slowest source's clock), evaluate newly closed periods."""
-        session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{dest}/points/batch={batch_id}")
-        stored = session.read.parquet(f"{dest}/points/batch={batch_id}")
-        latest = {r._src: r.m for r in stored.groupBy("_src").agg(F.max(F.unix_micros("ts")).alias("m")).collect()}
-        clocks, prev_h = {}, start_us
-        if _exists(session, f"{dest}/progress"):
-            before = session.read.parquet(f"{dest}/progress").filter(F.col("batch") < batch_id)
-            for r in before.groupBy("source").agg(F.max("max_us").alias("m"), F.max("horizon_us").alias("h")).collect():
-                clocks[r.source] = r.m
-                prev_h = max(prev_h, r.h if r.h is not None else start_us)
-        for src, m in latest.items():
-            clocks[src] = max(m, clocks.get(src) or m)
-        slowest = min(clocks.get(src) or start_us for src in sources)
-        horizon = min(end_us, max(prev_h, (slowest - lag_us) // step_us * step_us))
-        if horizon > prev_h:
-            log = session.read.parquet(f"{dest}/points").filter(
-                (F.col("batch") <= batch_id) & F.col("metric").isNotNull()
-                & (F.unix_micros("ts") >= prev_h - max_period_us) & (F.unix_micros("ts") < horizon)).drop("batch", "_src")
-            values = al.alarm_values(log, rules).join(rules.select("alarm", "period_s"), "alarm")
-            period_end = F.unix_micros("period_start") + F.col("period_s").cast("bigint") * 1_000_000
-            fresh = values.filter((period_end > prev_h) & (period_end <= horizon)).select("alarm", "period_start", "value")
-            fresh.write.mode("overwrite").parquet(f"{dest}/values/batch={batch_id}")
-            carry = _latest_carry(session, dest, batch_id)
-            new_values = session.read.parquet(f"{dest}/values/batch={batch_id}")
-            cmp = al.evaluate_span(new_values, al.comparison_rules(rules), prev_h, horizon, carry)
-            recent = session.read.parquet(f"{dest}/values").filter(
-                (F.col("batch") <= batch_id) & (F.unix_micros("period_start") >= prev_h - band_lookback_us)).drop("batch")
-            band = al.anomaly_band_span(recent, rules.filter(F.col("op") == "outside_band"), prev_h, horizon,
-                                        start_us, carry, max_period_us // 1_000_000)
-            cmp.unionByName(band).write.mode("overwrite").parquet(f"{dest}/member_states/batch={batch_id}")
-            members = session.read.parquet(f"{dest}/member_states/batch={batch_id}")
-            comp = al.composite(members.select("alarm", "eval_ts", "state"), rules,
-                                EPOCH + dt.timedelta(microseconds=prev_h), EPOCH + dt.timedelta(microseconds=horizon),
-                                60, initial=carry)
-            members.select("alarm", "eval_ts", "state", "run", "silent_run").unionByName(
-                comp.select("alarm", "eval_ts", "state", F.lit(None).cast("int").alias("run"),
-                            F.lit(None).cast("int").alias("silent_run"))).write.mode("overwrite").parquet(
-                f"{dest}/states/batch={batch_id}")
-            fresh_states = session.read.parquet(f"{dest}/states/batch={batch_id}")
-            changes = al.transitions(fresh_states.select("alarm", "eval_ts", "state"), rules, initial=carry)
-            changes.write.mode("overwrite").parquet(f"{dest}/transitions/batch={batch_id}")
-            last = fresh_states.groupBy("alarm").agg(F.max_by(F.struct("state", "run", "silent_run"), "eval_ts").alias("_l"))
-            carried = last.select("alarm", F.col("_l.state").alias("state0"), F.col("_l.run").alias("run0"),
-                                  F.col("_l.silent_run").alias("silent0"))
-            if carry is not None:
-                carried = carried.unionByName(carry.join(carried.select("alarm"), "alarm", "left_anti"))
-            carried.write.mode("overwrite").parquet(f"{dest}/carry/batch={batch_id}")
-        progress = [(batch_id, src, clocks.get(src), horizon) for src in sources]
-        session.createDataFrame(progress, "batch_id long, source string, max_us long, horizon_us long").write.mode(
-            "overwrite").parquet(f"{dest}/progress/batch={batch_id}")
-
-    writer = both.writeStream.foreachBatch(evaluate_batch).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
-
-
-def read_transitions(spark: SparkSession, dest: str) -> DataFrame:
-    return spark.read.parquet(f"{dest}/transitions").drop("batch")
+    requests = file_stream(spark, requests_source, requests_schema)
+    late = rq.is_late(requests, late_after_s)
+    requests = requests.observe("arrivals", F.count_if(late).alias("late_rows"), F.count(F.lit(1)).alias("rows"))
+    kept = requests.filter(~late).select(*rq.POINT_COLUMNS).withWatermark("ts", delay).dropDuplicatesWithinWatermark(["request_id"])
+    columns = ["ts", "namespace", "metric", "dims", "value"]
+    metrics = file_stream(spark, points_source, points_schema).withWatermark("ts", delay)
+    both = rq.app_datapoints(rq.request_points(kept)).select(*columns).unionByName(metrics.select(*columns))
+    in_window = (F.col("ts") >= ts_lit(start)) & (F.col("ts") < ts_lit(end))
+    points = al.select_points(both.filter(in_window), rules).select(
+        "alarm", F.unix_micros(period_start("ts", F.col("period_s"))).alias("start_us"), "metric", "value")
+    groups = al_state.alarm_groups(rules)
+    changes = points.mapInPandas(al_state.combine_points(groups), al_state.PARTIALS).groupBy("group").transformWithStateInPandas(
+        al_state.AlarmGroups(groups, _micros(start), _micros(end)), al_state.CHANGES, "Append", "EventTime")
+    writer = (changes.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+              .option("path", f"{dest}/changes"))
+    # Timers need this store. A query keeps the settings it was started with, so the session gets its own back.
+    before = spark.conf.get(STATE_STORE[0])
+    spark.conf.set(*STATE_STORE)
+    try:
+        return _start(writer, available_now)
+    finally:
+        spark.conf.set(STATE_STORE[0], before)
+
+
+def read_transitions(spark: SparkSession, dest: str, rules: DataFrame) -> DataFrame:
+    """The state changes so far, one row for each action of the alarm."""
+    changes = spark.read.parquet(f"{dest}/changes").filter(F.col("new_state").isNotNull())
+    return al.with_actions(changes.select("alarm", F.timestamp_micros("eval_us").alias("eval_ts"), "old_state", "new_state"), rules)
