@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions.periods import ts_lit
-from opsframe.operators import alarms
+from opsframe.operators import alarms, incidents, login_model
 from opsframe.operators import requests as rq
 from opsframe.plans.requests import WEEK_END, WEEK_START
 from opsframe.session import scratch_path, work_dir
@@ -156,3 +156,15 @@ def _stored(spark: SparkSession, root: str, states: DataFrame) -> DataFrame:
 def alarm_time_in_state(spark: SparkSession, root: str) -> DataFrame:
     """How long each alarm spent in OK, ALARM and INSUFFICIENT_DATA over the traffic week."""
     return alarms.time_in_state(all_states(spark, root), WEEK_START)
+
+
+def incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """The traffic week's incidents: overlapping alarms that notified someone, and what failed meanwhile."""
+    points = rq.request_points(rq.unique_requests(_in_week(read_table(spark, root, "request_log")), rq.POINT_COLUMNS))
+    return incidents.incident_report(all_states(spark, root), _rules(spark, root), points, _in_week(read_table(spark, root, "log_events")))
+
+
+def login_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Expected logins to the shop and their band for every minute of the week, learned from the traffic week."""
+    logins = rq.unique_requests(_in_week(read_table(spark, root, "request_log")).filter(F.col("service") == "shop-api"), rq.POINT_COLUMNS)
+    return login_model.fit_login_model(login_model.minute_counts(rq.request_points(logins), WEEK_START, WEEK_END))

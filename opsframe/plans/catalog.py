@@ -238,6 +238,18 @@ def restore_export(spark: SparkSession, files: str, dest: str, table: str = "pro
     return loaded
 
 
+def load_catalog_file(spark: SparkSession, file: str, dest: str) -> DataFrame:
+    """Load a file that holds one JSON array of tagged items into a new catalog table, and return that table.
+
+    The whole file is checked before a row is written, and the rows are counted against its items afterwards.
+    """
+    items = tj.typed_json_scan(spark, file)
+    loaded = write_counted(items.select(*tj.CATALOG_COLUMNS), dest, mode="errorifexists")
+    if loaded != (expected := items.count()):
+        raise RuntimeError(f"{expected} items in the file, {loaded} loaded")
+    return spark.read.parquet(dest)
+
+
 def catalog_purge(spark: SparkSession, root: str) -> DataFrame:
     """Empty a copy of the catalog through delete requests, and return the requests."""
     work_dir(spark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opsframe.functions.periods import utc
+from opsframe.operators import latency
 from opsframe.operators import requests as rq
 from opsframe.session import scratch_path, work_dir
 from opsframe.sources.tables import read_table
@@ -246,3 +247,15 @@ SELECT service, CAST(ts AS DATE) AS day, count(*) AS requests,
        (count(*) FILTER (WHERE http_status IS NULL OR http_status >= 500) / count(*)) / 0.001 AS budget_used
 FROM s GROUP BY ALL
 """
+
+
+def write_latency_summaries(log: DataFrame, dest: str) -> None:
+    """Store the minute summaries of request latency by day."""
+    latency.minute_summaries(log).write.mode("errorifexists").partitionBy("day").parquet(dest)
+
+
+def latency_percentile_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Store a latency summary for every minute and instance, and derive hourly, daily and weekly percentiles from those alone."""
+    dest = scratch_path(spark, "latency-summaries")
+    write_latency_summaries(read_table(spark, root, "request_log"), dest)
+    return latency.percentile_rollup(spark.read.parquet(dest))

@@ -13,6 +13,8 @@ from pyspark.sql.types import (
     DecimalType, LongType, MapType, StringType, StructField, StructType,
 )
 
+from opsframe.sources.json_array import json_array_items
+
 TAGGED = StructType([StructField("S", StringType()), StructField("N", StringType())])
 TAGGED_MAP = MapType(StringType(), TAGGED)
 
@@ -81,8 +83,6 @@ def request_schema() -> StructType:
 
 
 def typed_json_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read files holding JSON arrays of tagged items; invalid JSON fails the load."""
-    items = spark.read.schema(StructType([StructField("value", StringType())])).text(path, wholetext=True)
-    parsed = items.select(F.explode(F.from_json("value", "array<map<string,struct<S:string,N:string>>>",
-                                                {"mode": "FAILFAST"})).alias("m"))
-    return parsed.select(*decode_tagged(F.col("m")))
+    """The catalog rows of a file that holds one JSON array of tagged items; anything else in it fails the load."""
+    items = json_array_items(spark, path).select(F.from_json("item", TAGGED_MAP, {"mode": "FAILFAST"}).alias("m"))
+    return items.select(*decode_tagged(F.col("m")))
