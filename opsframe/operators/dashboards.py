@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.functions.periods import period_start
+from opsframe.functions.quantiles import exact_percentiles
 from opsframe.operators.alarms import alarm_values
 
 PANEL_SCHEMA = ("dashboard string, panel string, label string, namespace string, metric string, "
@@ -58,3 +60,35 @@ def dashboard_series(points: DataFrame, panels: DataFrame) -> DataFrame:
     values = alarm_values(points, keyed)
     return values.join(F.broadcast(keyed.select("alarm", "dashboard", "panel", "label", "stat", "period_s")),
                        "alarm").select("dashboard", "panel", "label", "stat", "period_s", "period_start", "value")
+
+
+# Fleet panels: the period of each metric, its plain statistic, and the percentile shown beside or instead of it.
+FLEET_METRICS = {
+    "UnattachedVolumes": (300, "Maximum", None),
+    "UnattachedVolumesTotalSizeGiB": (300, "Maximum", None),
+    "UnencryptedVolumes": (300, "Maximum", None),
+    "UnencryptedSnapshots": (300, "Maximum", None),
+    "Duration": (300, None, 90),
+    "HealthyHostCount": (60, "Average", None),
+    "UnHealthyHostCount": (60, "Average", None),
+    "RequestCount": (60, "Sum", None),
+    "TargetResponseTime": (60, "Average", 99),
+}
+
+
+def fleet_series(points: DataFrame) -> DataFrame:
+    """The fleet panels' values from ``points(metric, series, ts, value)``, for every period with samples."""
+    periods = F.create_map(*[F.lit(x) for metric, (period, _, _) in FLEET_METRICS.items() for x in (metric, period)])
+    plain = F.create_map(*[F.lit(x) for metric, (_, stat, _) in FLEET_METRICS.items() if stat for x in (metric, stat)])
+    rows = points.filter(F.col("value").isNotNull() & F.col("series").isNotNull()).withColumn("period_s", F.try_element_at(periods, "metric"))
+    rows = rows.filter(F.col("period_s").isNotNull()).withColumn("period_start", period_start("ts", F.col("period_s")))
+    keys = ["metric", "series", "period_s", "period_start"]
+    found = rows.groupBy(*keys).agg(F.sum("value").alias("Sum"), F.avg("value").alias("Average"), F.max("value").alias("Maximum"))
+    stat = F.try_element_at(plain, "metric")
+    value = F.when(stat == "Sum", F.col("Sum")).when(stat == "Average", F.col("Average")).when(stat == "Maximum", F.col("Maximum"))
+    out = found.filter(stat.isNotNull()).select("metric", stat.alias("stat"), "series", "period_s", "period_start", value.alias("value"))
+    for metric, (_, _, percentile) in FLEET_METRICS.items():
+        if percentile:
+            own = exact_percentiles(rows.filter(F.col("metric") == metric), keys, "value", [percentile], ["value"])
+            out = out.unionByName(own.withColumn("stat", F.lit(f"p{percentile}")))
+    return out

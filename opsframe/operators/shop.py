@@ -7,7 +7,7 @@ Money stays in integer cents throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.ordering import top_k, with_position
@@ -184,3 +184,21 @@ def insert_with_lookup(orders: DataFrame, customers: DataFrame, rows: DataFrame,
     resolved = rows.join(customers.select(F.col("id").alias("customer_id"), "email"), "email", "inner").drop("email")
     return insert_if_absent(orders, resolved.select(*[c for c in orders.columns if c in resolved.columns]),
                             list(natural_key))
+
+
+def customer_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month of the first order and months since: the customers who ordered, their orders and spending.
+
+    Orders are first added up by customer and month, so later steps see a few rows of each customer.
+    """
+    known = orders.join(customers.select(F.col("id").alias("customer_id")).distinct(), "customer_id", "left_semi")
+    monthly = known.groupBy("customer_id", F.trunc("ordered_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_cents").alias("total_cents"))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    since = monthly.withColumn("cohort", cohort).withColumn(
+        "month_no", (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort"))
+    found = since.groupBy("cohort", "month_no").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), F.sum("total_cents").alias("total_cents"))
+    size = F.max(F.when(F.col("month_no") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return found.withColumn("cohort_size", size).select(
+        "cohort", "month_no", "cohort_size", "customers", (F.col("customers") / F.col("cohort_size")).alias("retention"), "orders", "total_cents")

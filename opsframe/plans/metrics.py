@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.operators import metrics
+from opsframe.operators import dashboards, inventory, metrics
+from opsframe.operators import requests as rq
+from opsframe.plans import requests
 from opsframe.plans.requests import WEEK_END, WEEK_START
+from opsframe.session import work_dir
 from opsframe.sources.tables import read_table
 
 
@@ -87,10 +90,38 @@ SELECT *, least(4, greatest(1, ceil(instances * avg_cpu / 50)))::INT AS recommen
 
 def dashboard_series(spark: SparkSession, root: str) -> DataFrame:
     """Panel series over the published metrics, the points derived from requests, and host counts from probes."""
-    from opsframe.operators import dashboards
-    from opsframe.operators import requests as rq
-    from opsframe.plans.requests import app_points, healthy_host_counts
-
-    hosts = healthy_host_counts(spark, root).filter(F.col("target_group").isNotNull())
-    points = _points(spark, root).unionByName(rq.app_datapoints(app_points(spark, root))).unionByName(rq.host_datapoints(hosts))
+    hosts = requests.healthy_host_counts(spark, root).filter(F.col("target_group").isNotNull())
+    points = _points(spark, root).unionByName(rq.app_datapoints(requests.app_points(spark, root))).unionByName(rq.host_datapoints(hosts))
     return dashboards.dashboard_series(points, dashboards.panel_table(spark))
+
+
+def fleet_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Series of the fleet dashboard: storage posture by region, hosts and traffic by target group, function duration."""
+    work_dir(spark)
+    posture = inventory.posture_datapoints(inventory.posture_by_scan(read_table(spark, root, "resource_pages")))
+    functions = _points(spark, root).filter((F.col("namespace") == "Infra/Function") & (F.col("metric") == "Duration"))
+    # A count at the end of a minute belongs to the period that ends there.
+    hosts = rq.host_datapoints(requests.healthy_host_counts(spark, root)).withColumn("ts", F.col("ts") - F.expr("INTERVAL 60 SECONDS"))
+    served = rq.served(read_table(spark, root, "request_log"), ["ts", "target_group", "latency_ms"])
+    traffic = served.select(F.inline(F.array(
+        F.struct(F.lit("RequestCount").alias("metric"), F.col("target_group").alias("series"), "ts", F.lit(1.0).alias("value")),
+        F.struct(F.lit("TargetResponseTime").alias("metric"), F.col("target_group").alias("series"), "ts", F.col("latency_ms").alias("value")))))
+    points = traffic
+    for published, dim in ((posture, "region"), (functions, "FunctionName"), (hosts, "TargetGroup")):
+        points = points.unionByName(published.select("metric", F.try_element_at("dims", F.lit(dim)).alias("series"), "ts", "value"))
+    # Plain statistics and each percentile read the points.
+    return dashboards.fleet_series(points.checkpoint())
+
+
+FLEET_DASHBOARD_SQL = """
+WITH r AS (SELECT DISTINCT request_id, ts, target_group, latency_ms FROM request_log WHERE endpoint <> '/health'),
+t AS (SELECT *, time_bucket(INTERVAL 60 SECOND, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS p FROM r)
+SELECT 'RequestCount' AS metric, 'Sum' AS stat, target_group AS series, 60 AS period_s, p AS period_start, count(*)::DOUBLE AS value
+FROM t GROUP BY ALL
+UNION ALL SELECT 'TargetResponseTime', 'Average', target_group, 60, p, avg(latency_ms) FROM t WHERE latency_ms IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'TargetResponseTime', 'p99', target_group, 60, p, quantile_cont(latency_ms, 0.99) FROM t
+          WHERE latency_ms IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'Duration', 'p90', dims['FunctionName'], 300, time_bucket(INTERVAL 300 SECOND, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS p,
+                 quantile_cont(value, 0.9) FROM metric_points
+          WHERE namespace = 'Infra/Function' AND metric = 'Duration' AND value IS NOT NULL AND dims['FunctionName'] IS NOT NULL GROUP BY ALL
+"""

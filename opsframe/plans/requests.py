@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opsframe.functions.periods import utc
-from opsframe.operators import latency
+from opsframe.operators import latency, visits
 from opsframe.operators import requests as rq
 from opsframe.session import scratch_path, work_dir
 from opsframe.sources.tables import read_table
@@ -259,3 +259,34 @@ def latency_percentile_rollup(spark: SparkSession, root: str) -> DataFrame:
     dest = scratch_path(spark, "latency-summaries")
     write_latency_summaries(read_table(spark, root, "request_log"), dest)
     return latency.percentile_rollup(spark.read.parquet(dest))
+
+
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Store all visits and their daily funnel, and return the stored visits."""
+    dest = scratch_path(spark, "visits")
+    write_visits(_log(spark, root), dest)
+    return spark.read.parquet(f"{dest}/sessions")
+
+
+def write_visits(log: DataFrame, dest: str) -> int:
+    written = write_counted(visits.visitor_sessions(log), f"{dest}/sessions", mode="errorifexists")
+    write_counted(visits.daily_funnel(log.sparkSession.read.parquet(f"{dest}/sessions")), f"{dest}/funnel", mode="errorifexists")
+    return written
+
+
+VISITOR_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, client_ip, user_agent, ts, endpoint, http_status, latency_ms FROM request_log
+           WHERE endpoint <> '/health' AND client_ip IS NOT NULL),
+g AS (SELECT *, coalesce(http_status < 400 AND latency_ms IS NOT NULL, false) AS ok,
+             CASE WHEN ts - lag(ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh
+      FROM r WINDOW w AS (PARTITION BY client_ip, user_agent ORDER BY ts, request_id)),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY client_ip, user_agent ORDER BY ts, request_id) AS nth FROM g)
+SELECT client_ip, user_agent, min(ts) AS started, max(ts) AS ended, count(*) AS requests,
+       count(*) FILTER (WHERE http_status >= 400) AS failed,
+       count(*) FILTER (WHERE ok AND endpoint = '/auth/signup') AS signups,
+       count(*) FILTER (WHERE ok AND endpoint = '/auth/login') AS logins,
+       count(*) FILTER (WHERE ok AND endpoint = '/orders') AS orders,
+       coalesce(max(ts) FILTER (WHERE ok AND endpoint = '/orders')
+                >= min(ts) FILTER (WHERE ok AND endpoint = '/auth/login'), false) AS converted
+FROM s GROUP BY client_ip, user_agent, nth
+"""

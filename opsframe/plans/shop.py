@@ -239,3 +239,20 @@ feed AS (SELECT DISTINCT o.id, k.customer_id, k.email, o.product_sku, o.quantity
          WHERE o.product_sku IS NOT NULL)
 SELECT * FROM feed QUALIFY row_number() OVER (PARTITION BY customer_id, product_sku ORDER BY id) = 1
 """
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first month order again in later months, and for how much."""
+    return shop.customer_retention(read_table(spark, root, "shop_customers", ["id"]), read_table(spark, root, "shop_orders"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (SELECT customer_id, date_trunc('month', ordered_at) AS m, total_cents FROM shop_orders
+           WHERE customer_id IN (SELECT id FROM shop_customers)),
+c AS (SELECT *, min(m) OVER (PARTITION BY customer_id) AS first FROM o),
+s AS (SELECT first, count(DISTINCT customer_id) AS cohort_size FROM c GROUP BY first)
+SELECT c.first::DATE AS cohort, date_diff('month', c.first, m)::INT AS month_no, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / any_value(cohort_size) AS retention,
+       count(*) AS orders, sum(total_cents)::BIGINT AS total_cents
+FROM c JOIN s ON c.first = s.first GROUP BY ALL
+"""

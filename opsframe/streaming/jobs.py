@@ -20,6 +20,7 @@ from opsframe.functions.periods import period_start, ts_lit
 from opsframe.operators import alarms as al
 from opsframe.operators import catalog
 from opsframe.operators import requests as rq
+from opsframe.session import work_dir
 from opsframe.sources.keyed_table import KeyedTable
 from opsframe.sources.logs import is_json_object, unique_lines
 from opsframe.sources.typed_json import CATALOG_COLUMNS
@@ -171,6 +172,7 @@ def catalog_change_stream(spark: SparkSession, source: str, schema: StructType,
     order. So requests that arrive out of order or twice still apply once and in order. Other buckets are neither
     read nor written. Every write overwrites what the same batch wrote before, so a restart repeats nothing.
     """
+    work_dir(spark)
     table = catalog_table(spark, base, dest, buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -183,7 +185,7 @@ def catalog_change_stream(spark: SparkSession, source: str, schema: StructType,
         mine.filter("bucket = -1").select("change_id", "seq", "op", "request", "reason").write.mode("overwrite").parquet(
             f"{dest}/quarantine/batch={batch_id}")
         touched = [r.bucket for r in mine.select("bucket").distinct().collect() if r.bucket >= 0]
-        requests = log.filter(F.col("bucket").isin(touched)).drop("batch", "bucket").dropDuplicates(["change_id"])
+        requests = log.filter(F.col("bucket").isin(touched)).drop("batch", "bucket").dropDuplicates(["change_id"]).checkpoint()
         table.change(touched, lambda rows: catalog.apply_changes(rows, requests)["table"], batch_id + 1, based_on=0)
 
     writer = file_stream(spark, source, schema).writeStream.foreachBatch(apply_batch).option(
