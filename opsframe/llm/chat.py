@@ -15,6 +15,7 @@ positions have a fixed order. Records that are null, or no JSON objects, have no
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
@@ -60,10 +61,15 @@ LAYOUTS = (
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
+_STRUCTURE = re.compile(r"[.\[\]\\]")
+
+
 def field_paths(value, path: str = "") -> Iterator[str]:
     """The paths of all fields that hold no further fields."""
     if isinstance(value, dict) and value:
         for name, inner in value.items():
+            # Signs that stand for structure in a path are marked where a name contains them.
+            name = _STRUCTURE.sub(r"\\\g<0>", name)
             yield from field_paths(inner, f"{path}.{name}" if path else name)
     elif isinstance(value, list) and value:
         for inner in value:
@@ -97,7 +103,8 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     """Turn ``records(conv_id, position, record)`` into ``conv_id, position, part, role, text, layout, unknown``.
 
     ``record`` is JSON text. ``part`` numbers the turns of one record. A record without a layout gives one row with
-    its field paths in ``unknown``, and no role or text.
+    its field paths in ``unknown``, and no role or text; so does one that cannot be read, is nested too deeply, or holds
+    half a character pair, which no text can store, without any paths.
     """
     known = {key: layout for layout in layouts for key in layout.fingerprints()}
 
@@ -107,9 +114,11 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
             for conv, position, source in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "position", "record")), strict=True):
                 try:
                     record = json.loads(source or "null")
-                except ValueError:
-                    record = None
-                paths = frozenset(field_paths(record)) if isinstance(record, dict) else frozenset()
+                    if "\\ud" in (source or "").lower():
+                        json.dumps(record, ensure_ascii=False).encode()
+                    paths = frozenset(field_paths(record)) if isinstance(record, dict) else frozenset()
+                except (ValueError, RecursionError):
+                    paths = frozenset()
                 layout = known.get(fingerprint(paths))
                 if layout is None:
                     rows.append((conv, position, 0, None, None, None, sorted(paths)))

@@ -60,6 +60,7 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
 _MAY_HIDE = re.compile("hidden|style", re.I)
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_UNENDED = re.compile("<[!?]")
 _SPACE = re.compile(r"[ \t\r\n\f]+")
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in RAW}
 
@@ -106,13 +107,16 @@ def build_tree(html: str) -> Element:
                 return None
         return None
 
-    at = 0
-    while found := _TAG.search(html, at):
+    # Behind the last ">" no tag can end, so none is looked for there.
+    at, last = 0, html.rfind(">") + 1
+    while found := _TAG.search(html, at, last):
         if found.start() > at:
             open_[-1].children.append(html[at : found.start()])
         at = found.end()
         name = (found[2] or "").lower()
         if not name:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                at = len(html)  # a comment without an end hides the rest
             continue
         if found[1]:
             # An end tag in a cell does not end what the table stands in.
@@ -149,7 +153,7 @@ def build_tree(html: str) -> Element:
         elif name not in VOID and len(open_) < DEPTH and not (name == "form" and open_[-1].name in _GRID):
             open_.append(element)
     if at < len(html):
-        open_[-1].children.append(html[at:])
+        open_[-1].children.append(_UNENDED.split(html[at:], maxsplit=1)[0])
     return root
 
 
