@@ -2,7 +2,7 @@
 
 Panels are rows like alarm selectors (namespace, metric, dims, match,
 stat, period_s), so series selection and statistics reuse the alarm code:
-one broadcast join of points to panels and one aggregation.
+one join of points to panels and one aggregation.
 """
 
 from __future__ import annotations
@@ -58,8 +58,7 @@ def dashboard_series(points: DataFrame, panels: DataFrame) -> DataFrame:
     """(dashboard, panel, label, period_start, value) for every period a series has data."""
     keyed = panels.withColumn("alarm", F.concat_ws("\u0001", "dashboard", "panel", "label"))
     values = alarm_values(points, keyed)
-    return values.join(F.broadcast(keyed.select("alarm", "dashboard", "panel", "label", "stat", "period_s")),
-                       "alarm").select("dashboard", "panel", "label", "stat", "period_s", "period_start", "value")
+    return values.join(keyed.select("alarm", "dashboard", "panel", "label", "stat", "period_s"), "alarm").select("dashboard", "panel", "label", "stat", "period_s", "period_start", "value")
 
 
 # Fleet panels: the period of each metric, its plain statistic, and the percentile shown beside or instead of it.

@@ -9,6 +9,8 @@ Earlier versions stay readable.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +58,9 @@ class KeyedTable:
     def _write(self, version: int, current: dict[int, int], buckets: list[int], rows: DataFrame) -> None:
         # Each bucket's rows go to one task, or to several if they are many.
         spread = rows.select(*self.schema.names).withColumn("_bucket", self.bucket()).hint("rebalance", "_bucket")
-        spread.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/rows/_version={version}")
+        # Bloom filters on the keys, no larger than the keys need, let a lookup skip files that lack them.
+        blooms = {f"parquet.bloom.filter.enabled#{key}": "true" for key in self.keys} | {"parquet.bloom.filter.adaptive.enabled": "true"}
+        spread.write.mode("overwrite").options(**blooms).partitionBy("_bucket").parquet(f"{self.path}/rows/_version={version}")
         current = current | dict.fromkeys(buckets, version)
         names = self.spark.createDataFrame(sorted(current.items()), "bucket int, written int")
         names.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/lists/{version:010d}")
@@ -75,6 +79,15 @@ class KeyedTable:
             chosen = chosen | ((F.col("_version") == written) & F.col("_bucket").isin(own))
         return rows.filter(chosen).select(*self.schema.names)
 
+    def find(self, keys: list[tuple]) -> DataFrame:
+        """The rows with one of a few full keys. Only their buckets are opened, and in those only parts that may hold them."""
+        types = StructType([self.schema[key] for key in self.keys])
+        wanted = F.lit(False)
+        for key in keys:
+            same = [F.col(name) == F.lit(value) for name, value in zip(self.keys, key, strict=True)]
+            wanted = wanted | reduce(and_, same)
+        return self.read(buckets=self.touched(self.spark.createDataFrame(keys, types))).filter(wanted)
+
     def change(self, buckets: list[int], new_rows: Callable[[DataFrame], DataFrame], version: int | None = None, based_on: int | None = None) -> int:
         """Replace the rows of ``buckets`` by ``new_rows`` of them, and return the new version.
 
