@@ -208,15 +208,15 @@ INVALID_JSON = "unparsable"
 MISSING_KEY = "missing_key"
 
 
-def decode_changes(changes: DataFrame) -> DataFrame:
-    """Parse each distinct change once; mark it valid or give the reason it is not.
+def decode_changes(changes: DataFrame, *others: str) -> DataFrame:
+    """Parse each distinct change once; mark it valid or give the reason it is not. ``others`` names columns to keep.
 
     A request is valid when it parses and its Item (put) or Key (update,
     delete) names ProductID and Category as S values.
     """
     distinct = changes.dropDuplicates(["change_id"])
     req = F.from_json("request", tj.request_schema())
-    parsed = distinct.select("change_id", "seq", "op", "request", req.alias("r"),
+    parsed = distinct.select("change_id", "seq", "op", "request", *others, req.alias("r"),
                              F.try_parse_json("request").isNotNull().alias("_parses"))
     keymap = F.when(F.col("op") == "put", F.col("r.Item")).otherwise(F.col("r.Key"))
     pid = F.try_element_at(keymap, F.lit("ProductID")).getField("S")
@@ -224,7 +224,7 @@ def decode_changes(changes: DataFrame) -> DataFrame:
     reason = F.when(~F.col("_parses"), F.lit(INVALID_JSON)).when(
         pid.isNull() | cat.isNull() | ~F.col("op").isin("put", "update", "delete"), F.lit(MISSING_KEY))
     return parsed.select(
-        "change_id", "seq", "op", "request",
+        "change_id", "seq", "op", "request", *others,
         F.when(F.col("_parses"), pid).alias("ProductID"),
         F.when(F.col("_parses"), cat).alias("Category"),
         F.col("r.Item").alias("item"), F.col("r.Set").alias("set"), F.col("r.Add").alias("add"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.operators import catalog
+from opsframe.operators.history import item_history
 from opsframe.operators.keyed import delete_items
 from opsframe.session import scratch_path, work_dir
 from opsframe.sources import typed_json as tj
@@ -219,6 +220,18 @@ def catalog_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(report["table_path"])
 
 
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store every state that each item has had, with the requests that started and ended it, and return the stored table."""
+    dest = scratch_path(spark, "catalog-history")
+    write_history(_items(spark, root), read_table(spark, root, "product_changes"), dest)
+    return spark.read.parquet(dest)
+
+
+def write_history(items: DataFrame, changes: DataFrame, dest: str) -> int:
+    """Write the history of ``items`` under ``changes`` as a new table; returns its rows."""
+    return write_counted(item_history(items, catalog.decode_changes(changes, "issued_at")), dest, mode="errorifexists")
+
+
 def catalog_restore(spark: SparkSession, root: str) -> DataFrame:
     """Export all items as text batches, load them back into a new table, and return that table."""
     files, dest = scratch_path(spark, "catalog-export"), scratch_path(spark, "catalog-restored")
