@@ -67,7 +67,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", url: s
         .select("number", "row", F.explode(F.transform(path_starts(F.col("row.path"), most_slashes), lambda start: F.concat("suffix", start))).alias("expression"))
         .select("number", "row", *(c.alias(k) for k, c in _keyed(F.col("expression")).items()))
     )
-    fits = (F.col("prefix") == F.col("rule_prefix")) & (F.col("digest") == F.col("rule_digest")) & F.startswith("row.path", "rule_path")
-    weight = F.when(F.col("rule").isNotNull(), F.struct(F.length("rule"), F.col("verdict") != default, "rule", "verdict"))
-    judged = expressions.join(known, fits, "left").groupBy("number", "row").agg(F.max(weight).alias("best"))
+    # Only the short prefix is a join key. What it brings together by chance is told apart afterwards.
+    fits = (F.col("digest") == F.col("rule_digest")) & F.startswith("row.path", "rule_path")
+    weight = F.when(fits, F.struct(F.length("rule"), F.col("verdict") != default, "rule", "verdict"))
+    judged = expressions.join(known, F.col("prefix") == F.col("rule_prefix"), "left").groupBy("number", "row").agg(F.max(weight).alias("best"))
     return judged.select("row.*", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
