@@ -7,8 +7,8 @@ separator, so archives land on any file system Spark can write to.
 Reading: each archive is parsed record by record. A record counts only if its length, its end mark and its digests
 agree. After a failed check the reader searches onwards for the next gzip member or version line that does pass,
 goes on from there, and reports the bytes between as one quarantined gap. Nothing is lost silently: records and gaps
-cover the whole file. An archive is read by one task, so files should stay within about a gigabyte; the writer
-starts a new one every ``records_per_file`` records.
+cover the whole file. An archive is read by one task, so the writer starts a new one after about ``file_bytes``; only a
+payload longer than that makes a file longer.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def with_owners(pages: DataFrame, least_bytes: int) -> DataFrame:
 
 
 def write_warc(
-    pages: DataFrame, path: str, payload: Column, least_bytes: int = 0, records_per_file: int = 20_000, date: datetime | None = None
+    pages: DataFrame, path: str, payload: Column, least_bytes: int = 0, file_bytes: int = 128 << 20, date: datetime | None = None
 ) -> None:
     """Write ``pages(page_id, url, ...)`` as WARC files under ``path``, with the bytes of ``payload`` (null: none).
 
@@ -89,22 +89,24 @@ def write_warc(
     without an id refer to others but are never referred to.
     """
     work_dir(pages.sparkSession)
+    # Whole records go to the text writer in runs of this size, so that it can count bytes by counting lines.
+    run_bytes = min(file_bytes, 16 << 20)
     when = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
         F.col("page_id").cast("long").alias("id"), F.col("url").cast("string"), F.coalesce(payload.cast("binary"), F.lit(b"")).alias("payload")
     )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "payload"):
+        for batch in slices(batches, "payload", run_bytes):
             columns = (batch.column(c).to_pylist() for c in ("id", "url", "payload", "owner"))
             built = [
                 record(page_uri(page), url, data, None if owner is None or owner == page else page_uri(owner), when)
                 for page, url, data, owner in zip(*columns, strict=True)
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(built, pa.binary())], ["value"])
+            yield pa.RecordBatch.from_arrays([pa.array([END.join(built)], pa.binary())], ["value"])
 
     written = with_owners(rows, least_bytes).mapInArrow(build, "value binary").select(F.col("value").cast("string"))
-    written.write.option("lineSep", END.decode()).option("maxRecordsPerFile", records_per_file).text(path)
+    written.write.option("lineSep", END.decode()).option("maxRecordsPerFile", file_bytes // run_bytes).text(path)
 
 
 def page_uri(page_id: int | None) -> str:
