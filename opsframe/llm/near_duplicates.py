@@ -37,6 +37,7 @@ from opsframe.llm.components import connected_components
 from opsframe.llm.words import shingle_set, slices, text_bytes
 from opsframe.session import work_dir
 
+# At the usual thresholds, of 80 percent and more, 25 bands of 5 minima miss fewer than one link in 20,000.
 BANDS, ROWS = 25, 5
 MINIMA = 192
 BATCH = 32
@@ -58,16 +59,25 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _band_keys(minima: np.ndarray) -> np.ndarray:
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(minima), BANDS)).copy()
-    grid = minima[:, : BANDS * ROWS].reshape(len(minima), BANDS, ROWS)
-    for row in range(ROWS):
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands of how many minima find pairs of this similarity: lower thresholds need shorter bands, and more."""
+    missed = lambda bands, rows: (1 - (percent / 100) ** rows) ** bands
+    rows = next((n for n in range(ROWS, 1, -1) if missed(MINIMA // n, n) <= 1e-3), 1)
+    return next((n for n in range(BANDS, MINIMA // rows) if missed(n, rows) <= 5e-5), MINIMA // rows), rows
+
+
+def _band_keys(minima: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(minima), bands)).copy()
+    grid = minima[:, : bands * rows].reshape(len(minima), bands, rows)
+    for row in range(rows):
         keys = (keys ^ grid[:, :, row]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(29)
     return keys.view(np.int64)
 
 
-def _sketcher(width: int):
+def _sketcher(width: int, percent: int):
+    bands, rows = band_shape(percent)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sizes, digests, minima = [], [], np.zeros((batch.num_rows, MINIMA), np.uint64)
@@ -77,7 +87,7 @@ def _sketcher(width: int):
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 if len(shingles):
                     minima[row] = _minima(shingles)
-            keys = pa.array(_band_keys(minima).ravel())
+            keys = pa.array(_band_keys(minima, bands, rows).ravel())
             # Middle bits: the top bits of a minimum are nearly always zero.
             marks = (minima >> np.uint64(24)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
@@ -86,7 +96,7 @@ def _sketcher(width: int):
                     batch.column("text_key"),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
-                    pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, BANDS, dtype=np.int32), keys),
+                    pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, bands, dtype=np.int32), keys),
                     pa.array([x.tobytes() for x in marks], pa.binary()),
                 ],
                 ["doc_id", "text_key", "n_shingles", "digest", "bands", "signature"],
@@ -206,10 +216,10 @@ def _text_key():
     return F.xxhash64(F.col("text").cast("string")).alias("text_key")
 
 
-def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """One sketch per row of ``docs(doc_id, text)``."""
+def sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """One sketch per row of ``docs(doc_id, text)``, with band keys that suit the threshold."""
     texts = docs.select(F.col("doc_id").cast("long"), _text_key(), F.col("text").cast("string"))
-    return texts.mapInArrow(_sketcher(width), _SKETCH)
+    return texts.mapInArrow(_sketcher(width, percent), _SKETCH)
 
 
 def _links(members: DataFrame, link) -> DataFrame:
@@ -265,7 +275,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
 def _grouped(docs: DataFrame, width: int, percent: int, miss: float = 1e-4) -> DataFrame:
     """The rows of ``near_duplicates`` with the ``root`` of their group, which also tells apart groups without any id."""
     work_dir(docs.sparkSession)
-    drawn = sketches(docs, width).checkpoint()
+    drawn = sketches(docs, width, percent).checkpoint()
     filled = drawn.filter("n_shingles > 0")
     nodes = (
         filled.groupBy("digest")
