@@ -17,7 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     in checkpointed tables: nothing is collected, and joins on popular roots can be split by adaptive execution.
     """
     work_dir(links.sparkSession)
-    edges = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    # Both directions come from one computation of the links: a second one may bring other links between the same nodes.
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    edges = links.select(both.alias("edge")).select("edge.*").distinct().checkpoint()
     labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("root")).checkpoint()
     while True:
         offers = edges.join(labels, edges.b == labels.node).groupBy("a").agg(F.min("root").alias("offer"))
