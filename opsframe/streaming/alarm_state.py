@@ -18,6 +18,8 @@ import statistics
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -25,6 +27,8 @@ from opsframe.operators.alarms import ALARM, COMPARISON_OPS, INSUFFICIENT, OK
 
 MINUTE = 60_000_000
 HISTORY, LEAST_HISTORY = 60, 10
+# Points that a task sums up at once.
+MOST_POINTS = 1 << 20
 CHANGES = "alarm string, eval_us long, old_state string, new_state string, late_points long"
 PARTIALS = "group string, alarm string, start_us long, total double, samples long, largest double, errors long, served long, counts string"
 
@@ -48,21 +52,41 @@ def combine_points(groups: dict[str, list[dict]]):
     """Sum up a task's points by alarm and period, so that few rows travel to an alarm that many points concern."""
     of_alarm = {rule["alarm"]: name for name, rules in groups.items() for rule in rules}
     with_values = {rule["alarm"] for rules in groups.values() for rule in rules if (rule["stat"] or "").startswith("p")}
-
-    def combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    types = {"string": pa.string(), "long": pa.int64(), "double": pa.float64()}
+    schema = pa.schema([(name, types[kind]) for name, kind in map(str.split, PARTIALS.split(", "))])
+    names = schema.names
+
+    def summed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        points = pa.Table.from_batches(batches)
+        value = points["value"]
+        points = points.set_column(points.column_names.index("value"), "value", pc.if_else(pc.is_nan(value), None, value))
+        for name, metric in (("errors", "ErrorCount"), ("served", "RequestLatencyMs")):
+            points = points.append_column(name, pc.equal(points["metric"], metric).cast(pa.int64()))
+        found = points.group_by(["alarm", "start_us"]).aggregate(
+            [("value", "sum"), ("value", "count"), ("value", "max"), ("errors", "sum"), ("served", "sum")])
+        kept = points.filter(pc.is_in(points["alarm"], pa.array(sorted(with_values), pa.string()))).filter(pc.field("value").is_valid())
+        values = kept.group_by(["alarm", "start_us", "value"]).aggregate([([], "count_all")])
+        counts: dict[tuple, dict[float, int]] = {}
+        for alarm, start, value, n in zip(*(values[c].to_pylist() for c in ("alarm", "start_us", "value", "count_all")), strict=True):
+            counts.setdefault((alarm, start), {})[value] = n
+        alarms, starts = found["alarm"].to_pylist(), found["start_us"].to_pylist()
+        texts = [json.dumps(counts[key]) if key in counts else None for key in zip(alarms, starts, strict=True)]
+        columns = [pa.array([of_alarm[x] for x in alarms], pa.string()), pa.array(alarms, pa.string())]
+        columns += [found[c].combine_chunks() for c in ("start_us", "value_sum", "value_count", "value_max", "errors_sum", "served_sum")]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A row without samples for each group: groups start with the first batch even if they never get a point.
-        yield pd.DataFrame([(name, None, None, None, 0, None, 0, 0, None) for name in groups], columns=[x.split()[0] for x in PARTIALS.split(", ")])
-        for frame in frames:
-            keys = [frame["alarm"], frame["start_us"]]
-            value = frame["value"].groupby(keys)
-            found = value.agg(total="sum", samples="count", largest="max")
-            found["errors"] = (frame["metric"] == "ErrorCount").groupby(keys).sum()
-            found["served"] = (frame["metric"] == "RequestLatencyMs").groupby(keys).sum()
-            kept = frame[frame["alarm"].isin(with_values)]
-            counts = kept["value"].groupby([kept["alarm"], kept["start_us"]]).agg(lambda x: json.dumps(x.value_counts().to_dict()))
-            found = found.join(counts.rename("counts")).reset_index()
-            found.insert(0, "group", found["alarm"].map(of_alarm))
-            yield found.astype({"group": object, "alarm": object, "counts": object})
+        yield pa.RecordBatch.from_pylist([{"group": name, "samples": 0, "errors": 0, "served": 0} for name in groups], schema)
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= MOST_POINTS:
+                yield summed(held)
+                held, rows = [], 0
+        if rows:
+            yield summed(held)
 
     return combine
 
